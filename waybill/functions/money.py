@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from waybill.sources.schemas import MONEY
 
-ONE_CENT = F.lit(Decimal("0.01"))
-
-
 def as_money(c: Column) -> Column:
     return c.cast(MONEY)
 
@@ -49,7 +46,7 @@ def to_cents(c: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return as_money(cents.cast("decimal(21,0)") * ONE_CENT)
+    return as_money(cents.cast("decimal(21,0)") * F.lit(Decimal("0.01")))
 
 
 def raise_percent(price: Column, percent: int | Column) -> Column:

@@ -7,6 +7,8 @@ read by expressions in :mod:`waybill.functions`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import StructType
 
 MONEY = "decimal(19,2)"
@@ -67,4 +69,5 @@ def schema_of(table: str) -> StructType:
 
 
 def columns_of(table: str) -> list[str]:
-    return schema_of(table).fieldNames()
+    """Column names of ``table`` in declared order (needs no Spark session)."""
+    return [part.split()[0] for part in re.split(r",\s*(?![^()]*\))", ALL_DDL[table])]
