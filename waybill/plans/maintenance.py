@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.changes import delete_where, fill_defaults, rename_column, update_where
-from waybill.operators.referential import delete_set_default, purge_with_children
+from waybill.operators.integrity import blocked_deletes
+from waybill.operators.referential import (
+    cascade_key_update, delete_set_default, delete_set_null, purge_with_children, rekey,
+)
 from waybill.session import output_dir
 from waybill.sources.tables import Tables
 
@@ -177,3 +180,49 @@ def rename_trip_key_column(spark: SparkSession, base_dir: str, old: str = "sched
 RENAME_TRIP_KEY_COLUMN_SQL = """
 SELECT schedule_id AS trip_id, route_id, vin, date_depart, time_depart, driver_id, tickets_available FROM trips
 """
+
+
+# ------------------------------------------------- parent deletes and re-keys
+
+def route_delete_blockers(requested_routes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Requested routes that trips still reference: ``(route_id, referencing_trips)``.
+
+    Deleting them is refused; requested routes without trips may go.
+    """
+    return blocked_deletes(requested_routes, "route_id", trips, "route_id").withColumnRenamed(
+        "referencing", "referencing_trips")
+
+
+class DanglingReference(RuntimeError):
+    """A written child table still references a key that no longer exists."""
+
+
+def rekey_routes(routes: DataFrame, trips: DataFrame, key_map: DataFrame, out_dir: str) -> DataFrame:
+    """Give routes new ids and carry them into the trips (cascade on update).
+
+    ``key_map`` holds ``(old_key, new_key)``, one row per changed route.
+    Writes ``out_dir/routes`` and ``out_dir/trips``, checks that no written
+    trip names an old id, and returns the written trips.
+    """
+    spark = routes.sparkSession
+    rekey(routes, key_map, "route_id").write.mode("overwrite").parquet(os.path.join(out_dir, "routes"))
+    cascade_key_update(trips, key_map, "route_id").write.mode("overwrite").parquet(os.path.join(out_dir, "trips"))
+    written = spark.read.parquet(os.path.join(out_dir, "trips"))
+    old = key_map.select(F.col("old_key").alias("route_id"))
+    if written.join(old, "route_id", "left_semi").limit(1).count():
+        raise DanglingReference("a trip still references a re-keyed route id")
+    return written
+
+
+def retire_drivers(drivers: DataFrame, trips: DataFrame, removed: DataFrame, out_dir: str) -> DataFrame:
+    """Remove drivers and clear their assignments on trips (on delete set null).
+
+    ``removed`` has one column of driver ids. Writes ``out_dir/trips`` first,
+    then ``out_dir/drivers`` without the removed rows; returns the trips.
+    """
+    spark = drivers.sparkSession
+    delete_set_null(trips, removed, "driver_id").write.mode("overwrite").parquet(os.path.join(out_dir, "trips"))
+    gone = removed.select(F.col(removed.columns[0]).alias("driver_id"))
+    drivers.join(gone, "driver_id", "left_anti").select(*drivers.columns).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "drivers"))
+    return spark.read.parquet(os.path.join(out_dir, "trips"))

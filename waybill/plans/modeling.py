@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators.modeling import dependency_breaks, lossless_check
+from waybill.operators.modeling import dependency_breaks, lossless_check, normalize, rejoin
 from waybill.sources.tables import Tables
 
 # Dependencies the data model expects: (name, table, left-hand columns, right-hand columns).
@@ -56,3 +57,31 @@ re AS (SELECT DISTINCT a.custid, a.city, b.region FROM a JOIN b ON a.city = b.ci
 UNION ALL
 (SELECT *, 'spurious' AS kind FROM (SELECT * FROM re EXCEPT SELECT * FROM flat))
 """
+
+
+class LossyDecomposition(RuntimeError):
+    """Rejoining the entities does not give back the flat records."""
+
+
+def normalize_records(flat: DataFrame, entities: dict[str, list[str]], join_order: list[tuple[str, list[str]]],
+                      out_dir: str) -> dict[str, str]:
+    """Split flat records into entities, write each, and prove the split lossless.
+
+    ``entities`` maps an entity name to its columns; ``join_order`` lists
+    ``(entity, join columns)`` for rejoining, the first entry's columns
+    unused. The written entities are joined back and compared with the
+    distinct flat records both ways; any difference raises
+    :class:`LossyDecomposition`. Returns the written paths by entity.
+    """
+    spark = flat.sparkSession
+    paths = {}
+    for name, df in normalize(flat, entities).items():
+        paths[name] = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(paths[name])
+    stored = [(spark.read.parquet(paths[name]), on) for name, on in join_order]
+    cols = sorted(set(c for cs in entities.values() for c in cs))
+    back = rejoin(stored).select(*cols)
+    original = flat.select(*cols).distinct()
+    if back.subtract(original).limit(1).count() or original.subtract(back).limit(1).count():
+        raise LossyDecomposition("rejoined entities differ from the flat records")
+    return paths
