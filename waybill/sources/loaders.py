@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from waybill.operators.integrity import broken_rules
 from waybill.sources.schemas import SALES_TABLES, TRANSPORT_TABLES, schema_of
@@ -43,14 +44,27 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str, tables: tuple[
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
+def _stored_schema(table: str) -> StructType:
+    return (StructType(schema_of(table).fields)
+            .add("broken_rules", ArrayType(StringType())).add("row_status", StringType()))
+
+
+def _read_stored(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(_stored_schema(table)).parquet(os.path.join(out_dir, table))
+
+
 def read_clean(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The clean rows of a table written by :func:`load_with_quarantine`, with its declared columns."""
-    return spark.read.schema(schema_of(table)).parquet(os.path.join(out_dir, table, f"row_status={CLEAN}"))
+    """The clean rows of a table written by :func:`load_with_quarantine`, with its declared columns.
+
+    The status is a partition column, so only the clean partition is read.
+    """
+    return (_read_stored(spark, out_dir, table).where(F.col("row_status") == CLEAN)
+            .select(*schema_of(table).fieldNames()))
 
 
 def read_quarantined(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The quarantined rows of a table, with the names of the rules each breaks."""
-    return spark.read.parquet(os.path.join(out_dir, table)).where(F.col("row_status") == QUARANTINED)
+    return _read_stored(spark, out_dir, table).where(F.col("row_status") == QUARANTINED)
 
 
 def load_with_quarantine(spark: SparkSession, base_dir: str, out_dir: str, rules_of,
@@ -70,7 +84,7 @@ def load_with_quarantine(spark: SparkSession, base_dir: str, out_dir: str, rules
             "row_status", F.when(F.size("broken_rules") > 0, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)))
         path = os.path.join(out_dir, name)
         flagged.write.mode("overwrite").partitionBy("row_status").parquet(path)
-        written = spark.read.parquet(path)
+        written = _read_stored(spark, out_dir, name)
         report = written.agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col("row_status") == CLEAN, 1)).alias("rows_written"),
