@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from waybill.operators.graph import hierarchy_roots, reachable
 from waybill.operators.modeling import childless_parents, dependency_breaks, lossless_check, normalize, rejoin
+from waybill.operators.ranking import rank_desc
 
 
 def _brute_roots(parent: dict):
@@ -99,3 +100,18 @@ def test_normalize_and_rejoin_round_trip(spark):
     assert sorted(tuple(r) for r in back.select(*flat.columns).collect()) == sorted(tuple(r) for r in flat.collect())
     parents = spark.createDataFrame([(10,), (11,), (12,)], "route bigint")
     assert [r.route for r in childless_parents(parents, "route", flat, "route").collect()] == [12]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=50),
+       parts=st.integers(1, 6))
+def test_rank_matches_brute_force(spark, rows, parts):
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id int, g int, v int")
+    got = {r.id: r.rk for r in rank_desc(df, ["g"], "v", "rk", partitions=parts).collect()}
+    for i, (g, v) in enumerate(rows):
+        same = [w for h, w in rows if h == g]
+        if v is None:
+            want = 1 + sum(1 for w in same if w is not None)
+        else:
+            want = 1 + sum(1 for w in same if w is not None and w > v)
+        assert got[i] == want

@@ -103,16 +103,17 @@ def unique_violations(df: DataFrame, table: str, constraint: str, columns: list[
 def orphans(child: DataFrame, child_table: str, column: str, parent_keys: DataFrame) -> DataFrame:
     """Child rows whose non-NULL ``column`` names no parent key.
 
-    ``parent_keys`` has one column of key values. The child's distinct values
-    are checked first, so the anti join sees each value once however many
-    rows share it; only rows holding a missing value are then fetched.
+    ``parent_keys`` has one column of key values, reduced to distinct values
+    before the join. One anti join of the child's (row key, value) pairs
+    against them: the child is shuffled once, or not at all when Spark's size
+    statistics let it broadcast the keys, and AQE splits a child partition
+    that a very common value makes large.
     Output ``(child_table, child_column, row_key, missing_value)``, distinct.
     """
     pk = parent_keys.select(F.col(parent_keys.columns[0]).alias("value")).distinct()
-    values = child.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    missing = values.join(pk, "value", "left_anti")
-    rows = child.select(row_key(child).alias("row_key"), F.col(column).alias("value"))
-    return (rows.join(missing, "value", "left_semi")
+    rows = child.select(row_key(child).alias("row_key"), F.col(column).alias("value")).where(
+        F.col("value").isNotNull())
+    return (rows.join(pk, "value", "left_anti")
             .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"), "row_key",
                     F.col("value").cast("string").alias("missing_value"))
             .distinct())

@@ -196,7 +196,7 @@ class AuditReport:
     clean: bool
 
 
-def _all_findings(t: Tables, current_year: int) -> DataFrame:
+def all_findings(t: Tables, current_year: int) -> DataFrame:
     """Every finding over the transport tables as ``(table_name, rule, item)``."""
     spark = t.spark
     rows = _union([row_violations(t[n], n, row_rules(n, current_year)) for n in TRANSPORT_TABLES]).select(
@@ -223,7 +223,7 @@ def run_transport_audit(spark: SparkSession, base_dir: str, out_dir: str,
     """
     details = os.path.join(out_dir, "details")
     summary_path = os.path.join(out_dir, "summary")
-    _all_findings(Tables(spark, base_dir), current_year).write.mode("overwrite").partitionBy(
+    all_findings(Tables(spark, base_dir), current_year).write.mode("overwrite").partitionBy(
         "table_name").parquet(details)
     written = spark.read.parquet(details)
     (written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))

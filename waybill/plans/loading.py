@@ -24,14 +24,19 @@ DRIVER_NATURAL_KEY = ["lastname", "firstname", "drivers_license_category"]
 
 
 def append_with_new_ids(existing: DataFrame, incoming: DataFrame, id_column: str, order_by: list[str],
-                        out_path: str | None = None) -> DataFrame:
+                        out_path: str | None = None, also_taken: DataFrame | None = None) -> DataFrame:
     """Give ``incoming`` rows ids after the largest existing id, in ``order_by`` order (NULLs first).
 
+    ``also_taken`` (one column) lists further ids already in use, such as
+    references held by other tables, so a new row never adopts them.
     Returns the new rows in the existing table's column order. With
     ``out_path``, the existing rows and the new rows are written there
     together as the appended table.
     """
-    start = existing.agg(F.max(id_column))
+    taken = existing.select(id_column)
+    if also_taken is not None:
+        taken = taken.union(also_taken.select(F.col(also_taken.columns[0]).alias(id_column)))
+    start = taken.agg(F.max(id_column))
     numbered = assign_ids(incoming.drop(id_column) if id_column in incoming.columns else incoming,
                           [F.col(c).asc_nulls_first() for c in order_by], id_column, start)
     new_rows = numbered.select(*existing.columns)

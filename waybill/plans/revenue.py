@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.money import money_sum, order_line_total
+from waybill.operators.ranking import rank_desc
 from waybill.plans.sales import LINE_TOTAL_SQL, order_totals
 from waybill.sources.tables import Tables
 
@@ -79,16 +80,16 @@ GROUP BY 1, 2
 def employee_yearly_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees ranked within each year by revenue of their orders (rank with gaps, NULL last).
 
-    Revenue is aggregated to one row per (year, employee) before the window,
-    so a year's window partition holds one row per active employee.
+    Revenue is aggregated to one row per (year, employee) first; the rank is
+    then computed by :func:`waybill.operators.ranking.rank_desc`, which never
+    gathers a whole year in one task.
     """
     t = Tables(spark, base_dir)
     oh = t.order_headers.select("orderid", "empid", F.year("orderdate").alias("year")).join(
         t.employees.select("empid"), "empid")
     revenue = (order_totals(t.order_details).join(oh, "orderid")
                .groupBy("year", "empid").agg(money_sum("total").alias("revenue")))
-    w = Window.partitionBy("year").orderBy(F.col("revenue").desc_nulls_last())
-    return revenue.select("year", "empid", "revenue", F.rank().over(w).cast("int").alias("sales_rank"))
+    return rank_desc(revenue, ["year"], "revenue", "sales_rank").select("year", "empid", "revenue", "sales_rank")
 
 
 EMPLOYEE_YEARLY_RANKING_SQL = f"""
@@ -160,3 +161,20 @@ def approx_order_total_quantiles(spark: SparkSession, base_dir: str, accuracy: i
         F.col("q")[1].cast("decimal(19,2)").alias("p90"),
         F.col("q")[2].cast("decimal(19,2)").alias("p99"),
         "orders")
+
+
+def shipper_yearly_freight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and freight per shipper and calendar year; shippers unknown to the shipper table keep a NULL name."""
+    t = Tables(spark, base_dir)
+    per = t.order_headers.groupBy("shipperid", F.year("orderdate").alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("freight").alias("freight"))
+    names = t.shippers.select("shipperid", F.col("companyname").alias("shipper_name"))
+    return per.join(names, "shipperid", "left").select("shipperid", "shipper_name", "year", "orders", "freight")
+
+
+SHIPPER_YEARLY_FREIGHT_SQL = """
+SELECT o.shipperid, s.companyname AS shipper_name, CAST(year(o.orderdate) AS INTEGER) AS year, count(*) AS orders,
+       CAST(sum(o.freight) AS DECIMAL(19,2)) AS freight
+FROM order_headers o LEFT JOIN shippers s ON s.shipperid = o.shipperid
+GROUP BY o.shipperid, s.companyname, 3
+"""

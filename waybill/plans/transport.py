@@ -162,3 +162,26 @@ SELECT driver_id, CAST(date_trunc('month', date_depart) AS DATE) AS month, count
 FROM trips WHERE driver_id IN (SELECT driver_id FROM drivers)
 GROUP BY 1, 2
 """
+
+
+def route_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tickets and revenue per route and departure month, for tickets on existing trips.
+
+    Tickets are reduced to one row per id and summed per trip before the
+    join, so the join and the final grouping see one row per trip.
+    """
+    t = Tables(spark, base_dir)
+    per_trip = (distinct_tickets(t.tickets.select("ticket_id", "schedule_id", "cost"))
+                .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("c")))
+    trips = t.trips.select("schedule_id", "route_id", F.trunc("date_depart", "month").cast("date").alias("month"))
+    return (per_trip.join(trips, "schedule_id").groupBy("route_id", "month")
+            .agg(F.sum("n").cast("bigint").alias("tickets"), F.sum("c").cast("decimal(19,2)").alias("revenue")))
+
+
+ROUTE_REVENUE_SQL = """
+WITH k AS (SELECT DISTINCT ON (ticket_id) ticket_id, schedule_id, cost FROM tickets)
+SELECT s.route_id, CAST(date_trunc('month', s.date_depart) AS DATE) AS month, count(*) AS tickets,
+       CAST(sum(k.cost) AS DECIMAL(19,2)) AS revenue
+FROM k JOIN trips s ON s.schedule_id = k.schedule_id
+GROUP BY 1, 2
+"""
