@@ -165,3 +165,13 @@ def lookup_unique(requests: DataFrame, dimension: DataFrame, on: list[str], take
     if count_alias:
         out = out.withColumn(count_alias, matches)
     return out.drop("_matches", "_candidate")
+
+
+def insert_keeping_ids(target: DataFrame, rows: DataFrame, id_column: str, order_by: list[Column]) -> DataFrame:
+    """Append ``rows``, keeping the ids they supply (such as a placeholder row 0) and numbering
+    only the rows whose id is NULL, after the largest id of the target and of the supplied ids."""
+    supplied = rows.where(F.col(id_column).isNotNull())
+    missing = rows.where(F.col(id_column).isNull())
+    start = target.select(id_column).union(supplied.select(id_column)).agg(F.max(id_column))
+    numbered = assign_ids(missing.drop(id_column), order_by, id_column, start)
+    return insert_rows(insert_rows(target, supplied), numbered)

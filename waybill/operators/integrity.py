@@ -20,9 +20,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
-
-
 @dataclass(frozen=True)
 class RowRule:
     """A rule judged on each row alone: ``broken`` is true where the row violates it."""

@@ -48,9 +48,21 @@ def delete_set_null(child: DataFrame, removed: DataFrame, column: str, removed_k
                       .otherwise(F.col(c)).alias(c) if c == column else F.col(c) for c in child.columns])
 
 
+class MissingPlaceholder(ValueError):
+    """The placeholder parent that references would point at does not exist."""
+
+
 def delete_set_default(child: DataFrame, removed: DataFrame, column: str, default: object,
-                       removed_key: str | None = None) -> DataFrame:
-    """Point ``column`` at the placeholder parent ``default`` where it names a removed parent."""
+                       removed_key: str | None = None, parent_keys: DataFrame | None = None) -> DataFrame:
+    """Point ``column`` at the placeholder parent ``default`` where it names a removed parent.
+
+    With ``parent_keys`` (one column), the placeholder must be among them,
+    otherwise :class:`MissingPlaceholder` is raised before anything changes.
+    """
+    if parent_keys is not None:
+        key = parent_keys.columns[0]
+        if parent_keys.where(F.col(key) == F.lit(default)).limit(1).count() == 0:
+            raise MissingPlaceholder(f"no parent {default!r} to point at")
     gone = _keys(removed, removed_key or removed.columns[0], "_gone")
     j = child.join(gone, child[column] == gone["_gone"], "left")
     return j.select(*[F.when(F.col("_gone").isNotNull(), F.lit(default).cast(child.schema[c].dataType))

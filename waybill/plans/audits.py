@@ -196,21 +196,66 @@ class AuditReport:
     clean: bool
 
 
-def all_findings(t: Tables, current_year: int) -> DataFrame:
-    """Every finding over the transport tables as ``(table_name, rule, item)``."""
+def all_findings(t: Tables, current_year: int, tables: tuple[str, ...] = TRANSPORT_TABLES) -> DataFrame:
+    """Every finding over the given transport tables as ``(table_name, rule, item)``.
+
+    Row rules, primary and unique keys of those tables, and the references
+    they hold (as children) are included.
+    """
     spark = t.spark
-    rows = _union([row_violations(t[n], n, row_rules(n, current_year)) for n in TRANSPORT_TABLES]).select(
+    rows = _union([row_violations(t[n], n, row_rules(n, current_year)) for n in tables]).select(
         "table_name", "rule", F.col("row_key").alias("item"))
-    keys = _union([key_violations(t[n], n, PRIMARY_KEYS[n]) for n in TRANSPORT_TABLES]).select(
+    keys = _union([key_violations(t[n], n, PRIMARY_KEYS[n]) for n in tables]).select(
         "table_name", F.lit("primary_key").alias("rule"), F.col("key_value").alias("item"))
-    uniques = _union([unique_violations(t[tb], tb, name, cols) for tb, name, cols in UNIQUE_KEYS]).select(
-        "table_name", F.col("constraint_name").alias("rule"), F.col("key_text").alias("item"))
-    refs = [orphans(t[c], c, col, t[p].select(k)) for c, col, p, k in FOREIGN_KEYS if c in TRANSPORT_TABLES]
-    refs.append(orphans(t.vehicles, "vehicles", "type", F.broadcast(_vehicle_type_keys(spark))))
-    references = _union(refs).select(
-        F.col("child_table").alias("table_name"), F.concat(F.lit("references:"), "child_column").alias("rule"),
-        F.concat_ws("|", "row_key", "missing_value").alias("item"))
-    return rows.unionByName(keys).unionByName(uniques).unionByName(references)
+    found = [rows, keys]
+    uniq = [unique_violations(t[tb], tb, name, cols) for tb, name, cols in UNIQUE_KEYS if tb in tables]
+    if uniq:
+        found.append(_union(uniq).select(
+            "table_name", F.col("constraint_name").alias("rule"), F.col("key_text").alias("item")))
+    refs = [orphans(t[c], c, col, t[p].select(k)) for c, col, p, k in FOREIGN_KEYS if c in tables]
+    if "vehicles" in tables:
+        refs.append(orphans(t.vehicles, "vehicles", "type", F.broadcast(_vehicle_type_keys(spark))))
+    if refs:
+        found.append(_union(refs).select(
+            F.col("child_table").alias("table_name"), F.concat(F.lit("references:"), "child_column").alias("rule"),
+            F.concat_ws("|", "row_key", "missing_value").alias("item")))
+    return _union(found)
+
+
+def scoped_findings(t: Tables, scope: dict[str, DataFrame], current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Findings that involve the rows in ``scope`` (table name -> rows of that table).
+
+    Row rules and references are judged on the scoped rows; primary and
+    unique keys on every row of the table sharing a key value with a scoped
+    row. Comparing the scoped findings of two states of the tables tells what
+    a change broke, at a cost that follows the size of the change rather than
+    of the tables (the key groups are fetched with semi joins).
+    """
+    spark = t.spark
+    found = []
+    for name, rows in scope.items():
+        found.append(row_violations(rows, name, row_rules(name, current_year)).select(
+            "table_name", "rule", F.col("row_key").alias("item")))
+        pk = PRIMARY_KEYS[name]
+        group = t[name].join(rows.select(pk).distinct(), pk, "left_semi")
+        found.append(key_violations(group, name, pk).select(
+            "table_name", F.lit("primary_key").alias("rule"), F.col("key_value").alias("item")))
+        for tb, cname, cols in UNIQUE_KEYS:
+            if tb == name:
+                group = t[name].join(rows.select(*cols).dropna().distinct(), cols, "left_semi")
+                found.append(unique_violations(group, name, cname, cols).select(
+                    "table_name", F.col("constraint_name").alias("rule"), F.col("key_text").alias("item")))
+        for c, col, parent, key in FOREIGN_KEYS:
+            if c == name:
+                found.append(orphans(rows, c, col, t[parent].select(key)).select(
+                    F.col("child_table").alias("table_name"),
+                    F.concat(F.lit("references:"), "child_column").alias("rule"),
+                    F.concat_ws("|", "row_key", "missing_value").alias("item")))
+        if name == "vehicles":
+            found.append(orphans(rows, "vehicles", "type", F.broadcast(_vehicle_type_keys(spark))).select(
+                F.col("child_table").alias("table_name"), F.lit("references:type").alias("rule"),
+                F.concat_ws("|", "row_key", "missing_value").alias("item")))
+    return _union(found).distinct()
 
 
 def run_transport_audit(spark: SparkSession, base_dir: str, out_dir: str,

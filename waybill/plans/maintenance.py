@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.changes import delete_where, fill_defaults, rename_column, update_where
 from waybill.operators.integrity import blocked_deletes
+from waybill.plans.audits import VEHICLE_TYPES
 from waybill.operators.referential import (
     cascade_key_update, delete_set_default, delete_set_null, purge_with_children, rekey,
 )
@@ -73,7 +74,9 @@ def retire_vehicle_type_set_default(spark: SparkSession, base_dir: str, retired:
     """Vehicles of the retired type pointed at the placeholder type."""
     t = Tables(spark, base_dir)
     removed = spark.createDataFrame([(retired,)], "type string")
-    return delete_set_default(t.vehicles, F.broadcast(removed), "type", PLACEHOLDER_VEHICLE_TYPE)
+    types = spark.createDataFrame([(v,) for v in VEHICLE_TYPES], "type string")
+    return delete_set_default(t.vehicles, F.broadcast(removed), "type", PLACEHOLDER_VEHICLE_TYPE,
+                              parent_keys=types)
 
 
 RETIRE_VEHICLE_TYPE_SET_DEFAULT_SQL = """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.changes import insert_rows, upsert
-from waybill.plans.audits import CURRENT_YEAR, all_findings
+from waybill.plans.audits import CURRENT_YEAR, PRIMARY_KEYS, scoped_findings
 from waybill.plans.loading import TRIP_ID_ORDER, append_with_new_ids, assign_drivers_by_name, resolve_ticket_requests
 from waybill.session import cut_lineage
 from waybill.sources.tables import Tables
@@ -44,6 +44,12 @@ class OfficeDay:
     ticket_deletions: DataFrame
 
 
+def _same_keys(t: Tables, scope: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the earlier tables that share a primary key with the scoped rows."""
+    return {name: t[name].join(rows.select(PRIMARY_KEYS[name]).distinct(), PRIMARY_KEYS[name], "left_semi")
+            for name, rows in scope.items()}
+
+
 def run_office_day(t: Tables, day: OfficeDay, out_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Apply ``day`` to the tables in ``t``; write trips and tickets to ``out_dir`` if no rule breaks anew.
 
@@ -71,7 +77,9 @@ def run_office_day(t: Tables, day: OfficeDay, out_dir: str, current_year: int =
 
     after = Tables.of(spark, routes=t.routes, vehicles=t.vehicles, drivers=t.drivers, passengers=t.passengers,
                       trips=trips, tickets=tickets)
-    new_findings = cut_lineage(all_findings(after, current_year).subtract(all_findings(t, current_year)))
+    scope = {"trips": cut_lineage(trips.subtract(trips0)), "tickets": cut_lineage(tickets.subtract(tickets0))}
+    new_findings = cut_lineage(scoped_findings(after, scope, current_year)
+                               .subtract(scoped_findings(t, _same_keys(t, scope), current_year)))
     counts = {r.table_name: r["count"] for r in new_findings.groupBy("table_name").count().collect()}
     applied = not counts
 

@@ -185,3 +185,9 @@ SELECT s.route_id, CAST(date_trunc('month', s.date_depart) AS DATE) AS month, co
 FROM k JOIN trips s ON s.schedule_id = k.schedule_id
 GROUP BY 1, 2
 """
+
+
+def register_transport_views(spark: SparkSession, base_dir: str, as_of: str = "2026-06-01 00:00:00") -> None:
+    """Register ``long_routes`` and ``upcoming_manifest`` as temporary views over the tables of ``base_dir``."""
+    long_routes(spark, base_dir).createOrReplaceTempView("long_routes")
+    upcoming_manifest(spark, base_dir, as_of).createOrReplaceTempView("upcoming_manifest")

@@ -61,7 +61,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; name a folder on shared storage for checkpoints")
         configured = tempfile.mkdtemp(prefix="waybill-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -77,3 +77,19 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def register_views(spark: SparkSession, base_dir: str, names=None) -> list[str]:
+    """Register the tables of ``base_dir`` as temporary views for SQL; returns the view names.
+
+    Views are lazy: each query reads the files again, with Spark's pruning
+    and filter pushdown.
+    """
+    from waybill.sources.schemas import ALL_DDL
+
+    registered = []
+    for name in names or ALL_DDL:
+        if os.path.exists(table_path(base_dir, name)) or "://" in base_dir:
+            read_table(spark, base_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
