@@ -93,3 +93,15 @@ def register_views(spark: SparkSession, base_dir: str, names=None) -> list[str]:
             read_table(spark, base_dir, name).createOrReplaceTempView(name)
             registered.append(name)
     return registered
+
+
+def create_table(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Create ``name`` as an empty table with its declared schema unless it already exists.
+
+    An existing table is left as it is (write mode ``ignore``); returns its path.
+    """
+    from waybill.sources.schemas import schema_of
+
+    path = table_path(base_dir, name)
+    spark.createDataFrame([], schema_of(name)).write.mode("ignore").parquet(path)
+    return path
