@@ -70,3 +70,18 @@ def test_loaders_account_for_every_row(spark, scratch):
     assert [r.route_id for r in read_clean(spark, out, "routes").collect()] == [1]
     broken = read_quarantined(spark, out, "routes").select(F.explode("broken_rules")).collect()
     assert sorted(r[0] for r in broken) == ["check:depart", "format:trip_time", "not_null:active"]
+
+
+def test_ticket_stream_restart_neither_loses_nor_double_counts(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("incoming", "out", "ckpt"))
+    trips = frame(spark, "trips", [dict(schedule_id=1), dict(schedule_id=2)])
+    arrivals = [[_ticket(1, 1), _ticket(2, 2, "3.00")], [_ticket(2, 2, "3.00"), _ticket(3, 1, "1.25")],
+                [_ticket(4, 7), _ticket(1, 1)]]
+    sales_path = None
+    for rows in arrivals:
+        frame(spark, "tickets", rows).coalesce(1).write.mode("append").parquet(src)
+        stream = read_stream(spark, src, "tickets", max_files_per_trigger=1)
+        sales_path, unknown_path = run_ticket_sales(stream, trips, out, ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(sales_path).collect())
+    assert got == [(1, 2, Decimal("11.25")), (2, 1, Decimal("3.00"))]
+    assert [r.ticket_id for r in spark.read.parquet(unknown_path).collect()] == [4]
