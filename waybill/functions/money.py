@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.sources.schemas import MONEY
 
+
 def as_money(c: Column) -> Column:
     return c.cast(MONEY)
 

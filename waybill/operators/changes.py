@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.session import cut_lineage
+from waybill.session import cut_lineage, shuffle_partitions
 
 
 class DuplicateKeys(ValueError):
@@ -132,7 +132,7 @@ def assign_ids(rows: DataFrame, order_by: list[Column], id_column: str, start_af
     """
     if isinstance(start_after, DataFrame):
         start_after = start_after.first()[0] or 0
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    n = partitions or shuffle_partitions(rows.sparkSession)
     ordered = cut_lineage(rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by))
     located = ordered.select(
         "*", F.spark_partition_id().alias("_part"),

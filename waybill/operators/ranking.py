@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.session import cut_lineage
+from waybill.session import cut_lineage, shuffle_partitions
 
 
 def rank_desc(df: DataFrame, group: list[str], value: str, out: str = "rank",
@@ -25,7 +25,7 @@ def rank_desc(df: DataFrame, group: list[str], value: str, out: str = "rank",
     others. Equivalent to ``rank()`` over ``value DESC NULLS LAST``.
     """
     spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or shuffle_partitions(spark)
     order = [F.col(c).asc_nulls_first() for c in group] + [F.col(value).desc_nulls_last()]
     values = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_ties"))
     ordered = cut_lineage(values.repartitionByRange(n, *order).sortWithinPartitions(*order))
