@@ -117,6 +117,7 @@ def test_audit_summary_adds_up(spark, scratch):
     assert summary[("tickets", "primary_key")] == 1
     assert summary[("tickets", "references:schedule_id")] == 1
     assert not report.clean
+    assert spark.read.parquet(out + "/status").first().success is False
     details = spark.read.parquet(report.details_path)
     assert details.count() == sum(summary.values())
 

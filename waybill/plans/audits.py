@@ -264,7 +264,7 @@ def run_transport_audit(spark: SparkSession, base_dir: str, out_dir: str,
 
     The findings are computed once and written; the summary is aggregated
     from the written findings, so both always agree. ``clean`` is true only
-    when no finding exists.
+    when no finding exists; ``out_dir/status`` records it (``success``).
     """
     details = os.path.join(out_dir, "details")
     summary_path = os.path.join(out_dir, "summary")
@@ -275,6 +275,8 @@ def run_transport_audit(spark: SparkSession, base_dir: str, out_dir: str,
      .write.mode("overwrite").parquet(summary_path))
     summary = spark.read.parquet(summary_path).select("table_name", "rule", "violations")
     clean = summary.limit(1).count() == 0
+    status = spark.createDataFrame([("clean" if clean else "violations_found", clean)], "status string, success boolean")
+    status.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "status"))
     return AuditReport(summary, details, clean)
 
 
