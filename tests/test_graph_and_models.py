@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from waybill.operators.graph import hierarchy_roots, reachable
 from waybill.operators.modeling import childless_parents, dependency_breaks, lossless_check, normalize, rejoin
-from waybill.operators.ranking import rank_desc
+from waybill.operators.ranking import rank_desc, running_max_before
 
 
 def _brute_roots(parent: dict):
@@ -115,3 +115,17 @@ def test_rank_matches_brute_force(spark, rows, parts):
         else:
             want = 1 + sum(1 for w in same if w is not None and w > v)
         assert got[i] == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 20)), min_size=1, max_size=60), parts=st.integers(1, 7),
+       seed=st.integers(0, 1000))
+def test_running_max_matches_brute_force(spark, values, parts, seed):
+    ids = list(range(len(values)))
+    random.Random(seed).shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, values)), "k int, v int").repartition(3)
+    got = {r.k: r.m for r in running_max_before(df, "k", "v", "m", partitions=parts).collect()}
+    by_key = dict(zip(ids, values))
+    for k in ids:
+        earlier = [by_key[j] for j in range(k) if by_key[j] is not None]
+        assert got[k] == (max(earlier) if earlier else None)

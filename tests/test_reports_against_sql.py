@@ -28,10 +28,11 @@ CASES = (
         "last_day_customers_semi", "customers_without_orders", "orders_by_customer_country",
         "priciest_per_category"])
     + _pairs(revenue, ["orders_without_lines", "customer_order_summary", "monthly_sales_by_country",
-                       "employee_yearly_ranking", "top_products_per_category", "shipper_yearly_freight"])
+                       "employee_yearly_ranking", "top_products_per_category", "shipper_yearly_freight",
+                       "late_booked_orders"])
     + _pairs(transport, ["route_durations", "long_routes", "upcoming_manifest", "routes_without_trips",
                          "trip_occupancy", "passenger_travel_history", "driver_monthly_workload",
-                         "route_revenue"])
+                         "route_revenue", "vehicle_utilisation"])
     + _pairs(audits, ["audit_required_values", "audit_value_checks", "audit_formats", "audit_text_lengths",
                       "audit_primary_keys", "audit_unique_keys", "audit_references"])
     + _pairs(maintenance, ["activate_routes", "vehicle_defaults", "refresh_trip_capacity",

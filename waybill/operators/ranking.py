@@ -44,3 +44,29 @@ def rank_desc(df: DataFrame, group: list[str], value: str, out: str = "rank",
                       (F.col("_before") + F.col("_above") + 1).cast("int").alias(out)))
     cond = [df[c].eqNullSafe(ranked[f"_r_{c}"]) for c in group] + [df[value].eqNullSafe(ranked["_r_value"])]
     return df.join(ranked, cond).select(*df.columns, out)
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out`` = the largest ``value`` among rows with a smaller ``order`` (NULL for none).
+
+    The same as ``max(value) OVER (ORDER BY order ROWS BETWEEN UNBOUNDED
+    PRECEDING AND 1 PRECEDING)`` for distinct ``order`` values, without the
+    single task such a window needs: rows are range partitioned on
+    ``order`` and stored, each partition's maximum is carried forward over
+    the earlier partitions (one row per partition), and the running maximum
+    inside each partition is added.
+    """
+    spark = df.sparkSession
+    n = partitions or shuffle_partitions(spark)
+    ordered = cut_lineage(df.repartitionByRange(n, F.col(order).asc_nulls_first())
+                          .sortWithinPartitions(F.col(order).asc_nulls_first()))
+    located = ordered.withColumn("_part", F.spark_partition_id())
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (located.groupBy("_part").agg(F.max(value).alias("_pmax"))
+               .select("_part", F.max("_pmax").over(earlier).alias("_carried")))
+    inside = Window.partitionBy("_part").orderBy(F.col(order).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    with_inside = located.withColumn("_inside", F.max(value).over(inside))
+    return (with_inside.join(F.broadcast(carried), "_part")
+            .withColumn(out, F.greatest("_carried", "_inside"))
+            .select(*df.columns, out))

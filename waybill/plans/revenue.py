@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.money import money_sum, order_line_total
-from waybill.operators.ranking import rank_desc
+from waybill.operators.ranking import rank_desc, running_max_before
 from waybill.plans.sales import LINE_TOTAL_SQL, order_totals
 from waybill.sources.tables import Tables
 
@@ -178,3 +178,27 @@ SELECT o.shipperid, s.companyname AS shipper_name, CAST(year(o.orderdate) AS INT
 FROM order_headers o LEFT JOIN shippers s ON s.shipperid = o.shipperid
 GROUP BY o.shipperid, s.companyname, 3
 """
+
+
+def late_booked_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders dated earlier than some order with a smaller id: bookings entered late.
+
+    ``latest_earlier_date`` is the latest order date among smaller order ids;
+    ``days_behind`` how many days the order's date lies before it.
+    """
+    oh = Tables(spark, base_dir).order_headers.select("orderid", "custid", "orderdate")
+    marked = running_max_before(oh, "orderid", "orderdate", "latest_earlier_date")
+    return (marked.where(F.col("orderdate") < F.col("latest_earlier_date"))
+            .select("orderid", "custid", "orderdate", "latest_earlier_date",
+                    F.datediff("latest_earlier_date", "orderdate").alias("days_behind")))
+
+
+LATE_BOOKED_ORDERS_SQL = """
+WITH m AS (
+  SELECT orderid, custid, orderdate,
+         max(orderdate) OVER (ORDER BY orderid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_date
+  FROM order_headers)
+SELECT orderid, custid, orderdate, latest_earlier_date,
+       CAST(datediff('day', orderdate, latest_earlier_date) AS INTEGER) AS days_behind
+FROM m WHERE orderdate < latest_earlier_date
+"""

@@ -191,3 +191,26 @@ def register_transport_views(spark: SparkSession, base_dir: str, as_of: str = "2
     """Register ``long_routes`` and ``upcoming_manifest`` as temporary views over the tables of ``base_dir``."""
     long_routes(spark, base_dir).createOrReplaceTempView("long_routes")
     upcoming_manifest(spark, base_dir, as_of).createOrReplaceTempView("upcoming_manifest")
+
+
+def vehicle_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vehicle and departure month: trips, seats offered (its seat count per trip) and distinct tickets sold."""
+    t = Tables(spark, base_dir)
+    sold = (t.tickets.select("schedule_id", "ticket_id").distinct()
+            .groupBy("schedule_id").agg(F.count(F.lit(1)).alias("sold")))
+    trips = t.trips.select("schedule_id", "vin", F.trunc("date_depart", "month").cast("date").alias("month"))
+    seats = t.vehicles.select("vin", "number_of_seats")
+    return (trips.join(sold, "schedule_id", "left").join(seats, "vin")
+            .groupBy("vin", "month")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("number_of_seats").cast("bigint").alias("seats_offered"),
+                 F.coalesce(F.sum("sold"), F.lit(0)).cast("bigint").alias("tickets_sold")))
+
+
+VEHICLE_UTILISATION_SQL = """
+WITH sold AS (SELECT schedule_id, count(DISTINCT ticket_id) AS sold FROM tickets GROUP BY schedule_id)
+SELECT s.vin, CAST(date_trunc('month', s.date_depart) AS DATE) AS month, count(*) AS trips,
+       CAST(sum(v.number_of_seats) AS BIGINT) AS seats_offered, CAST(coalesce(sum(sold.sold), 0) AS BIGINT) AS tickets_sold
+FROM trips s JOIN vehicles v ON v.vin = s.vin LEFT JOIN sold ON sold.schedule_id = s.schedule_id
+GROUP BY 1, 2
+"""
