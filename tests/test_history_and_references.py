@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from waybill.operators.integrity import orphans
 from waybill.operators.referential import (
-    cascade_key_update, delete_set_default, delete_set_null, purge_with_children,
+    cascade_key_update, delete_set_default, delete_set_null, purge_with_children, rekey,
 )
 from waybill.operators.versioning import RAISE, SET, diff_tables, resolve_concurrent
 from waybill.plans.pricing import apply_price_batches, price_state_as_of
@@ -88,3 +91,19 @@ def test_purge_removes_children_first(spark):
     kept_trips, kept_tickets = purge_with_children(trips, "schedule_id", F.col("day") < 5, tickets, "schedule_id")
     assert sorted(r.schedule_id for r in kept_trips.collect()) == [2, 3]
     assert sorted(tuple(r) for r in kept_tickets.collect()) == [(101, 2), (102, 77), (102, 77)]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parents=st.lists(st.integers(1, 30), unique=True, min_size=1, max_size=15),
+       refs=st.lists(st.one_of(st.none(), st.integers(1, 35)), max_size=30), shift=st.integers(100, 200))
+def test_cascade_leaves_no_new_orphans(spark, parents, refs, shift):
+    parent = spark.createDataFrame([(p,) for p in parents], "route_id bigint")
+    child = spark.createDataFrame([(i, r) for i, r in enumerate(refs)], "schedule_id bigint, route_id bigint")
+    changed = [p for p in parents if p % 2 == 0]
+    key_map = spark.createDataFrame([(p, p + shift) for p in changed], "old_key bigint, new_key bigint")
+    new_parent = rekey(parent, key_map, "route_id")
+    new_child = cascade_key_update(child, key_map, "route_id")
+    before = sorted(r.row_key for r in orphans(child, "trips", "route_id", parent).collect())
+    after = sorted(r.row_key for r in orphans(new_child, "trips", "route_id", new_parent).collect())
+    assert before == after
+    assert new_child.join(key_map.select(F.col("old_key").alias("route_id")), "route_id", "left_semi").count() == 0

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from waybill.__main__ import find_job, main, parameters
 from tables import frame
 from waybill.operators.changes import DuplicateKeys, insert_keeping_ids
 from waybill.operators.referential import MissingPlaceholder, delete_set_default
@@ -134,3 +135,11 @@ def test_insert_keeping_ids_and_placeholder_check(spark):
     types = spark.createDataFrame([("bus",)], "type string")
     with pytest.raises(MissingPlaceholder):
         delete_set_default(vehicles, gone, "type", "not set", parent_keys=types)
+
+
+def test_command_line_runs_a_report(spark, scratch):
+    assert parameters(find_job("top_orders"), ["k=3"]) == {"k": 3}
+    assert parameters(find_job("customers_in_cities"), ["cities=Paris,Rome"]) == {"cities": ("Paris", "Rome")}
+    out = os.path.join(scratch, "top")
+    main(["top_orders", data_dir("sf0.001"), out, "--param", "k=2"])
+    assert spark.read.parquet(out).count() == 2
