@@ -52,10 +52,16 @@ def test_per_category_limit_is_applied_before_the_shuffle(spark):
 
 
 def test_lines_are_aggregated_before_joining(spark):
-    plan = df_plan = _plan(sales.top_orders(spark, data_dir("sf0.001")))
-    assert df_plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+    plan = _plan(sales.top_orders(spark, data_dir("sf0.001")))
+    assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
 
 
 def test_graph_jobs_stay_shallow(spark):
     df = hierarchy.employee_reporting_chain(spark, data_dir("sf0.001"))
     assert "Scan parquet" not in _plan(df)
+
+
+def test_departure_filter_reaches_the_scan(spark):
+    plan = _plan(transport.upcoming_manifest(spark, data_dir("sf0.001"), as_of="2026-06-01 08:30:00"))
+    assert "GreaterThanOrEqual(date_depart,2026-06-02)" in plan
+    assert transport.first_day_not_before("2026-06-01 00:00:00").isoformat() == "2026-06-01"

@@ -7,6 +7,8 @@ same ``ticket_id``; reports that count tickets reduce to distinct ids first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +53,22 @@ WHERE active IS TRUE AND ({_DURATION_SQL}) >= 1440
 """
 
 
+def first_day_not_before(instant: str) -> dt.date:
+    """The first calendar day whose midnight is not before ``instant`` (``yyyy-mm-dd[ hh:mm:ss]``)."""
+    moment = dt.datetime.fromisoformat(instant)
+    day = moment.date()
+    return day if moment == dt.datetime.combine(day, dt.time()) else day + dt.timedelta(days=1)
+
+
 def upcoming_manifest(spark: SparkSession, base_dir: str, as_of: str = "2026-06-01 00:00:00") -> DataFrame:
     """Passenger manifest of trips departing from ``as_of`` on.
 
-    The departure filter is applied to trips before any join, and the
-    ticket fact table is joined first, dimensions after.
+    A departure day counts from its midnight, so the filter is a plain date
+    comparison that reaches the Parquet scan; it is applied to trips before
+    any join, and the ticket fact table is joined first, dimensions after.
     """
     t = Tables(spark, base_dir)
-    trips = (t.trips.where(F.col("date_depart").cast("timestamp_ntz") >= F.lit(as_of).cast("timestamp_ntz"))
+    trips = (t.trips.where(F.col("date_depart") >= F.lit(first_day_not_before(as_of)))
              .select("schedule_id", "route_id", "vin", "driver_id"))
     pax = t.passengers.select("pass_id", full_name("lastname", "firstname", "patronymic").alias("passenger_name"))
     routes = t.routes.select("route_id", "depart", "arrive")
