@@ -22,11 +22,12 @@ MODULES = (sales, revenue, transport, audits, maintenance, modeling, hierarchy,
 
 
 def find_job(name: str):
-    """The report or job ``name`` taking ``(spark, base_dir, ...)``."""
+    """The report or job ``name``: a function ``(spark, base_dir, ...) -> DataFrame``."""
     for module in MODULES:
         fn = getattr(module, name, None)
         code = getattr(fn, "__code__", None)
-        if code is not None and code.co_varnames[:2] == ("spark", "base_dir"):
+        returns = getattr(fn, "__annotations__", {}).get("return")
+        if code is not None and code.co_varnames[:2] == ("spark", "base_dir") and returns == "DataFrame":
             return fn
     raise SystemExit(f"unknown job {name!r}")
 
