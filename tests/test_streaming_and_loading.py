@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tables import frame, write_tables
 from waybill.sources.loaders import load_tables, load_with_quarantine, read_clean, read_quarantined
 from waybill.sources.tables import SchemaMismatch, read_table
+from waybill.sources.writes import ForeignOutput, write_output
 from waybill.plans.audits import row_rules
 from waybill.streaming.jobs import load_tickets_incrementally, read_stream, run_ticket_sales
 
@@ -85,3 +86,16 @@ def test_ticket_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(sales_path).collect())
     assert got == [(1, 2, Decimal("11.25")), (2, 1, Decimal("3.00"))]
     assert [r.ticket_id for r in spark.read.parquet(unknown_path).collect()] == [4]
+
+
+def test_outputs_replace_only_what_the_library_wrote(spark, scratch):
+    mine = os.path.join(scratch, "mine")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_output(df, mine)
+    write_output(df.union(df), mine)
+    assert spark.read.parquet(mine).count() == 2
+    theirs = os.path.join(scratch, "theirs")
+    df.write.parquet(theirs)
+    with pytest.raises(ForeignOutput):
+        write_output(df, theirs)
+    assert spark.read.parquet(theirs).count() == 1

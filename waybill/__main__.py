@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from waybill.plans import audits, hierarchy, ingest, maintenance, modeling, revenue, sales, transport
 from waybill.streaming import jobs as streams
+from waybill.sources.writes import write_output
 
 MODULES = (sales, revenue, transport, audits, maintenance, modeling, hierarchy, ingest, streams)
 
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     job = find_job(args.job)
     params = parameters(job, args.param)
     spark = SparkSession.builder.appName(f"waybill-{args.job}").getOrCreate()
-    job(spark, args.base_dir, **params).write.mode("overwrite").parquet(args.out)
+    write_output(job(spark, args.base_dir, **params), args.out)
 
 
 if __name__ == "__main__":

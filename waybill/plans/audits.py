@@ -23,6 +23,7 @@ from waybill.operators.integrity import (
 from waybill.session import output_dir
 from waybill.sources.schemas import TRANSPORT_TABLES, columns_of
 from waybill.sources.tables import Tables
+from waybill.sources.writes import write_output
 
 CURRENT_YEAR = 2027
 
@@ -268,15 +269,13 @@ def run_transport_audit(spark: SparkSession, base_dir: str, out_dir: str,
     """
     details = os.path.join(out_dir, "details")
     summary_path = os.path.join(out_dir, "summary")
-    all_findings(Tables(spark, base_dir), current_year).write.mode("overwrite").partitionBy(
-        "table_name").parquet(details)
+    write_output(all_findings(Tables(spark, base_dir), current_year), details, ["table_name"])
     written = spark.read.parquet(details)
-    (written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
-     .write.mode("overwrite").parquet(summary_path))
+    write_output(written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations")), summary_path)
     summary = spark.read.parquet(summary_path).select("table_name", "rule", "violations")
     clean = summary.limit(1).count() == 0
     status = spark.createDataFrame([("clean" if clean else "violations_found", clean)], "status string, success boolean")
-    status.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "status"))
+    write_output(status.coalesce(1), os.path.join(out_dir, "status"))
     return AuditReport(summary, details, clean)
 
 

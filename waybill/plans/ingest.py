@@ -10,6 +10,7 @@ from waybill.plans.audits import CURRENT_YEAR, audit_primary_keys, audit_referen
 from waybill.session import output_dir
 from waybill.sources.loaders import load_tables, load_with_quarantine
 from waybill.sources.schemas import SALES_TABLES, TRANSPORT_TABLES
+from waybill.sources.writes import write_output
 
 
 def load_sales_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,9 +32,7 @@ def load_transport_tables(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or output_dir(spark, "transport-tables")
     summary = load_with_quarantine(spark, base_dir, out, lambda t: row_rules(t, current_year), TRANSPORT_TABLES)
     findings = os.path.join(out, "_findings")
-    audit_primary_keys(spark, base_dir, TRANSPORT_TABLES).write.mode("overwrite").parquet(
-        os.path.join(findings, "primary_keys"))
-    audit_unique_keys(spark, base_dir).write.mode("overwrite").parquet(os.path.join(findings, "unique_keys"))
-    audit_references(spark, base_dir, TRANSPORT_TABLES).write.mode("overwrite").parquet(
-        os.path.join(findings, "references"))
+    write_output(audit_primary_keys(spark, base_dir, TRANSPORT_TABLES), os.path.join(findings, "primary_keys"))
+    write_output(audit_unique_keys(spark, base_dir), os.path.join(findings, "unique_keys"))
+    write_output(audit_references(spark, base_dir, TRANSPORT_TABLES), os.path.join(findings, "references"))
     return summary

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.changes import assign_ids, insert_rows, lookup_unique, require_unique
+from waybill.sources.writes import write_output
 
 TRIP_ID_ORDER = ["date_depart", "time_depart", "vin", "route_id", "driver_id", "tickets_available"]
 
@@ -41,7 +42,7 @@ def append_with_new_ids(existing: DataFrame, incoming: DataFrame, id_column: str
                           [F.col(c).asc_nulls_first() for c in order_by], id_column, start)
     new_rows = numbered.select(*existing.columns)
     if out_path:
-        insert_rows(existing, new_rows).write.mode("overwrite").parquet(out_path)
+        write_output(insert_rows(existing, new_rows), out_path)
     return new_rows
 
 
@@ -56,7 +57,7 @@ def assign_drivers_by_name(trips: DataFrame, drivers: DataFrame, requests: DataF
     """
     resolved = lookup_unique(requests, drivers, DRIVER_NATURAL_KEY, "driver_id", "new_driver", "matches")
     if unresolved_path:
-        resolved.where(F.col("new_driver").isNull()).write.mode("overwrite").parquet(unresolved_path)
+        write_output(resolved.where(F.col("new_driver").isNull()), unresolved_path)
     fills = resolved.where(F.col("new_driver").isNotNull()).select(
         F.col("schedule_id").alias("_sid"), "new_driver")
     j = trips.join(fills, trips["schedule_id"] == fills["_sid"], "left")
@@ -97,9 +98,9 @@ def sell_tickets(requests: DataFrame, passengers: DataFrame, trips: DataFrame, r
     """
     require_unique(requests, ["request_id"], "ticket requests")
     resolved_path = os.path.join(out_dir, "resolved")
-    resolve_ticket_requests(requests, passengers, trips, routes).write.mode("overwrite").parquet(resolved_path)
+    write_output(resolve_ticket_requests(requests, passengers, trips, routes), resolved_path)
     resolved = requests.sparkSession.read.parquet(resolved_path)
-    resolved.where(F.col("status") != "ok").write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    write_output(resolved.where(F.col("status") != "ok"), os.path.join(out_dir, "rejected"))
     sales = resolved.where(F.col("status") == "ok").select("request_id", "schedule_id", "pass_id", "cost",
                                                           "place_number")
     append_with_new_ids(tickets, sales, "ticket_id", ["request_id"], os.path.join(out_dir, "tickets"))

@@ -21,6 +21,7 @@ from waybill.operators.referential import (
 )
 from waybill.session import output_dir
 from waybill.sources.tables import Tables
+from waybill.sources.writes import write_output
 
 # Column defaults of the vehicles table, filled where a raw row omitted them.
 VEHICLE_DEFAULTS = {"type": "not set", "decommissioned": False}
@@ -104,8 +105,8 @@ def purge_trips_before(trips: DataFrame, tickets: DataFrame, cutoff: str, out_di
     expired = F.col("date_depart") < F.lit(cutoff).cast("date")
     kept_trips, kept_tickets = purge_with_children(trips, "schedule_id", expired, tickets, "schedule_id")
     trips_path, tickets_path = os.path.join(out_dir, "trips"), os.path.join(out_dir, "tickets")
-    kept_tickets.write.mode("overwrite").parquet(tickets_path)
-    kept_trips.write.mode("overwrite").parquet(trips_path)
+    write_output(kept_tickets, tickets_path)
+    write_output(kept_trips, trips_path)
     return trips_path, tickets_path
 
 
@@ -155,8 +156,8 @@ def merge_duplicate_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     kept, repointed = merge_passengers(t.passengers, t.tickets)
     out = output_dir(spark, "merge-duplicate-passengers")
-    repointed.write.mode("overwrite").parquet(os.path.join(out, "tickets"))
-    kept.write.mode("overwrite").parquet(os.path.join(out, "passengers"))
+    write_output(repointed, os.path.join(out, "tickets"))
+    write_output(kept, os.path.join(out, "passengers"))
     return spark.read.parquet(os.path.join(out, "tickets"))
 
 
@@ -176,7 +177,7 @@ def rename_trip_key_column(spark: SparkSession, base_dir: str, old: str = "sched
     """The trips table rewritten to a new folder with column ``old`` renamed ``new``."""
     renamed = rename_column(Tables(spark, base_dir).trips, old, new)
     path = os.path.join(output_dir(spark, "rename-trip-key"), "trips")
-    renamed.write.mode("overwrite").parquet(path)
+    write_output(renamed, path)
     return spark.read.parquet(path)
 
 
@@ -208,8 +209,8 @@ def rekey_routes(routes: DataFrame, trips: DataFrame, key_map: DataFrame, out_di
     trip names an old id, and returns the written trips.
     """
     spark = routes.sparkSession
-    rekey(routes, key_map, "route_id").write.mode("overwrite").parquet(os.path.join(out_dir, "routes"))
-    cascade_key_update(trips, key_map, "route_id").write.mode("overwrite").parquet(os.path.join(out_dir, "trips"))
+    write_output(rekey(routes, key_map, "route_id"), os.path.join(out_dir, "routes"))
+    write_output(cascade_key_update(trips, key_map, "route_id"), os.path.join(out_dir, "trips"))
     written = spark.read.parquet(os.path.join(out_dir, "trips"))
     old = key_map.select(F.col("old_key").alias("route_id"))
     if written.join(old, "route_id", "left_semi").limit(1).count():
@@ -224,8 +225,8 @@ def retire_drivers(drivers: DataFrame, trips: DataFrame, removed: DataFrame, out
     then ``out_dir/drivers`` without the removed rows; returns the trips.
     """
     spark = drivers.sparkSession
-    delete_set_null(trips, removed, "driver_id").write.mode("overwrite").parquet(os.path.join(out_dir, "trips"))
+    write_output(delete_set_null(trips, removed, "driver_id"), os.path.join(out_dir, "trips"))
     gone = removed.select(F.col(removed.columns[0]).alias("driver_id"))
-    drivers.join(gone, "driver_id", "left_anti").select(*drivers.columns).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "drivers"))
+    write_output(drivers.join(gone, "driver_id", "left_anti").select(*drivers.columns),
+                 os.path.join(out_dir, "drivers"))
     return spark.read.parquet(os.path.join(out_dir, "trips"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.modeling import dependency_breaks, lossless_check, normalize, rejoin
 from waybill.sources.tables import Tables
+from waybill.sources.writes import write_output
 
 # Dependencies the data model expects: (name, table, left-hand columns, right-hand columns).
 EXPECTED_DEPENDENCIES = [
@@ -77,7 +78,7 @@ def normalize_records(flat: DataFrame, entities: dict[str, list[str]], join_orde
     paths = {}
     for name, df in normalize(flat, entities).items():
         paths[name] = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(paths[name])
+        write_output(df, paths[name])
     stored = [(spark.read.parquet(paths[name]), on) for name, on in join_order]
     cols = sorted(set(c for cs in entities.values() for c in cs))
     back = rejoin(stored).select(*cols)

@@ -22,6 +22,7 @@ from waybill.plans.audits import CURRENT_YEAR, PRIMARY_KEYS, scoped_findings
 from waybill.plans.loading import TRIP_ID_ORDER, append_with_new_ids, assign_drivers_by_name, resolve_ticket_requests
 from waybill.session import cut_lineage
 from waybill.sources.tables import Tables
+from waybill.sources.writes import write_output
 
 
 @dataclass
@@ -83,11 +84,11 @@ def run_office_day(t: Tables, day: OfficeDay, out_dir: str, current_year: int =
     counts = {r.table_name: r["count"] for r in new_findings.groupBy("table_name").count().collect()}
     applied = not counts
 
-    resolved.where(F.col("status") != "ok").write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_requests"))
-    new_findings.write.mode("overwrite").parquet(os.path.join(out_dir, "new_findings"))
+    write_output(resolved.where(F.col("status") != "ok"), os.path.join(out_dir, "rejected_requests"))
+    write_output(new_findings, os.path.join(out_dir, "new_findings"))
     if applied:
-        trips.write.mode("overwrite").parquet(os.path.join(out_dir, "trips"))
-        tickets.write.mode("overwrite").parquet(os.path.join(out_dir, "tickets"))
+        write_output(trips, os.path.join(out_dir, "trips"))
+        write_output(tickets, os.path.join(out_dir, "tickets"))
     status = "applied" if applied else "rejected"
     rows = [("trips", trips0.count(), trips.count(), counts.get("trips", 0), status),
             ("tickets", tickets0.count(), tickets.count(), counts.get("tickets", 0), status)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.versioning import attach_changes, decide_batches, prices_after, resolve_concurrent
+from waybill.sources.writes import write_output
 
 
 def _batch_ids(changes: DataFrame) -> list[int]:
@@ -32,12 +33,12 @@ def apply_price_batches(products: DataFrame, changes: DataFrame, out_dir: str) -
     spark = products.sparkSession
     staged = attach_changes(products, changes, "productid")
     decision = decide_batches(staged, "unitprice", _batch_ids(changes))
-    spark.createDataFrame(decision.rejected, "batch_id int, reason string").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "rejected_batches"))
+    write_output(spark.createDataFrame(decision.rejected, "batch_id int, reason string"),
+                 os.path.join(out_dir, "rejected_batches"))
     new_prices = prices_after(staged, "productid", "unitprice", decision.accepted)
     table = products.drop("unitprice").join(new_prices, "productid").select(*products.columns, "last_batch")
     path = os.path.join(out_dir, "products")
-    table.write.mode("overwrite").parquet(path)
+    write_output(table, path)
     return spark.read.parquet(path).select("productid", "unitprice", "last_batch")
 
 
@@ -65,8 +66,8 @@ def apply_concurrent_product_changes(products: DataFrame, earlier: DataFrame, la
     """
     spark = products.sparkSession
     table, conflicts = resolve_concurrent(products, earlier, later, ["productid"])
-    table.write.mode("overwrite").parquet(os.path.join(out_dir, "products"))
-    conflicts.write.mode("overwrite").parquet(os.path.join(out_dir, "conflicts"))
+    write_output(table, os.path.join(out_dir, "products"))
+    write_output(conflicts, os.path.join(out_dir, "conflicts"))
     stored = spark.read.parquet(os.path.join(out_dir, "products"))
     lost = spark.read.parquet(os.path.join(out_dir, "conflicts")).select("productid")
     return stored.join(lost, "productid", "left_semi").select("productid", "unitprice", "productname")

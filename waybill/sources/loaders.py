@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from waybill.operators.integrity import broken_rules
 from waybill.sources.schemas import SALES_TABLES, TRANSPORT_TABLES, schema_of
 from waybill.sources.tables import read_table
+from waybill.sources.writes import write_output
 
 CLEAN, QUARANTINED = "clean", "quarantined"
 
@@ -39,7 +40,7 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str, tables: tuple[
     for name in tables:
         src = read_table(spark, base_dir, name, strict=True)
         path = os.path.join(out_dir, name)
-        src.write.mode("overwrite").parquet(path)
+        write_output(src, path)
         rows.append((name, src.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -83,7 +84,7 @@ def load_with_quarantine(spark: SparkSession, base_dir: str, out_dir: str, rules
         flagged = src.select("*", broken.alias("broken_rules")).withColumn(
             "row_status", F.when(F.size("broken_rules") > 0, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)))
         path = os.path.join(out_dir, name)
-        flagged.write.mode("overwrite").partitionBy("row_status").parquet(path)
+        write_output(flagged, path, ["row_status"])
         written = _read_stored(spark, out_dir, name)
         report = written.agg(
             F.count(F.lit(1)).alias("rows_read"),

@@ -23,6 +23,7 @@ from waybill.functions.money import money_sum, order_line_total
 from waybill.session import output_dir
 from waybill.sources.schemas import schema_of
 from waybill.sources.tables import Tables, table_path
+from waybill.sources.writes import write_output
 
 
 def stream_source(path: str) -> str:
@@ -43,7 +44,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
 
 def _overwrite_to(path: str):
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_output(batch, path)
     return write
 
 
