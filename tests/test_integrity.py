@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from tables import frame, write_tables
 from waybill.operators.integrity import (
-    blocked_deletes, check, key_violations, max_length, orphans, required, row_violations, text_format,
-    unique_violations,
+    blocked_deletes, check, key_findings, key_violations, max_length, orphans, required, row_violations,
+    text_format, unique_violations,
 )
 from waybill.plans import audits
+from waybill.sources.tables import Tables
 
 D = dt.date(1990, 5, 17)
 
@@ -124,3 +127,17 @@ def test_audit_summary_adds_up(spark, scratch):
 
 def test_frame_helper_types(spark):
     assert frame(spark, "routes", [_route(1)]).schema["distance"].dataType.simpleString() == "int"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_pass_key_findings_equal_separate_audits(spark, scale):
+    t = Tables(spark, data_dir(scale))
+    for name in audits.TRANSPORT_TABLES:
+        uniques = [(c, cols) for tb, c, cols in audits.UNIQUE_KEYS if tb == name]
+        got = sorted((r.rule, r.item or "", r.row_count)
+                     for r in key_findings(t[name], name, audits.PRIMARY_KEYS[name], uniques).collect())
+        want = [("primary_key", r.key_value or "", r.row_count)
+                for r in key_violations(t[name], name, audits.PRIMARY_KEYS[name]).collect()]
+        for c, cols in uniques:
+            want += [(c, r.key_text, r.row_count) for r in unique_violations(t[name], name, c, cols).collect()]
+        assert got == sorted(want), name

@@ -124,3 +124,39 @@ def blocked_deletes(requested: DataFrame, key: str, child: DataFrame, child_colu
     """
     refs = child.groupBy(F.col(child_column).alias(key)).agg(F.count(F.lit(1)).alias("referencing"))
     return requested.select(key).distinct().join(refs, key)
+
+
+def key_findings(df: DataFrame, table: str, primary_key: str,
+                 unique_keys: list[tuple[str, list[str]]]) -> DataFrame:
+    """Primary-key and composite unique-key findings of one table from a single aggregation.
+
+    The key and every unique column list are counted together as grouping
+    sets, so the table is read and shuffled once however many keys it has.
+    Output ``(table_name, rule, item, row_count)``: rule ``primary_key`` for
+    key values that are NULL or repeated, the constraint name for unique-key
+    values (no NULL part) held by two or more rows; item is the value as text,
+    parts joined by ``|``.
+    """
+    sets = [[primary_key]] + [cols for _, cols in unique_keys]
+    names = ["primary_key"] + [name for name, _ in unique_keys]
+    columns = list(dict.fromkeys(c for cols in sets for c in cols))
+
+    def gid(cols: list[str]) -> int:
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+
+    counted = df.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("row_count"),
+                                                  F.grouping_id().alias("_gid"))
+    rule, item, keep = None, None, None
+    for name, cols in zip(names, sets):
+        mine = F.col("_gid") == F.lit(gid(cols))
+        if name == "primary_key":
+            ok = F.col(primary_key).isNull() | (F.col("row_count") > 1)
+            text = F.col(primary_key).cast("string")
+        else:
+            ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]) & (F.col("row_count") > 1)
+            text = key_text(cols)
+        rule = F.when(mine, F.lit(name)) if rule is None else rule.when(mine, F.lit(name))
+        item = F.when(mine, text) if item is None else item.when(mine, text)
+        keep = (mine & ok) if keep is None else keep | (mine & ok)
+    return counted.where(keep).select(F.lit(table).alias("table_name"), rule.alias("rule"), item.alias("item"),
+                                      "row_count")

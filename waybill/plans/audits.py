@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.formats import CATEGORY_PATTERN, DOCUMENT_PATTERN, DURATION_FORMAT_PATTERN, PLATE_PATTERN
 from waybill.operators.integrity import (
-    RowRule, check, key_violations, max_length, orphans, required, row_violations, text_format,
+    RowRule, check, key_findings, key_violations, max_length, orphans, required, row_violations, text_format,
     unique_violations,
 )
 from waybill.session import output_dir
@@ -200,19 +200,16 @@ class AuditReport:
 def all_findings(t: Tables, current_year: int, tables: tuple[str, ...] = TRANSPORT_TABLES) -> DataFrame:
     """Every finding over the given transport tables as ``(table_name, rule, item)``.
 
-    Row rules, primary and unique keys of those tables, and the references
-    they hold (as children) are included.
+    Row rules, primary and unique keys of those tables (one grouping-sets
+    aggregation per table), and the references they hold (as children) are
+    included.
     """
     spark = t.spark
     rows = _union([row_violations(t[n], n, row_rules(n, current_year)) for n in tables]).select(
         "table_name", "rule", F.col("row_key").alias("item"))
-    keys = _union([key_violations(t[n], n, PRIMARY_KEYS[n]) for n in tables]).select(
-        "table_name", F.lit("primary_key").alias("rule"), F.col("key_value").alias("item"))
+    keys = _union([key_findings(t[n], n, PRIMARY_KEYS[n], [(name, cols) for tb, name, cols in UNIQUE_KEYS if tb == n])
+                   for n in tables]).select("table_name", "rule", "item")
     found = [rows, keys]
-    uniq = [unique_violations(t[tb], tb, name, cols) for tb, name, cols in UNIQUE_KEYS if tb in tables]
-    if uniq:
-        found.append(_union(uniq).select(
-            "table_name", F.col("constraint_name").alias("rule"), F.col("key_text").alias("item")))
     refs = [orphans(t[c], c, col, t[p].select(k)) for c, col, p, k in FOREIGN_KEYS if c in tables]
     if "vehicles" in tables:
         refs.append(orphans(t.vehicles, "vehicles", "type", F.broadcast(_vehicle_type_keys(spark))))
