@@ -141,3 +141,24 @@ def test_one_pass_key_findings_equal_separate_audits(spark, scale):
         for c, cols in uniques:
             want += [(c, r.key_text, r.row_count) for r in unique_violations(t[name], name, c, cols).collect()]
         assert got == sorted(want), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_counts_equal_detailed_audits(spark, scale, tmp_path):
+    base = data_dir(scale)
+    report = audits.run_transport_audit(spark, base, str(tmp_path / "audit"))
+    summary = {(r.table_name, r.rule): r.violations for r in report.summary.collect()}
+    want = {}
+    for audit in (audits.audit_required_values, audits.audit_value_checks, audits.audit_formats,
+                  audits.audit_text_lengths):
+        for r in audit(spark, base).groupBy("table_name", "rule").count().collect():
+            want[(r.table_name, r.rule)] = r["count"]
+    for r in audits.audit_primary_keys(spark, base, audits.TRANSPORT_TABLES).groupBy("table_name").count().collect():
+        want[(r.table_name, "primary_key")] = r["count"]
+    for r in audits.audit_unique_keys(spark, base).groupBy("table_name", "constraint_name").count().collect():
+        want[(r.table_name, r.constraint_name)] = r["count"]
+    refs = audits.audit_references(spark, base, audits.TRANSPORT_TABLES)
+    for r in refs.groupBy("child_table", "child_column").count().collect():
+        want[(r.child_table, f"references:{r.child_column}")] = r["count"]
+    assert summary == want
+    assert report.clean is (not want)
