@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans.audits import CURRENT_YEAR, audit_primary_keys, audit_references, audit_unique_keys, row_rules
+from waybill.operators.integrity import key_findings
+from waybill.plans.audits import CURRENT_YEAR, PRIMARY_KEYS, UNIQUE_KEYS, audit_references, row_rules
 from waybill.session import output_dir
 from waybill.sources.loaders import load_tables, load_with_quarantine
 from waybill.sources.schemas import SALES_TABLES, TRANSPORT_TABLES
+from waybill.sources.tables import Tables
 from waybill.sources.writes import write_output
 
 
@@ -27,12 +30,16 @@ def load_transport_tables(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Load the six transport files, quarantining rows that break a single-row rule.
 
     Writes the tables (clean and quarantined partitions) and, beside them,
-    the key, unique-key and reference findings over the raw input.
+    the key and unique-key findings (one aggregation per table) and the
+    reference findings over the raw input.
     """
     out = out_dir or output_dir(spark, "transport-tables")
     summary = load_with_quarantine(spark, base_dir, out, lambda t: row_rules(t, current_year), TRANSPORT_TABLES)
     findings = os.path.join(out, "_findings")
-    write_output(audit_primary_keys(spark, base_dir, TRANSPORT_TABLES), os.path.join(findings, "primary_keys"))
-    write_output(audit_unique_keys(spark, base_dir), os.path.join(findings, "unique_keys"))
+    t = Tables(spark, base_dir)
+    keys = reduce(lambda a, b: a.unionByName(b), [
+        key_findings(t[n], n, PRIMARY_KEYS[n], [(c, cols) for tb, c, cols in UNIQUE_KEYS if tb == n])
+        for n in TRANSPORT_TABLES])
+    write_output(keys, os.path.join(findings, "keys"))
     write_output(audit_references(spark, base_dir, TRANSPORT_TABLES), os.path.join(findings, "references"))
     return summary
