@@ -34,7 +34,8 @@ CASES = (
                          "trip_occupancy", "passenger_travel_history", "driver_monthly_workload",
                          "route_revenue", "vehicle_utilisation"])
     + _pairs(audits, ["audit_required_values", "audit_value_checks", "audit_formats", "audit_text_lengths",
-                      "audit_primary_keys", "audit_unique_keys", "audit_references"])
+                      "audit_primary_keys", "audit_unique_keys", "audit_references",
+                      "audit_transport_tables"])
     + _pairs(maintenance, ["activate_routes", "vehicle_defaults", "refresh_trip_capacity",
                            "retire_vehicle_type_set_default", "delete_tickets_where", "purge_departed_trips",
                            "merge_duplicate_passengers", "rename_trip_key_column"])

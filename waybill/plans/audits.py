@@ -394,3 +394,19 @@ AUDIT_REFERENCES_SQL = "\nUNION\n".join(
      ]]
     + ["SELECT 'vehicles', 'type', vin, type FROM vehicles WHERE type IS NOT NULL AND type NOT IN "
        "('bus', 'minibus', 'coach', 'trolleybus', 'articulated', 'not set')"])
+
+_TRANSPORT_LIST = ", ".join(f"'{t}'" for t in TRANSPORT_TABLES)
+
+AUDIT_TRANSPORT_TABLES_SQL = f"""
+WITH d AS (
+  SELECT table_name, rule FROM ({AUDIT_REQUIRED_VALUES_SQL})
+  UNION ALL SELECT table_name, rule FROM ({AUDIT_VALUE_CHECKS_SQL})
+  UNION ALL SELECT table_name, rule FROM ({AUDIT_FORMATS_SQL})
+  UNION ALL SELECT table_name, rule FROM ({AUDIT_TEXT_LENGTHS_SQL})
+  UNION ALL SELECT table_name, 'primary_key' FROM ({AUDIT_PRIMARY_KEYS_SQL}) WHERE table_name IN ({_TRANSPORT_LIST})
+  UNION ALL SELECT table_name, constraint_name FROM ({AUDIT_UNIQUE_KEYS_SQL})
+  UNION ALL SELECT child_table, 'references:' || child_column FROM ({AUDIT_REFERENCES_SQL})
+            WHERE child_table IN ({_TRANSPORT_LIST})
+)
+SELECT table_name, rule, count(*) AS violations FROM d GROUP BY table_name, rule
+"""
