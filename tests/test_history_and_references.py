@@ -8,11 +8,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from waybill.operators.integrity import orphans
+from waybill.functions.money import raise_percent
+from waybill.operators.integrity import check, orphans
 from waybill.operators.referential import (
     cascade_key_update, delete_set_default, delete_set_null, purge_with_children, rekey,
 )
-from waybill.operators.versioning import RAISE, SET, diff_tables, resolve_concurrent
+from waybill.operators.versioning import (
+    RAISE, SET, ChangeBatch, apply_change_batches, diff_tables, resolve_concurrent,
+)
 from waybill.plans.pricing import apply_price_batches, price_state_as_of
 
 GOODS = "productid bigint, productname string, unitprice decimal(19,2)"
@@ -107,3 +110,44 @@ def test_cascade_leaves_no_new_orphans(spark, parents, refs, shift):
     after = sorted(r.row_key for r in orphans(new_child, "trips", "route_id", new_parent).collect())
     assert before == after
     assert new_child.join(key_map.select(F.col("old_key").alias("route_id")), "route_id", "left_semi").count() == 0
+
+
+def test_goods_history_batches_and_collision(spark):
+    goods = _goods(spark)
+    positive = [check("unitprice", F.col("unitprice") >= 0)]
+
+    def reprice(changes):
+        def run(df):
+            new = F.col("unitprice")
+            for pid, pct in changes:
+                new = F.when(F.col("productid") == pid, raise_percent(F.col("unitprice"), pct)).otherwise(new)
+            return df.withColumn("unitprice", new)
+        return run
+
+    def set_price(pid, price):
+        return lambda df: df.withColumn("unitprice", F.when(F.col("productid") == pid, F.lit(Decimal(price)))
+                                        .otherwise(F.col("unitprice")).cast("decimal(19,2)"))
+
+    def add(pid, name, price):
+        return lambda df: df.unionByName(spark.createDataFrame([(pid, name, Decimal(price))], GOODS))
+
+    batches = [
+        ChangeBatch(1, reprice([(1, 30), (2, 13)])),
+        ChangeBatch(2, lambda df: set_price(3, "250.00")(reprice([(2, 30)])(df))),
+        ChangeBatch(3, add(6, "rake", "100.00")),
+        ChangeBatch(4, add(7, "spade", "185.00")),
+        ChangeBatch(5, set_price(7, "-1.00")),
+    ]
+    table, decision = apply_change_batches(goods, batches, ["productid"], positive, stamp="batch_id")
+    rows = {r.productid: (r.unitprice, r.batch_id) for r in table.collect()}
+    assert rows == {1: (Decimal("9815.00"), 1), 2: (Decimal("336.70"), 2), 3: (Decimal("250.00"), 2),
+                    6: (Decimal("100.00"), 3), 7: (Decimal("185.00"), 4)}
+    assert decision.accepted == [1, 2, 3, 4] and decision.rejected == [(5, "rule broken")]
+
+    current = table.drop("batch_id")
+    earlier = current.where("productid = 3").select("productid", (F.col("unitprice") * 3).cast("decimal(19,2)")
+                                                    .alias("unitprice"))
+    later = current.where("productid = 3").select("productid", F.concat("productname", F.lit(" (new)"))
+                                                  .alias("productname"))
+    resolved, _ = resolve_concurrent(current, earlier, later, ["productid"])
+    assert resolved.where("productid = 3").select("productname", "unitprice").first() == ("bucket", Decimal("750.00"))

@@ -8,6 +8,7 @@ of any batch can be recomputed from the original table and the change log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_money, raise_percent
 from waybill.operators.changes import require_unique
+from waybill.operators.integrity import RowRule, row_violations
 from waybill.session import cut_lineage
 
 RAISE = "raise_percent"
@@ -133,3 +135,45 @@ def resolve_concurrent(target: DataFrame, earlier: DataFrame, later: DataFrame,
         out = j.select(*[F.when(F.col(tag).isNotNull(), F.col(f"{tag}{c}")).otherwise(F.col(c)).alias(c)
                          if c in cols else F.col(c) for c in target.columns])
     return out, conflicts.withColumn("losing_change_set", F.lit("later"))
+
+
+@dataclass
+class ChangeBatch:
+    """One batch of changes: a function from the current table to the new table (same columns)."""
+
+    batch_id: int
+    change: Callable[[DataFrame], DataFrame]
+
+
+def apply_change_batches(table: DataFrame, batches: list[ChangeBatch], key: list[str], rules: list[RowRule],
+                         stamp: str = "batch_id") -> tuple[DataFrame, BatchDecision]:
+    """Apply batches in order; each takes effect whole or not at all.
+
+    A batch's new table is compared with the current one on ``key``; rows
+    it adds or changes are checked with ``rules`` and any violation rejects
+    the batch. Accepted batches stamp the rows they added or changed with
+    their id in column ``stamp`` (0 for rows no batch touched). Each
+    accepted state is stored in the checkpoint folder, so a long chain of
+    batches keeps a short plan.
+    """
+    data_cols = [c for c in table.columns if c != stamp]
+    current = table if stamp in table.columns else table.withColumn(stamp, F.lit(0))
+    current = cut_lineage(current)
+    accepted: list[int] = []
+    rejected: list[tuple[int, str]] = []
+    for batch in batches:
+        before = current.select(*data_cols)
+        candidate = batch.change(before).select(*data_cols)
+        touched = diff_tables(before, candidate, key).where(F.col("change") != "removed").select(*key)
+        checked = candidate.join(touched, key, "left_semi")
+        if row_violations(checked, "batch", rules).limit(1).count():
+            rejected.append((batch.batch_id, "rule broken"))
+            continue
+        marks = touched.withColumn("_touched", F.lit(True))
+        stamps = current.select(*key, stamp)
+        current = cut_lineage(
+            candidate.join(stamps, key, "left").join(marks, key, "left")
+            .select(*data_cols, F.when(F.col("_touched"), F.lit(batch.batch_id))
+                    .otherwise(F.coalesce(F.col(stamp), F.lit(0))).alias(stamp)))
+        accepted.append(batch.batch_id)
+    return current, BatchDecision(accepted, rejected)
