@@ -41,7 +41,7 @@ CASES = (
                            "merge_duplicate_passengers", "rename_trip_key_column"])
     + _pairs(modeling, ["check_functional_dependencies", "check_lossless_split"])
     + _pairs(hierarchy, ["employee_reporting_chain", "route_network_reach"])
-    + _pairs(ingest, ["load_sales_tables"])
+    + _pairs(ingest, ["load_sales_tables", "load_transport_tables"])
     + _pairs(streams, ["ticket_sales_stream", "order_revenue_stream"])
 )
 

@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.integrity import key_findings
-from waybill.plans.audits import CURRENT_YEAR, PRIMARY_KEYS, UNIQUE_KEYS, audit_references, row_rules
+from waybill.plans.audits import (
+    AUDIT_FORMATS_SQL, AUDIT_REQUIRED_VALUES_SQL, AUDIT_TEXT_LENGTHS_SQL, AUDIT_VALUE_CHECKS_SQL, CURRENT_YEAR,
+    PRIMARY_KEYS, UNIQUE_KEYS, audit_references, row_rules,
+)
 from waybill.session import output_dir
 from waybill.sources.loaders import load_tables, load_with_quarantine
 from waybill.sources.schemas import SALES_TABLES, TRANSPORT_TABLES
@@ -43,3 +46,20 @@ def load_transport_tables(spark: SparkSession, base_dir: str, out_dir: str | Non
     write_output(keys, os.path.join(findings, "keys"))
     write_output(audit_references(spark, base_dir, TRANSPORT_TABLES), os.path.join(findings, "references"))
     return summary
+
+
+def _load_summary_sql() -> str:
+    bad = " UNION ALL ".join(f"SELECT table_name, row_key FROM ({q})" for q in (
+        AUDIT_REQUIRED_VALUES_SQL, AUDIT_VALUE_CHECKS_SQL, AUDIT_FORMATS_SQL, AUDIT_TEXT_LENGTHS_SQL))
+    per_table = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
+        f"count(*) FILTER (WHERE CAST({k} AS VARCHAR) NOT IN (SELECT row_key FROM bad WHERE table_name = '{t}')) "
+        f"AS rows_written, "
+        f"count(*) FILTER (WHERE CAST({k} AS VARCHAR) IN (SELECT row_key FROM bad WHERE table_name = '{t}')) "
+        f"AS rows_quarantined FROM {t}"
+        for t, k in [(t, PRIMARY_KEYS[t]) for t in TRANSPORT_TABLES])
+    return f"WITH bad AS (SELECT DISTINCT table_name, row_key FROM ({bad}) WHERE row_key IS NOT NULL)\n{per_table}"
+
+
+# Rows are named by their first column, which identifies a row (ticket copies are identical).
+LOAD_TRANSPORT_TABLES_SQL = _load_summary_sql()
