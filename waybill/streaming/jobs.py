@@ -78,10 +78,13 @@ def run_ticket_sales(tickets: DataFrame, trips: DataFrame, out_dir: str, checkpo
     return sales_path, unknown_path
 
 
-def ticket_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seats sold and revenue per trip, computed incrementally from the ticket files."""
+def ticket_sales_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Seats sold and revenue per trip, computed incrementally from the ticket files.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files.
+    """
     out = output_dir(spark, "ticket-sales-stream")
-    tickets = read_stream(spark, table_path(base_dir, "tickets"), "tickets", max_files_per_trigger=1)
+    tickets = read_stream(spark, table_path(base_dir, "tickets"), "tickets", max_files_per_trigger)
     sales_path, _ = run_ticket_sales(tickets, Tables(spark, base_dir).trips, out, os.path.join(out, "_checkpoints"))
     return spark.read.parquet(sales_path).select("schedule_id", "tickets_sold", "revenue")
 
@@ -94,7 +97,7 @@ FROM k WHERE k.schedule_id IN (SELECT schedule_id FROM trips) GROUP BY k.schedul
 
 
 def load_tickets_incrementally(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                               max_files_per_trigger: int = 1) -> None:
+                               max_files_per_trigger: int = 64) -> None:
     """Load the ticket files that have arrived in ``source_dir`` into a deduplicated table.
 
     One row per ticket id ends in ``table_dir``: the state store remembers
@@ -131,10 +134,13 @@ def run_order_revenue(details: DataFrame, headers: DataFrame, out_dir: str, chec
     return daily_path, orphan_path
 
 
-def order_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily revenue computed incrementally from the order-line files."""
+def order_revenue_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Daily revenue computed incrementally from the order-line files.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files.
+    """
     out = output_dir(spark, "order-revenue-stream")
-    details = read_stream(spark, table_path(base_dir, "order_details"), "order_details", max_files_per_trigger=1)
+    details = read_stream(spark, table_path(base_dir, "order_details"), "order_details", max_files_per_trigger)
     daily_path, _ = run_order_revenue(details, Tables(spark, base_dir).order_headers, out,
                                       os.path.join(out, "_checkpoints"))
     return spark.read.parquet(daily_path).select("orderdate", "lines", "revenue")
