@@ -4,8 +4,10 @@ column pruning reach the Parquet scan, top-k and per-group limits stay partial."
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
+from waybill.operators.changes import assign_ids
 from waybill.plans import audits, hierarchy, maintenance, modeling, revenue, sales, transport
 
 REPORTS = [
@@ -65,3 +67,29 @@ def test_departure_filter_reaches_the_scan(spark):
     plan = _plan(transport.upcoming_manifest(spark, data_dir("sf0.001"), as_of="2026-06-01 08:30:00"))
     assert "GreaterThanOrEqual(date_depart,2026-06-02)" in plan
     assert transport.first_day_not_before("2026-06-01 00:00:00").isoformat() == "2026-06-01"
+
+
+def _windows(df):
+    """(unpartitioned?, order spec) of every window operator in the physical plan."""
+    found, stack = [], [df._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        if node.getClass().getSimpleName() == "WindowExec":
+            found.append((node.partitionSpec().isEmpty(), node.orderSpec().toString()))
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return found
+
+
+def test_no_window_gathers_a_whole_table(spark):
+    base = data_dir("sf0.001")
+    rows = spark.createDataFrame([(i % 7, i) for i in range(50)], "a int, b int")
+    frames = [revenue.employee_yearly_ranking(spark, base), revenue.late_booked_orders(spark, base),
+              revenue.top_products_per_category(spark, base),
+              assign_ids(rows, [F.col("a"), F.col("b")], "id", 0)]
+    seen = 0
+    for df in frames:
+        for unpartitioned, order in _windows(df):
+            seen += 1
+            assert not unpartitioned or "_part" in order, order
+    assert seen >= 4
