@@ -78,7 +78,10 @@ def run_office_day(t: Tables, day: OfficeDay, out_dir: str, current_year: int =
 
     after = Tables.of(spark, routes=t.routes, vehicles=t.vehicles, drivers=t.drivers, passengers=t.passengers,
                       trips=trips, tickets=tickets)
-    scope = {"trips": cut_lineage(trips.subtract(trips0)), "tickets": cut_lineage(tickets.subtract(tickets0))}
+    touched_trips = (added.select("schedule_id").union(day.driver_requests.select("schedule_id"))
+                     .union(day.trip_updates.select("schedule_id")).distinct())
+    scope = {"trips": cut_lineage(trips.join(touched_trips, "schedule_id", "left_semi")),
+             "tickets": cut_lineage(tickets.join(sold.select("ticket_id"), "ticket_id", "left_semi"))}
     new_findings = cut_lineage(scoped_findings(after, scope, current_year)
                                .subtract(scoped_findings(t, _same_keys(t, scope), current_year)))
     counts = {r.table_name: r["count"] for r in new_findings.groupBy("table_name").count().collect()}
