@@ -101,3 +101,19 @@ def test_lookup_unique_reports_missing_and_ambiguous(spark):
                                 "rid int, name string, cat string")
     got = {r.rid: (r.found, r.n) for r in lookup_unique(req, dim, ["name", "cat"], "id", "found", "n").collect()}
     assert got == {10: (None, 2), 11: (3, 1), 12: (None, 0), 13: (None, 0)}
+
+
+def test_fill_defaults_adds_absent_columns(spark):
+    df = spark.createDataFrame([(1, None)], "k bigint, a string")
+    out = fill_defaults(df, {"a": "x", "speed": 70}, types={"speed": "int"})
+    assert out.columns == ["k", "a", "speed"] and tuple(out.first()) == (1, "x", 70)
+    assert out.schema["speed"].dataType.simpleString() == "int"
+
+
+def test_lookup_can_fail_on_ambiguity(spark):
+    dim = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id bigint, name string")
+    req = spark.createDataFrame([("b",)], "name string")
+    assert lookup_unique(req, dim, ["name"], "id", "found", ambiguous="error").first().found == 3
+    bad = spark.createDataFrame([("a",)], "name string")
+    with pytest.raises(Exception, match="several rows match"):
+        lookup_unique(bad, dim, ["name"], "id", "found", ambiguous="error").collect()

@@ -38,14 +38,20 @@ def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     return target.unionByName(_conform(rows, target))
 
 
-def fill_defaults(rows: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Replace NULL in each defaulted column by its default; other columns unchanged.
+def fill_defaults(rows: DataFrame, defaults: dict[str, object], types: dict[str, str] | None = None) -> DataFrame:
+    """Replace NULL in each defaulted column by its default; add absent defaulted columns.
 
-    Used where a NULL in a raw file means the value was omitted.
+    Used where a NULL in a raw file means the value was omitted. A defaulted
+    column missing from ``rows`` is added holding its default, typed by
+    ``types`` (a Spark type name) or by the default value itself.
     """
-    return rows.select(*[
-        F.coalesce(F.col(c), F.lit(defaults[c]).cast(rows.schema[c].dataType)).alias(c) if c in defaults
-        else F.col(c) for c in rows.columns])
+    out = [F.coalesce(F.col(c), F.lit(defaults[c]).cast(rows.schema[c].dataType)).alias(c) if c in defaults
+           else F.col(c) for c in rows.columns]
+    for c, value in defaults.items():
+        if c not in rows.columns:
+            lit = F.lit(value)
+            out.append((lit.cast(types[c]) if types and c in types else lit).alias(c))
+    return rows.select(*out)
 
 
 def update_where(target: DataFrame, condition: Column, assignments: dict[str, Column | object]) -> DataFrame:
@@ -148,20 +154,26 @@ def assign_ids(rows: DataFrame, order_by: list[Column], id_column: str, start_af
 
 
 def lookup_unique(requests: DataFrame, dimension: DataFrame, on: list[str], take: str, alias: str,
-                  count_alias: str | None = None) -> DataFrame:
+                  count_alias: str | None = None, ambiguous: str = "null") -> DataFrame:
     """Resolve natural keys to an id: ``alias`` is ``take`` of the single matching dimension row.
 
     Dimension rows are grouped by ``on`` with a match count and one
     candidate id, then left-joined to the requests: no match gives NULL, a
     unique match its id, several matches NULL with the count kept in
-    ``count_alias``. NULL parts match nothing; text compares exactly.
+    ``count_alias`` (or, with ``ambiguous="error"``, a failed job, as a
+    scalar subquery returning several rows would). NULL parts match nothing;
+    text compares exactly.
     """
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     grouped = (dimension.where(complete).groupBy(*on)
                .agg(F.count(F.lit(1)).alias("_matches"), F.min(take).alias("_candidate")))
     j = requests.join(grouped, on, "left")
     matches = F.coalesce(F.col("_matches"), F.lit(0)).cast("bigint")
-    out = j.withColumn(alias, F.when(matches == 1, F.col("_candidate")))
+    found = F.when(matches == 1, F.col("_candidate"))
+    if ambiguous == "error":
+        found = F.when(matches > 1, F.raise_error(F.lit(f"several rows match on {on}"))
+                       .cast(dimension.schema[take].dataType)).otherwise(found)
+    out = j.withColumn(alias, found)
     if count_alias:
         out = out.withColumn(count_alias, matches)
     return out.drop("_matches", "_candidate")
