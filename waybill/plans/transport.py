@@ -224,3 +224,26 @@ SELECT s.vin, CAST(date_trunc('month', s.date_depart) AS DATE) AS month, count(*
 FROM trips s JOIN vehicles v ON v.vin = s.vin LEFT JOIN sold ON sold.schedule_id = s.schedule_id
 GROUP BY 1, 2
 """
+
+
+def seat_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seats sold more than once on a trip: distinct tickets and passengers per (trip, seat).
+
+    Re-sent copies of one ticket are one sale; tickets without a seat number
+    are left out. A working list for the ticket office.
+    """
+    k = Tables(spark, base_dir).tickets
+    sales = k.where(F.col("place_number").isNotNull()).select("schedule_id", "place_number", "ticket_id",
+                                                              "pass_id").distinct()
+    return (sales.groupBy("schedule_id", "place_number")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.count_distinct("pass_id").alias("passengers"),
+                 F.min("ticket_id").alias("first_ticket_id"), F.max("ticket_id").alias("last_ticket_id"))
+            .where(F.col("tickets") > 1))
+
+
+SEAT_DOUBLE_BOOKINGS_SQL = """
+WITH s AS (SELECT DISTINCT schedule_id, place_number, ticket_id, pass_id FROM tickets WHERE place_number IS NOT NULL)
+SELECT schedule_id, place_number, count(*) AS tickets, count(DISTINCT pass_id) AS passengers,
+       min(ticket_id) AS first_ticket_id, max(ticket_id) AS last_ticket_id
+FROM s GROUP BY schedule_id, place_number HAVING count(*) > 1
+"""
