@@ -129,3 +129,19 @@ def test_running_max_matches_brute_force(spark, values, parts, seed):
     for k in ids:
         earlier = [by_key[j] for j in range(k) if by_key[j] is not None]
         assert got[k] == (max(earlier) if earlier else None)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.sampled_from("ABC")),
+                               st.one_of(st.none(), st.sampled_from("xyz"))), max_size=30))
+def test_lossless_check_matches_full_rejoin(spark, rows):
+    flat = spark.createDataFrame(rows, "custid int, city string, region string")
+    got = sorted((tuple(r) for r in lossless_check(flat, ["custid", "city"], ["city", "region"], ["city"]).collect()),
+                 key=str)
+    distinct = set(rows)
+    a = {(c, t) for c, t, _ in distinct}
+    b = {(t, g) for _, t, g in distinct}
+    rejoined = {(c, t, g) for c, t in a for t2, g in b if t is not None and t == t2}
+    want = sorted([r + ("lost",) for r in distinct - rejoined] + [r + ("spurious",) for r in rejoined - distinct],
+                  key=str)
+    assert got == want

@@ -4,6 +4,8 @@ lossless decomposition and required relationship cardinality.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,31 @@ def dependency_breaks(df: DataFrame, name: str, lhs: list[str], rhs: list[str])
 def lossless_check(flat: DataFrame, left: list[str], right: list[str], on: list[str]) -> DataFrame:
     """Rows lost or invented when ``flat`` is split into ``left`` and ``right`` and rejoined on ``on``.
 
-    All column lists name columns of ``flat``. Rows with a NULL join value
-    cannot rejoin and so are lost. Output: the flat columns plus ``kind``
-    (``lost`` or ``spurious``).
+    ``left`` and ``right`` together name every column of ``flat`` and share
+    exactly ``on``. Output: the flat columns plus ``kind`` (``lost`` or
+    ``spurious``); NULL equals NULL.
+
+    Without building the whole rejoin: a flat row whose join value has no
+    NULL always rejoins, so the lost rows are those with a NULL join value;
+    and a join group with a single distinct left part (or right part)
+    rejoins into exactly its flat rows, so spurious rows can only come from
+    groups with at least two of each. Only those groups are rejoined, which
+    keeps the work within the size of the input plus the output instead of
+    pairing every left part with every right part of a large group.
     """
     cols = flat.columns
+    if set(left) | set(right) != set(cols) or set(left) & set(right) != set(on):
+        raise ValueError("left and right must cover the columns and share exactly the join columns")
+    original = flat.distinct()
     a = flat.select(*left).distinct()
     b = flat.select(*right).distinct()
-    rejoined = a.join(b, on).select(*cols).distinct()
-    original = flat.distinct()
-    lost = original.subtract(rejoined).withColumn("kind", F.lit("lost"))
+    complete = reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in on])
+    lost = original.where(~complete).withColumn("kind", F.lit("lost"))
+    wide = (a.groupBy(*on).agg(F.count(F.lit(1)).alias("_na"))
+            .join(b.groupBy(*on).agg(F.count(F.lit(1)).alias("_nb")), on)
+            .where((F.col("_na") > 1) & (F.col("_nb") > 1)).select(*on))
+    rejoined = (a.join(wide, on, "left_semi").join(b.join(wide, on, "left_semi"), on)
+                .select(*cols))
     spurious = rejoined.subtract(original).withColumn("kind", F.lit("spurious"))
     return lost.unionByName(spurious)
 
