@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from waybill.sources.loaders import load_tables, load_with_quarantine, read_clea
 from waybill.sources.tables import SchemaMismatch, read_table
 from waybill.sources.writes import ForeignOutput, write_output
 from waybill.plans.audits import row_rules
-from waybill.streaming.jobs import load_tickets_incrementally, read_stream, run_ticket_sales
+from waybill.streaming.jobs import load_tickets_incrementally, read_stream, run_order_revenue, run_ticket_sales
 
 
 def _ticket(i, trip, cost="10.00", seat=1):
@@ -99,3 +100,23 @@ def test_outputs_replace_only_what_the_library_wrote(spark, scratch):
     with pytest.raises(ForeignOutput):
         write_output(df, theirs)
     assert spark.read.parquet(theirs).count() == 1
+
+
+def test_order_revenue_stream_over_two_arrivals(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("lines", "out", "ckpt"))
+    d1, d2 = dt.date(2008, 1, 5), dt.date(2008, 1, 6)
+    headers = frame(spark, "order_headers", [dict(orderid=1, orderdate=d1), dict(orderid=2, orderdate=d2)])
+
+    def line(order, price, qty, disc):
+        return dict(orderid=order, productid=7, unitprice=Decimal(price), qty=qty,
+                    discount=None if disc is None else Decimal(disc))
+
+    arrivals = [[line(1, "10.00", 3, "0.125"), line(2, "0.35", 1, "0.500")],
+                [line(1, "10.00", 3, "0.125"), line(9, "5.00", 1, "0.000"), line(2, "1.00", 1, None)]]
+    for rows in arrivals:
+        frame(spark, "order_details", rows).coalesce(1).write.mode("append").parquet(src)
+        stream = read_stream(spark, src, "order_details", max_files_per_trigger=1)
+        daily_path, orphan_path = run_order_revenue(stream, headers, out, ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(daily_path).collect())
+    assert got == [(d1, 2, Decimal("52.50")), (d2, 2, Decimal("0.18"))]
+    assert [r.orderid for r in spark.read.parquet(orphan_path).collect()] == [9]
