@@ -12,6 +12,7 @@ tables, not quarantined. Outputs are overwritten, so a rerun replaces them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,26 @@ class LoadMismatch(RuntimeError):
     """The rows written do not add up to the rows read."""
 
 
+def each_table(tables: tuple[str, ...], job):
+    """Run ``job(table)`` for every table, submitting the independent Spark jobs from a few threads
+    so the scheduler can overlap them; results come back in table order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 6))) as pool:
+        return list(pool.map(job, tables))
+
+
 def load_tables(spark: SparkSession, base_dir: str, out_dir: str, tables: tuple[str, ...] = SALES_TABLES) -> DataFrame:
     """Copy raw tables unchanged into ``out_dir/<table>`` with declared types.
 
     Returns ``(table_name, rows_read, rows_written)``; rows_read counts the
     source, rows_written the stored output.
     """
-    rows = []
-    for name in tables:
+    def load(name: str) -> tuple[str, int, int]:
         src = read_table(spark, base_dir, name, strict=True)
         path = os.path.join(out_dir, name)
         write_output(src, path)
-        rows.append((name, src.count(), spark.read.parquet(path).count()))
+        return name, src.count(), spark.read.parquet(path).count()
+
+    rows = each_table(tables, load)
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -77,24 +86,24 @@ def load_with_quarantine(spark: SparkSession, base_dir: str, out_dir: str, rules
     the written outputs; raises :class:`LoadMismatch` if they do not add up
     to the rows of the source.
     """
-    reports = []
-    for name in tables:
+    def load(name: str):
         src = read_table(spark, base_dir, name, strict=True)
         broken = broken_rules(rules_of(name))
         flagged = src.select("*", broken.alias("broken_rules")).withColumn(
             "row_status", F.when(F.size("broken_rules") > 0, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)))
-        path = os.path.join(out_dir, name)
-        write_output(flagged, path, ["row_status"])
+        write_output(flagged, os.path.join(out_dir, name), ["row_status"])
         written = _read_stored(spark, out_dir, name)
         report = written.agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col("row_status") == CLEAN, 1)).alias("rows_written"),
             F.count(F.when(F.col("row_status") == QUARANTINED, 1)).alias("rows_quarantined"),
         ).select(F.lit(name).alias("table_name"), "*")
-        reports.append((name, src, report))
+        return name, src.count(), report
+
+    reports = each_table(tables, load)
     summary = reduce(lambda a, b: a.unionByName(b), [r for _, _, r in reports])
     stored = {r["table_name"]: r["rows_read"] for r in summary.select("table_name", "rows_read").collect()}
-    for name, src, _ in reports:
-        if stored[name] != src.count():
-            raise LoadMismatch(f"{name}: {stored[name]} rows stored, source has {src.count()}")
+    for name, source_rows, _ in reports:
+        if stored[name] != source_rows:
+            raise LoadMismatch(f"{name}: {stored[name]} rows stored, source has {source_rows}")
     return summary
