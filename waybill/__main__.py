@@ -1,5 +1,6 @@
 """Run one report or job from the command line and write its result as Parquet.
 
+    python -m waybill list
     python -m waybill top_orders /data/warehouse /data/out/top_orders --param k=10
     spark-submit --master yarn --py-files waybill.zip waybill/__main__.py audit_unique_keys /data/warehouse /data/out/uk
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,19 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def all_jobs() -> dict:
+    """Every runnable job by name."""
+    jobs = {}
+    for module in MODULES:
+        for name in dir(module):
+            if not name.startswith("_"):
+                try:
+                    jobs[name] = find_job(name)
+                except SystemExit:
+                    pass
+    return jobs
+
+
 def parameters(job, given: list[str]) -> dict:
     """``name=value`` pairs converted to the type of each parameter's default
     (comma-separated text for tuples)."""
@@ -60,6 +75,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", help="folder holding <table>.parquet")
     parser.add_argument("out", help="where the result is written (Parquet, overwritten)")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["list"]:
+        for name, job in sorted(all_jobs().items()):
+            print(f"{name}: {(job.__doc__ or '').strip().splitlines()[0]}")
+        return
     args = parser.parse_args(argv)
     job = find_job(args.job)
     params = parameters(job, args.param)
