@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming with durable progress and exactly-once outputs."""
