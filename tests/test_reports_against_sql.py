@@ -32,7 +32,8 @@ CASES = (
                        "late_booked_orders"])
     + _pairs(transport, ["route_durations", "long_routes", "upcoming_manifest", "routes_without_trips",
                          "trip_occupancy", "passenger_travel_history", "driver_monthly_workload",
-                         "route_revenue", "vehicle_utilisation", "seat_double_bookings"])
+                         "route_revenue", "vehicle_utilisation", "seat_double_bookings", "passport_conflicts",
+                         "implausible_route_speeds"])
     + _pairs(audits, ["audit_required_values", "audit_value_checks", "audit_formats", "audit_text_lengths",
                       "audit_primary_keys", "audit_unique_keys", "audit_references",
                       "audit_transport_tables"])

@@ -247,3 +247,53 @@ SELECT schedule_id, place_number, count(*) AS tickets, count(DISTINCT pass_id) A
        min(ticket_id) AS first_ticket_id, max(ticket_id) AS last_ticket_id
 FROM s GROUP BY schedule_id, place_number HAVING count(*) > 1
 """
+
+
+def passport_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Document numbers held by more than one identity across passengers and drivers.
+
+    An identity is (lastname, firstname, birthday), NULL parts compared as
+    values; the same person registered as passenger and driver is one
+    identity. ``holders`` counts the rows carrying the number.
+    """
+    t = Tables(spark, base_dir)
+    cols = ["passport", "lastname", "firstname", "birthday"]
+    people = t.passengers.select(*cols).unionByName(t.drivers.select(*cols)).where(F.col("passport").isNotNull())
+    holders = people.groupBy("passport").agg(F.count(F.lit(1)).alias("holders"))
+    identities = people.distinct().groupBy("passport").agg(F.count(F.lit(1)).alias("identities"))
+    return identities.where(F.col("identities") > 1).join(holders, "passport").select(
+        "passport", "holders", "identities")
+
+
+PASSPORT_CONFLICTS_SQL = """
+WITH people AS (
+  SELECT passport, lastname, firstname, birthday FROM passengers WHERE passport IS NOT NULL
+  UNION ALL SELECT passport, lastname, firstname, birthday FROM drivers WHERE passport IS NOT NULL),
+ids AS (SELECT passport, count(*) AS identities FROM (SELECT DISTINCT * FROM people) GROUP BY passport)
+SELECT i.passport, h.holders, i.identities
+FROM ids i JOIN (SELECT passport, count(*) AS holders FROM people GROUP BY passport) h USING (passport)
+WHERE i.identities > 1
+"""
+
+
+def implausible_route_speeds(spark: SparkSession, base_dir: str, min_kmh: float = 5.0,
+                             max_kmh: float = 120.0) -> DataFrame:
+    """Routes whose distance and readable duration imply an average speed outside ``[min_kmh, max_kmh]``.
+
+    Only routes with a positive distance and a positive readable duration are judged.
+    """
+    r = Tables(spark, base_dir).routes
+    minutes = duration_minutes("trip_time")
+    judged = r.select("route_id", "depart", "arrive", "distance", "trip_time", minutes.alias("trip_minutes")).where(
+        (F.col("distance") > 0) & (F.col("trip_minutes") > 0))
+    speed = F.col("distance").cast("double") * 60 / F.col("trip_minutes")
+    return (judged.withColumn("speed_kmh", speed)
+            .where((F.col("speed_kmh") < min_kmh) | (F.col("speed_kmh") > max_kmh)))
+
+
+IMPLAUSIBLE_ROUTE_SPEEDS_SQL = f"""
+WITH j AS (SELECT route_id, depart, arrive, distance, trip_time, ({_DURATION_SQL}) AS trip_minutes FROM routes)
+SELECT *, CAST(distance AS DOUBLE) * 60 / trip_minutes AS speed_kmh FROM j
+WHERE distance > 0 AND trip_minutes > 0
+  AND (CAST(distance AS DOUBLE) * 60 / trip_minutes < 5.0 OR CAST(distance AS DOUBLE) * 60 / trip_minutes > 120.0)
+"""
