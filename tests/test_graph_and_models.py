@@ -145,3 +145,10 @@ def test_lossless_check_matches_full_rejoin(spark, rows):
     want = sorted([r + ("lost",) for r in distinct - rejoined] + [r + ("spurious",) for r in rejoined - distinct],
                   key=str)
     assert got == want
+
+
+def test_dependency_with_two_column_left_side(spark):
+    df = spark.createDataFrame([("A", None, 5), ("A", None, 6), ("A", "B", 5), ("A", "B", 5), ("C", "D", None),
+                                ("C", "D", 1)], "depart string, arrive string, distance int")
+    got = sorted(tuple(r) for r in dependency_breaks(df, "route_distance", ["depart", "arrive"], ["distance"]).collect())
+    assert got == [("route_distance", "A|", 2), ("route_distance", "C|D", 2)]

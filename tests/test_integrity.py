@@ -162,3 +162,11 @@ def test_summary_counts_equal_detailed_audits(spark, scale, tmp_path):
         want[(r.child_table, f"references:{r.child_column}")] = r["count"]
     assert summary == want
     assert report.clean is (not want)
+
+
+def test_widths_count_code_points(spark):
+    # Names made up for the test: one precomposed, one decomposed spelling, and Cyrillic letters.
+    df = spark.createDataFrame([(1, "Kühn"), (2, "Ku\u0308hn"), (3, "Толмачёв")], "id bigint, s string")
+    got = sorted(r.row_key for r in row_violations(df, "t", [max_length("s", 4)]).collect())
+    assert got == ["2", "3"]
+    assert row_violations(df, "t", [max_length("s", 8)]).count() == 0
