@@ -170,3 +170,17 @@ def test_widths_count_code_points(spark):
     got = sorted(r.row_key for r in row_violations(df, "t", [max_length("s", 4)]).collect())
     assert got == ["2", "3"]
     assert row_violations(df, "t", [max_length("s", 8)]).count() == 0
+
+
+def test_sales_references_and_null_references(spark, scratch):
+    base = write_tables(
+        spark, scratch,
+        employees=[dict(empid=1, mgrid=None), dict(empid=2, mgrid=1), dict(empid=3, mgrid=9)],
+        customers=[dict(custid=1)], shippers=[dict(shipperid=1)], products=[dict(productid=7)],
+        order_headers=[dict(orderid=10, custid=1, empid=2, shipperid=1), dict(orderid=11, custid=None, empid=None,
+                                                                          shipperid=99)],
+        order_details=[dict(orderid=10, productid=7), dict(orderid=12, productid=8), dict(orderid=12, productid=8)])
+    got = sorted(tuple(r) for r in audits.audit_references(spark, base).where(
+        F.col("child_table").isin("employees", "order_headers", "order_details")).collect())
+    assert got == [("employees", "mgrid", "3", "9"), ("order_details", "orderid", "12", "12"),
+                   ("order_details", "productid", "12", "8"), ("order_headers", "shipperid", "11", "99")]
