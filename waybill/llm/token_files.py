@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,7 +33,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct words whose ids a process remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_300_000
 
 FILE_SCHEMA = "doc_id bigint, shard int, before bigint, n_tokens int, ids array<int>"
 #: A run of white space belongs to the next word only by its last space; byte-level tokenizers never join across that.
@@ -40,38 +41,48 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
-class WordCache(dict):
-    """Ids of each piece of text as bytes, encoded on first use."""
+class Words:
+    """A tokenizer with the ids of the words it has met, as bytes."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+    def __init__(self, content: str):
+        self.tokenizer = Tokenizer.from_str(content)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        self.ids: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<i4").tobytes()
-        self[piece] = ids
-        return ids
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that aren't known yet, all at once."""
+        if len(self.ids) + len(pieces) > REMEMBERED:
+            self.ids.clear()
+        new = pieces.difference(self.ids)
+        # A mark after a Latin letter is a token of its own, so the word is shared with its other uses.
+        marked = {p for p in new if p[-1] in ",." and p[-2:-1].isalpha() and p[-2] < "\u0250"}
+        plain = list((new - marked).union([p[:-1] for p in marked], ",.").difference(self.ids))
+        for piece, coded in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            self.ids[piece] = array("i", coded.ids).tobytes()
+        for piece in marked:
+            self.ids[piece] = self.ids[piece[:-1]] + self.ids[piece[-1]]
 
 
 @cache
-def _words(content: str) -> tuple[WordCache, re.Pattern | None]:
-    """The cache of this process for a tokenizer, and a pattern of texts to encode in one go."""
-    tokenizer = Tokenizer.from_str(content)
-    special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    return WordCache(tokenizer), re.compile("|".join(special)) if special else None
+def _words(content: str) -> Words:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    return Words(content)
 
 
-def encode(text: str, content: str) -> bytes:
-    """The ids of a text as little-endian 32-bit integers, equal to encoding the whole text at once.
+def encode_texts(texts: list[str], content: str) -> Iterator[bytes]:
+    """The ids of each text as little-endian 32-bit integers, equal to encoding whole texts with the tokenizer.
 
-    Natural text repeats its words, so each distinct word is encoded once.
+    ``content`` is the tokenizer's file. Natural text repeats its words, so each distinct word is encoded once.
     """
-    words, special = _words(content)
-    if special and special.search(text):
-        return np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-    return b"".join(map(words.__getitem__, PIECE.findall(text)))
+    words = _words(content)
+    split = [None if words.special.search(text) else PIECE.findall(text) for text in texts]
+    words.learn(set().union(*filter(None, split)))
+    for text, pieces in zip(texts, split):
+        if pieces is None:
+            yield array("i", words.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        else:
+            yield b"".join(map(words.ids.__getitem__, pieces))
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
@@ -87,7 +98,8 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                ids = [encode(text or "", content.value) + end for text in part.column(1).to_pylist()]
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                ids = [x + end for x in encode_texts(texts, content.value)]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(counts)])
                 flat = np.frombuffer(b"".join(ids), "<i4")
