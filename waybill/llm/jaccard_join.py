@@ -43,6 +43,8 @@ TOKENS = 128
 TARGET_RECALL = 1 - 1e-6
 #: Largest group that is compared outright, and most sets of one side in an exact comparison.
 GROUP, BLOCK = 4096, 512
+#: How often a group that is too large is split again, and in how many ways each time.
+SPLITS, BRANCHES = 2, 3
 #: Share of equal tokens that makes a candidate, and that makes two sets interchangeable for finding others.
 CANDIDATE, SAME = 0.65, 0.9
 #: Runs after which a pair at the least similarity has shared a token with the target recall.
@@ -153,12 +155,16 @@ def candidates(sets: DataFrame) -> DataFrame:
         large = rows.where(F.col("count") > GROUP).select("node", "rep")
         if large.isEmpty():
             break
-        # Each further split looks at more tokens at once, so that even very similar sets part.
+        if depth == SPLITS:
+            # What still agrees on so many tokens is one family: its sets are compared exactly, whatever joins them here.
+            first = large.groupBy("node").agg(F.min("rep").alias("first"))
+            edges.append(large.join(first, "node").select(F.col("rep").alias("a"), F.col("first").alias("b")))
+            break
         depth += 1
-        branches = [F.xxhash64("node", F.lit(k), *[F.substring("tokens", 1 + 2 * ((RUNS + 37 * depth + 4 * k * depth + j)
-                                                                                  % TOKENS), 2)
-                                                   for j in range(4 * depth)]) for k in range(3)]
-        rows = large.join(sets.select("rep", "tokens"), "rep").select(F.explode(F.array(*branches)).alias("node"), "rep")
+        tokens = [[F.substring("tokens", 1 + 2 * (RUNS + 12 * (3 * depth + k) + j), 2) for j in range(6 * depth)]
+                  for k in range(BRANCHES)]
+        branches = F.array(*[F.xxhash64("node", F.lit(k), *t) for k, t in enumerate(tokens)])
+        rows = large.join(sets.select("rep", "tokens"), "rep").select(F.explode(branches).alias("node"), "rep")
     out = edges[0]
     for more in edges[1:]:
         out = out.union(more)
