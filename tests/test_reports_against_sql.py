@@ -24,6 +24,7 @@ CASES = (
         "employees_without_region", "customers_excluding_names", "customers_by_initial", "customer_name_parts",
         "employee_orders", "order_line_totals", "same_city_orders", "all_locations", "employee_only_locations",
         "shared_locations", "product_price_stats", "products_per_category", "orders_per_employee", "top_orders",
+        "top_customers", "products_bought_together",
         "yearly_orders", "large_orders", "newest_customer_orders", "last_day_customers_join",
         "last_day_customers_semi", "customers_without_orders", "orders_by_customer_country",
         "priciest_per_category"])

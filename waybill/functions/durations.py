@@ -22,15 +22,12 @@ def duration_minutes(text: Column | str) -> Column:
     ``N x 1440 + H x 60 + MM``; the arithmetic saturates to NULL on overflow.
     """
     t = F.col(text) if isinstance(text, str) else text
-    days = _num(t, 1)
-    hours = F.coalesce(_num(t, 2), _num(t, 4))
-    minutes = F.coalesce(_num(t, 3), _num(t, 5))
-    total = F.try_add(F.try_multiply(F.coalesce(days, F.lit(0).cast("bigint")), F.lit(MINUTES_PER_DAY).cast("bigint")),
-                      F.coalesce(hours, F.lit(0).cast("bigint")) * 60 + F.coalesce(minutes, F.lit(0).cast("bigint")))
+    total = F.try_add(F.try_multiply(_num(t, 1), F.lit(MINUTES_PER_DAY).cast("bigint")),
+                      _num(t, 2, 4) * 60 + _num(t, 3, 5))
     return F.when(t.rlike(DURATION_PATTERN), total).cast("bigint")
 
 
-def _num(text: Column, n: int) -> Column:
-    """Group ``n`` of the duration pattern as a number, NULL when the group is empty."""
-    part = F.regexp_extract(text, DURATION_PATTERN, n)
-    return F.when(part != "", part.try_cast("bigint"))
+def _num(text: Column, *groups: int) -> Column:
+    """The one of ``groups`` that the duration pattern matched as a number: 0 if none did, NULL if it is too large."""
+    part = F.concat(*[F.regexp_extract(text, DURATION_PATTERN, n) for n in groups])
+    return F.when(part == "", F.lit(0).cast("bigint")).otherwise(part.try_cast("bigint"))

@@ -60,5 +60,5 @@ def raise_percent(price: Column, percent: int | Column) -> Column:
     pct = percent if isinstance(percent, Column) else F.lit(percent)
     cents = to_cents(price)
     whole_hundreds = cents - cents % 100
-    scaled = whole_hundreds.cast("decimal(21,0)") * (F.lit(100) + pct).cast("decimal(10,0)")
+    scaled = whole_hundreds.cast("decimal(21,0)") * (F.lit(100) + pct).cast("decimal(10,4)")
     return as_money(scaled * F.lit(Decimal("0.0001")))

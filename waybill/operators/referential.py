@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.changes import require_unique
+
 
 def _keys(df: DataFrame, column: str, alias: str) -> DataFrame:
     return df.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
@@ -29,7 +31,8 @@ def cascade_key_update(child: DataFrame, key_map: DataFrame, column: str,
     ``key_map`` holds one row per changed key: ``(old, new)``. Children
     naming unchanged or missing parents keep their value.
     """
-    m = key_map.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
+    m = key_map.select(F.col(old).alias("_old"), F.col(new).alias("_new")).where(F.col("_old").isNotNull())
+    require_unique(m, ["_old"], "key changes")
     j = child.join(m, child[column] == m["_old"], "left")
     return j.select(*[F.when(F.col("_old").isNotNull(), F.col("_new")).otherwise(F.col(c)).alias(c)
                       if c == column else F.col(c) for c in child.columns])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_money, raise_percent
 from waybill.operators.changes import require_unique
+from waybill.operators.changes import require_unique
 from waybill.operators.integrity import RowRule, row_violations
 from waybill.session import cut_lineage
 
@@ -32,7 +33,7 @@ class BatchDecision:
 
 def _apply_change(price: Column, change: Column) -> Column:
     """Price after one change ``struct(batch_id, kind, amount)``."""
-    return (F.when(change["kind"] == F.lit(RAISE), raise_percent(price, change["amount"].cast("int")))
+    return (F.when(change["kind"] == F.lit(RAISE), raise_percent(price, change["amount"]))
             .when(change["kind"] == F.lit(SET), as_money(change["amount"]))
             .otherwise(price))
 
@@ -125,6 +126,8 @@ def resolve_concurrent(target: DataFrame, earlier: DataFrame, later: DataFrame,
     Returns ``(new table, conflicts)``; conflicts are the keys touched by
     both, even in different columns, with the losing set's name.
     """
+    require_unique(earlier, key, "the earlier changes")
+    require_unique(later, key, "the later changes")
     conflicts = earlier.select(*key).distinct().join(later.select(*key).distinct(), key)
     later_ok = later.join(conflicts, key, "left_anti")
     out = target

@@ -267,7 +267,8 @@ def run_transport_audit(spark: SparkSession, base_dir: str, out_dir: str,
     details = os.path.join(out_dir, "details")
     summary_path = os.path.join(out_dir, "summary")
     write_output(all_findings(Tables(spark, base_dir), current_year), details, ["table_name"])
-    written = spark.read.parquet(details)
+    # A write without rows leaves no file to take the columns from.
+    written = spark.read.schema("rule string, row_key string, table_name string").parquet(details)
     write_output(written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations")), summary_path)
     summary = spark.read.parquet(summary_path).select("table_name", "rule", "violations")
     clean = summary.limit(1).count() == 0

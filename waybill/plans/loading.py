@@ -55,6 +55,7 @@ def assign_drivers_by_name(trips: DataFrame, drivers: DataFrame, requests: DataF
     matches all three exactly; only trips without a driver are changed.
     Unresolved requests are written with their match count.
     """
+    require_unique(requests.where(F.col("schedule_id").isNotNull()), ["schedule_id"], "driver requests")
     resolved = lookup_unique(requests, drivers, DRIVER_NATURAL_KEY, "driver_id", "new_driver", "matches")
     if unresolved_path:
         write_output(resolved.where(F.col("new_driver").isNull()), unresolved_path)

@@ -66,8 +66,9 @@ def run_office_day(t: Tables, day: OfficeDay, out_dir: str, current_year: int =
     added = append_with_new_ids(trips0, day.new_trips, "schedule_id", TRIP_ID_ORDER,
                                 also_taken=tickets0.select("schedule_id"))
     trips = insert_rows(trips0, added)
-    trips = assign_drivers_by_name(trips, t.drivers, day.driver_requests)
-    trips = cut_lineage(upsert(trips, day.trip_updates, ["schedule_id"]))
+    # Drivers come last: an update carries the driver its trip had before.
+    trips = upsert(trips, day.trip_updates, ["schedule_id"])
+    trips = cut_lineage(assign_drivers_by_name(trips, t.drivers, day.driver_requests))
 
     resolved = cut_lineage(resolve_ticket_requests(day.ticket_requests, t.passengers, trips, t.routes))
     sales = resolved.where(F.col("status") == "ok").select("request_id", "schedule_id", "pass_id", "cost",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import money_sum, order_line_total
 from waybill.functions.text import before_first, e_mail, field, full_name, trim_spaces
+from waybill.session import cut_lineage
 from waybill.sources.tables import Tables
 
 CUSTOMER_BRIEF = ["contactname", "city", "tag", "custid"]
@@ -326,6 +327,57 @@ GROUP BY o.empid, concat_ws(' ', e.firstname, e.lastname)
 """
 
 
+def top_customers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` customers who spent most over all their orders, for key-account lists.
+
+    Lines are summed per order and orders per customer before the names are joined.
+    """
+    t = Tables(spark, base_dir)
+    spent = (order_totals(t.order_details).join(t.order_headers.select("orderid", "custid"), "orderid")
+             .groupBy("custid").agg(money_sum("total").alias("total_spent")))
+    return (spent.join(t.customers.select("custid", "contactname"), "custid")
+            .select("custid", trim_spaces(F.replace(F.col("contactname"), F.lit(","), F.lit(" "))).alias("customer"),
+                    "total_spent")
+            .orderBy(F.col("total_spent").desc_nulls_first(), "custid").limit(k))
+
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT c.custid, trim(replace(c.contactname, ',', ' ')) AS customer,
+       CAST(sum({LINE_TOTAL_SQL}) AS DECIMAL(19,2)) AS total_spent
+FROM order_details d JOIN order_headers o ON d.orderid = o.orderid JOIN customers c ON o.custid = c.custid
+GROUP BY c.custid, c.contactname
+ORDER BY total_spent DESC NULLS FIRST, c.custid LIMIT 5
+"""
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often two products are in one order, and how much more often than by chance, for cross-selling.
+
+    Lines are first reduced to each order's distinct products; pairs then form
+    within orders, so a best seller's lines are never matched with each other.
+    """
+    items = cut_lineage(Tables(spark, base_dir).order_details.select("orderid", "productid").distinct())
+    orders = items.select("orderid").distinct().count()
+    sold = items.groupBy("productid").count()
+    first, second = sold.toDF("product_a", "orders_a"), sold.toDF("product_b", "orders_b")
+    pairs = (items.toDF("orderid", "product_a").join(items.toDF("orderid", "product_b"), "orderid")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    return pairs.join(first, "product_a").join(second, "product_b").select(
+        "product_a", "product_b", "orders_together",
+        (F.col("orders_together").cast("double") * orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT orderid, productid FROM order_details),
+sold AS (SELECT productid, count(*) AS n FROM items GROUP BY 1)
+SELECT a.productid AS product_a, b.productid AS product_b, count(*) AS orders_together,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT orderid) FROM items) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM items a JOIN items b ON a.orderid = b.orderid AND a.productid < b.productid
+JOIN sold x ON x.productid = a.productid JOIN sold y ON y.productid = b.productid
+GROUP BY 1, 2
+"""
+
+
 def top_orders(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` orders with the largest discounted totals, with the customer's contact name.
 
@@ -390,11 +442,11 @@ ORDER BY total_order_price DESC
 def newest_customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders of the customer with the highest id.
 
-    The largest id is a one-row aggregate, joined as a broadcast constant.
+    The largest id is a scalar subquery, so the comparison reaches the scan.
     """
     t = Tables(spark, base_dir)
-    newest = t.customers.agg(F.max("custid").alias("custid"))
-    return t.order_headers.join(F.broadcast(newest), "custid").select("custid", "orderid", "orderdate")
+    newest = t.customers.agg(F.max("custid")).scalar()
+    return t.order_headers.where(F.col("custid") == newest).select("custid", "orderid", "orderdate")
 
 
 NEWEST_CUSTOMER_ORDERS_SQL = """
@@ -403,8 +455,8 @@ SELECT custid, orderid, orderdate FROM order_headers WHERE custid = (SELECT max(
 
 
 def _last_day_orders(t: Tables) -> DataFrame:
-    last_day = t.order_headers.agg(F.max("orderdate").alias("orderdate"))
-    return t.order_headers.select("orderdate", "custid").join(F.broadcast(last_day), "orderdate")
+    last_day = t.order_headers.agg(F.max("orderdate")).scalar()
+    return t.order_headers.select("orderdate", "custid").where(F.col("orderdate") == last_day)
 
 
 def last_day_customers_join(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,18 +2,16 @@
 
 Loaders read each raw file with its declared schema and refuse a file whose
 stored types differ. The transport loader evaluates every single-row rule of
-the schema in the same pass that writes the table: each row is written once,
-into the ``row_status=clean`` or ``row_status=quarantined`` partition of its
-table folder, with the names of the rules it breaks. Key, unique-key and
-reference findings concern several rows at once; they are reported beside the
-tables, not quarantined. Outputs are overwritten, so a rerun replaces them.
+the schema: clean rows become the table, and the others go to a quarantine
+folder with the names of the rules they break. Key, unique-key and reference
+findings concern several rows at once; they are reported beside the tables, not
+quarantined. A rerun replaces its outputs.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +19,9 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from waybill.operators.integrity import broken_rules
 from waybill.sources.schemas import SALES_TABLES, TRANSPORT_TABLES, schema_of
-from waybill.sources.tables import read_table
+from waybill.sources.tables import read_table, table_path
 from waybill.sources.writes import write_output
 
-CLEAN, QUARANTINED = "clean", "quarantined"
-
 
 class LoadMismatch(RuntimeError):
     """The rows written do not add up to the rows read."""
@@ -39,71 +35,60 @@ def each_table(tables: tuple[str, ...], job):
 
 
 def load_tables(spark: SparkSession, base_dir: str, out_dir: str, tables: tuple[str, ...] = SALES_TABLES) -> DataFrame:
-    """Copy raw tables unchanged into ``out_dir/<table>`` with declared types.
+    """Copy raw tables unchanged into ``out_dir`` with declared types, where all reports can read them.
 
     Returns ``(table_name, rows_read, rows_written)``; rows_read counts the
     source, rows_written the stored output.
     """
     def load(name: str) -> tuple[str, int, int]:
         src = read_table(spark, base_dir, name, strict=True)
-        path = os.path.join(out_dir, name)
+        path = table_path(out_dir, name)
         write_output(src, path)
         return name, src.count(), spark.read.parquet(path).count()
 
     rows = each_table(tables, load)
+    for name, read, written in rows:
+        if read != written:
+            raise LoadMismatch(f"{name}: {written} rows stored, source has {read}")
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def _stored_schema(table: str) -> StructType:
-    return (StructType(schema_of(table).fields)
-            .add("broken_rules", ArrayType(StringType())).add("row_status", StringType()))
-
-
-def _read_stored(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(_stored_schema(table)).parquet(os.path.join(out_dir, table))
+def _quarantine(out_dir: str) -> str:
+    return os.path.join(out_dir, "quarantine")
 
 
 def read_clean(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The clean rows of a table written by :func:`load_with_quarantine`, with its declared columns.
-
-    The status is a partition column, so only the clean partition is read.
-    """
-    return (_read_stored(spark, out_dir, table).where(F.col("row_status") == CLEAN)
-            .select(*schema_of(table).fieldNames()))
+    """The clean rows of a table written by :func:`load_with_quarantine`."""
+    return read_table(spark, out_dir, table)
 
 
 def read_quarantined(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The quarantined rows of a table, with the names of the rules each breaks."""
-    return _read_stored(spark, out_dir, table).where(F.col("row_status") == QUARANTINED)
+    schema = StructType(schema_of(table).fields).add("broken_rules", ArrayType(StringType()))
+    return spark.read.schema(schema).parquet(table_path(_quarantine(out_dir), table))
 
 
 def load_with_quarantine(spark: SparkSession, base_dir: str, out_dir: str, rules_of,
                          tables: tuple[str, ...] = TRANSPORT_TABLES) -> DataFrame:
-    """Load tables, splitting rows that break a single-row rule into quarantine.
+    """Load tables, keeping rows that break a single-row rule in a quarantine folder of their own.
 
-    ``rules_of(table)`` gives the table's row rules. Returns
-    ``(table_name, rows_read, rows_written, rows_quarantined)`` aggregated from
-    the written outputs; raises :class:`LoadMismatch` if they do not add up
-    to the rows of the source.
+    ``rules_of(table)`` gives the table's row rules. Clean rows have the
+    declared columns only. Returns ``(table_name, rows_read, rows_written,
+    rows_quarantined)`` counted from the written outputs; raises
+    :class:`LoadMismatch` if they do not add up to the rows of the source.
     """
-    def load(name: str):
+    def load(name: str) -> tuple[str, int, int, int]:
         src = read_table(spark, base_dir, name, strict=True)
-        broken = broken_rules(rules_of(name))
-        flagged = src.select("*", broken.alias("broken_rules")).withColumn(
-            "row_status", F.when(F.size("broken_rules") > 0, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)))
-        write_output(flagged, os.path.join(out_dir, name), ["row_status"])
-        written = _read_stored(spark, out_dir, name)
-        report = written.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(F.col("row_status") == CLEAN, 1)).alias("rows_written"),
-            F.count(F.when(F.col("row_status") == QUARANTINED, 1)).alias("rows_quarantined"),
-        ).select(F.lit(name).alias("table_name"), "*")
-        return name, src.count(), report
-
-    reports = each_table(tables, load)
-    summary = reduce(lambda a, b: a.unionByName(b), [r for _, _, r in reports])
-    stored = {r["table_name"]: r["rows_read"] for r in summary.select("table_name", "rows_read").collect()}
-    for name, source_rows, _ in reports:
-        if stored[name] != source_rows:
-            raise LoadMismatch(f"{name}: {stored[name]} rows stored, source has {source_rows}")
-    return summary
+        flagged = src.withColumn("broken_rules", broken_rules(rules_of(name)))
+        broken = F.size("broken_rules") > 0
+        write_output(flagged.where(~broken).drop("broken_rules"), table_path(out_dir, name))
+        write_output(flagged.where(broken), table_path(_quarantine(out_dir), name))
+        return (name, src.count(), read_clean(spark, out_dir, name).count(),
+                read_quarantined(spark, out_dir, name).count())
+
+    rows = each_table(tables, load)
+    for name, read, written, quarantined in rows:
+        if read != written + quarantined:
+            raise LoadMismatch(f"{name}: {written + quarantined} rows stored, source has {read}")
+    return spark.createDataFrame(
+        rows, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")

@@ -29,11 +29,17 @@ def _types(schema: StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Raise :class:`SchemaMismatch` if the file's schema differs from ``declared``.
+    """Raise :class:`SchemaMismatch` if the schema of any file in ``path`` differs from ``declared``.
 
-    Only Parquet footers are read, so the check costs no scan of the data.
+    Only Parquet footers are read, in a distributed job. Decimals that differ
+    in precision alone count as equal if the widest is the declared one.
     """
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "MERGE_SCHEMA" not in str(error) and "Failed merging schema" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: its files disagree on the column types") from error
     if _types(found) != _types(declared):
         raise SchemaMismatch(f"{path}: declared {_types(declared)}, found {_types(found)}")
 

@@ -5,10 +5,17 @@ replace a folder that carries the marker (a rerun replaces its own outputs);
 a folder without it holds somebody else's data and is refused. Folders are
 reached through Hadoop's FileSystem, so local disks, HDFS and object stores
 behave alike.
+
+New data is written to a folder of its own and takes the place of the old only
+when it is complete, so a failed write leaves the old output readable and a
+rerun works. The old output is kept beside the new one as
+``<path>.replaced-<id>``; such folders may be deleted at any time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_waybill_output"
@@ -44,9 +51,19 @@ def write_output(df: DataFrame, path: str, partition_by: list[str] | None = None
     """
     spark = df.sparkSession
     ensure_replaceable(spark, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    mark(spark, path)
+    run = uuid.uuid4().hex[:12]
+    staged = f"{path.rstrip('/')}.writing-{run}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(staged)
+    mark(spark, staged)
+    fs, target, jvm = _fs_path(spark, path)
+    if fs.exists(target):
+        _rename(fs, target, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}"))
+    _rename(fs, jvm.org.apache.hadoop.fs.Path(staged), target)
+    spark.catalog.refreshByPath(path)
     return path
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")
