@@ -8,7 +8,7 @@ behave alike.
 
 New data is written to a folder of its own and takes the place of the old only
 when it is complete, so a failed write leaves the old output readable and a
-rerun works. The old output is kept beside the new one as
+rerun works. An output of an earlier run is kept beside the new one as
 ``<path>.replaced-<id>``; such folders may be deleted at any time.
 """
 
@@ -19,6 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_waybill_output"
+#: Folders that this process has written; only these may be deleted once they are replaced.
+_own: set[str] = set()
 
 
 class ForeignOutput(FileExistsError):
@@ -57,9 +59,13 @@ def write_output(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(staged)
     mark(spark, staged)
     fs, target, jvm = _fs_path(spark, path)
+    replaced = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}")
     if fs.exists(target):
-        _rename(fs, target, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}"))
+        _rename(fs, target, replaced)
     _rename(fs, jvm.org.apache.hadoop.fs.Path(staged), target)
+    if path in _own and fs.exists(replaced):
+        fs.delete(replaced, True)
+    _own.add(path)
     spark.catalog.refreshByPath(path)
     return path
 
