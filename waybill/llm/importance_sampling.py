@@ -35,7 +35,7 @@ MAX_TARGET = 50_000
 #: How far below 0 the logarithm of a weight may be before a document counts for less than one.
 SLACK = 5.0
 #: Words per bucket that the prior of the target model counts for.
-PRIOR = 10
+PRIOR = 100
 SEED = 20
 
 #: Letters and digits, other visible characters, and white space fall into classes of their own.
