@@ -14,6 +14,7 @@ from waybill.sources.loaders import load_tables, load_with_quarantine, read_clea
 from waybill.sources.tables import SchemaMismatch, read_table
 from waybill.sources.writes import ForeignOutput, write_output
 from waybill.plans.audits import row_rules
+from waybill.streaming import jobs
 from waybill.streaming.jobs import load_tickets_incrementally, read_stream, run_order_revenue, run_ticket_sales
 
 
@@ -28,11 +29,10 @@ def test_ticket_stream_counts_copies_once_across_files(spark, scratch):
     for i, rows in enumerate(batches):
         frame(spark, "tickets", rows).coalesce(1).write.mode("append").parquet(src)
     stream = read_stream(spark, src, "tickets", max_files_per_trigger=1)
-    sales_path, unknown_path = run_ticket_sales(stream, trips, os.path.join(scratch, "out"),
-                                                os.path.join(scratch, "ckpt"))
-    got = sorted(tuple(r) for r in spark.read.parquet(sales_path).collect())
+    sales, unknown = run_ticket_sales(stream, trips, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    got = sorted(tuple(r) for r in sales.collect())
     assert got == [(1, 2, Decimal("15.50")), (2, 1, Decimal("10.00"))]
-    assert [r.ticket_id for r in spark.read.parquet(unknown_path).collect()] == [4]
+    assert [r.ticket_id for r in unknown.collect()] == [4]
 
 
 def test_incremental_load_resumes_without_loss_or_repeats(spark, scratch):
@@ -79,14 +79,34 @@ def test_ticket_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     trips = frame(spark, "trips", [dict(schedule_id=1), dict(schedule_id=2)])
     arrivals = [[_ticket(1, 1), _ticket(2, 2, "3.00")], [_ticket(2, 2, "3.00"), _ticket(3, 1, "1.25")],
                 [_ticket(4, 7), _ticket(1, 1)]]
-    sales_path = None
     for rows in arrivals:
         frame(spark, "tickets", rows).coalesce(1).write.mode("append").parquet(src)
         stream = read_stream(spark, src, "tickets", max_files_per_trigger=1)
-        sales_path, unknown_path = run_ticket_sales(stream, trips, out, ckpt)
-    got = sorted(tuple(r) for r in spark.read.parquet(sales_path).collect())
+        sales, unknown = run_ticket_sales(stream, trips, out, ckpt)
+    got = sorted(tuple(r) for r in sales.collect())
     assert got == [(1, 2, Decimal("11.25")), (2, 1, Decimal("3.00"))]
-    assert [r.ticket_id for r in spark.read.parquet(unknown_path).collect()] == [4]
+    assert [r.ticket_id for r in unknown.collect()] == [4]
+
+
+def test_ticket_stream_continues_after_a_batch_that_failed_halfway(spark, scratch, monkeypatch):
+    base, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    frame(spark, "trips", [dict(schedule_id=1)]).write.parquet(os.path.join(base, "trips.parquet"))
+    tickets = os.path.join(base, "tickets.parquet")
+    frame(spark, "tickets", [_ticket(1, 1), _ticket(2, 5)]).coalesce(1).write.parquet(tickets)
+    store = jobs._store
+
+    def fail_on_unknown(rows, folder, batch):
+        if folder.endswith("unknown_trips"):
+            raise OSError("storage is gone")
+        store(rows, folder, batch)
+
+    monkeypatch.setattr(jobs, "_store", fail_on_unknown)
+    with pytest.raises(Exception, match="storage is gone"):
+        jobs.ticket_sales_stream(spark, base, out)
+    monkeypatch.undo()
+    frame(spark, "tickets", [_ticket(1, 1), _ticket(3, 1)]).coalesce(1).write.mode("append").parquet(tickets)
+    for _ in range(2):
+        assert [tuple(r) for r in jobs.ticket_sales_stream(spark, base, out).collect()] == [(1, 2, Decimal("20.00"))]
 
 
 def test_outputs_replace_only_what_the_library_wrote(spark, scratch):
@@ -116,7 +136,7 @@ def test_order_revenue_stream_over_two_arrivals(spark, scratch):
     for rows in arrivals:
         frame(spark, "order_details", rows).coalesce(1).write.mode("append").parquet(src)
         stream = read_stream(spark, src, "order_details", max_files_per_trigger=1)
-        daily_path, orphan_path = run_order_revenue(stream, headers, out, ckpt)
-    got = sorted(tuple(r) for r in spark.read.parquet(daily_path).collect())
+        daily, orphans = run_order_revenue(stream, headers, out, ckpt)
+    got = sorted(tuple(r) for r in daily.collect())
     assert got == [(d1, 2, Decimal("52.50")), (d2, 2, Decimal("0.18"))]
-    assert [r.orderid for r in spark.read.parquet(orphan_path).collect()] == [9]
+    assert [r.orderid for r in orphans.collect()] == [9]

@@ -15,15 +15,16 @@ late" requires; aggregations keep one entry per group.
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.money import money_sum, order_line_total
 from waybill.session import output_dir
-from waybill.sources.schemas import schema_of
+from waybill.sources.schemas import ALL_DDL, MONEY, schema_of
 from waybill.sources.tables import Tables, table_path
-from waybill.sources.writes import write_output
 
 
 def stream_source(path: str) -> str:
@@ -42,51 +43,66 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(stream_source(path))
 
 
-def _overwrite_to(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        write_output(batch, path)
-    return write
+def _store(rows: DataFrame, folder: str, batch: int) -> None:
+    """Write the rows of a batch to a folder of their own; a batch that runs again gets another."""
+    rows.write.parquet(os.path.join(folder, f"batch={batch}", f"attempt={time.time_ns()}"))
 
 
-def _run_all(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
+def stored_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What all batches have stored in ``folder``; of a batch that ran more than once, its last attempt."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(folder, "batch=-1", "attempt=0"))
+    rows = spark.read.schema(f"{schema}, batch bigint, attempt bigint").parquet(folder)
+    last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
-def run_ticket_sales(tickets: DataFrame, trips: DataFrame, out_dir: str, checkpoint_dir: str) -> tuple[str, str]:
-    """Running seats sold and revenue per trip from a stream of tickets.
+def _run_split(stream: DataFrame, known: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame],
+               sums_dir: str, unknown_dir: str, checkpoint_dir: str) -> None:
+    """Process what has arrived: sums of the rows whose ``key`` is in ``known``, and the other rows as they are."""
+    known = known.withColumn("_known", F.lit(True))
+
+    def store(batch: DataFrame, number: int) -> None:
+        rows = batch.join(known, key, "left").persist()
+        _store(summarise(rows.where("_known")), sums_dir, number)
+        _store(rows.where("_known IS NULL").select(*batch.columns), unknown_dir, number)
+        rows.unpersist()
+
+    (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def run_ticket_sales(tickets: DataFrame, trips: DataFrame, out_dir: str,
+                     checkpoint_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Seats sold and revenue per trip from a stream of tickets, and the tickets that name no trip.
 
     ``tickets`` is a streaming DataFrame; ``trips`` a static table. Copies of
-    a ticket id count once however late they arrive. Tickets naming no trip
-    go to a side table. Writes ``out_dir/sales`` (the full result after each
-    micro-batch) and ``out_dir/unknown_trips`` (appended); returns both paths.
+    a ticket id count once however late they arrive. Each micro-batch adds its
+    own sums to ``out_dir/sales`` and its tickets without a trip to
+    ``out_dir/unknown_trips``; the results cover all batches so far.
     """
-    trip_ids = trips.select("schedule_id").distinct()
-    unique = tickets.dropDuplicates(["ticket_id"])
-    sales = (unique.join(trip_ids, "schedule_id")
-             .groupBy("schedule_id")
-             .agg(F.count(F.lit(1)).alias("tickets_sold"), money_sum("cost").alias("revenue")))
-    unknown = unique.join(trip_ids, "schedule_id", "left_anti")
-    sales_path, unknown_path = os.path.join(out_dir, "sales"), os.path.join(out_dir, "unknown_trips")
-    q1 = (sales.writeStream.outputMode("complete").foreachBatch(_overwrite_to(sales_path))
-          .option("checkpointLocation", os.path.join(checkpoint_dir, "sales"))
-          .trigger(availableNow=True).start())
-    q2 = (unknown.writeStream.outputMode("append").format("parquet").option("path", unknown_path)
-          .option("checkpointLocation", os.path.join(checkpoint_dir, "unknown_trips"))
-          .trigger(availableNow=True).start())
-    _run_all([q1, q2])
-    return sales_path, unknown_path
-
-
-def ticket_sales_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    spark = trips.sparkSession
+    sales_dir, unknown_dir = os.path.join(out_dir, "sales"), os.path.join(out_dir, "unknown_trips")
+    _run_split(tickets.dropDuplicates(["ticket_id"]), trips.select("schedule_id").distinct(), "schedule_id",
+               lambda rows: rows.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("tickets_sold"),
+                                                            money_sum("cost").alias("revenue")),
+               sales_dir, unknown_dir, checkpoint_dir)
+    sales = (stored_rows(spark, sales_dir, f"schedule_id bigint, tickets_sold bigint, revenue {MONEY}")
+             .groupBy("schedule_id").agg(F.sum("tickets_sold").alias("tickets_sold"),
+                                         money_sum("revenue").alias("revenue")))
+    return sales, stored_rows(spark, unknown_dir, ALL_DDL["tickets"])
+
+
+def ticket_sales_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Seats sold and revenue per trip, computed incrementally from the ticket files.
 
-    Each micro-batch takes at most ``max_files_per_trigger`` new files.
+    A run with the folders of an earlier one continues it: only files that
+    have arrived since are read. Without ``out_dir`` the run starts afresh.
     """
-    out = output_dir(spark, "ticket-sales-stream")
+    out = out_dir or output_dir(spark, "ticket-sales-stream")
     tickets = read_stream(spark, table_path(base_dir, "tickets"), "tickets", max_files_per_trigger)
-    sales_path, _ = run_ticket_sales(tickets, Tables(spark, base_dir).trips, out, os.path.join(out, "_checkpoints"))
-    return spark.read.parquet(sales_path).select("schedule_id", "tickets_sold", "revenue")
+    return run_ticket_sales(tickets, Tables(spark, base_dir).trips, out,
+                            checkpoint_dir or os.path.join(out, "_checkpoints"))[0]
 
 
 TICKET_SALES_STREAM_SQL = """
@@ -112,38 +128,36 @@ def load_tickets_incrementally(spark: SparkSession, source_dir: str, table_dir:
     q.awaitTermination()
 
 
-def run_order_revenue(details: DataFrame, headers: DataFrame, out_dir: str, checkpoint_dir: str) -> tuple[str, str]:
-    """Daily revenue from a stream of order lines joined to static order headers.
+def run_order_revenue(details: DataFrame, headers: DataFrame, out_dir: str,
+                      checkpoint_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Daily revenue from a stream of order lines joined to static order headers, and the lines without a header.
 
-    Lines without a header go to a side table. Writes ``out_dir/daily``
-    (full result after each micro-batch) and ``out_dir/orphan_lines``.
+    Each micro-batch adds its own sums to ``out_dir/daily`` and its lines
+    without a header to ``out_dir/orphan_lines``; the results cover all batches
+    so far.
     """
-    h = headers.select("orderid", "orderdate")
-    lines = details.select("orderid", order_line_total().alias("line_total"))
-    daily = (lines.join(h, "orderid").groupBy("orderdate")
-             .agg(F.count(F.lit(1)).alias("lines"), money_sum("line_total").alias("revenue")))
-    orphans = details.join(h.select("orderid"), "orderid", "left_anti")
-    daily_path, orphan_path = os.path.join(out_dir, "daily"), os.path.join(out_dir, "orphan_lines")
-    q1 = (daily.writeStream.outputMode("complete").foreachBatch(_overwrite_to(daily_path))
-          .option("checkpointLocation", os.path.join(checkpoint_dir, "daily"))
-          .trigger(availableNow=True).start())
-    q2 = (orphans.writeStream.outputMode("append").format("parquet").option("path", orphan_path)
-          .option("checkpointLocation", os.path.join(checkpoint_dir, "orphan_lines"))
-          .trigger(availableNow=True).start())
-    _run_all([q1, q2])
-    return daily_path, orphan_path
-
-
-def order_revenue_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    spark = headers.sparkSession
+    daily_dir, orphan_dir = os.path.join(out_dir, "daily"), os.path.join(out_dir, "orphan_lines")
+    _run_split(details, headers.select("orderid", "orderdate"), "orderid",
+               lambda rows: rows.groupBy("orderdate").agg(F.count(F.lit(1)).alias("lines"),
+                                                          money_sum(order_line_total()).alias("revenue")),
+               daily_dir, orphan_dir, checkpoint_dir)
+    daily = (stored_rows(spark, daily_dir, f"orderdate date, lines bigint, revenue {MONEY}")
+             .groupBy("orderdate").agg(F.sum("lines").alias("lines"), money_sum("revenue").alias("revenue")))
+    return daily, stored_rows(spark, orphan_dir, ALL_DDL["order_details"])
+
+
+def order_revenue_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily revenue computed incrementally from the order-line files.
 
-    Each micro-batch takes at most ``max_files_per_trigger`` new files.
+    A run with the folders of an earlier one continues it: only files that
+    have arrived since are read. Without ``out_dir`` the run starts afresh.
     """
-    out = output_dir(spark, "order-revenue-stream")
+    out = out_dir or output_dir(spark, "order-revenue-stream")
     details = read_stream(spark, table_path(base_dir, "order_details"), "order_details", max_files_per_trigger)
-    daily_path, _ = run_order_revenue(details, Tables(spark, base_dir).order_headers, out,
-                                      os.path.join(out, "_checkpoints"))
-    return spark.read.parquet(daily_path).select("orderdate", "lines", "revenue")
+    return run_order_revenue(details, Tables(spark, base_dir).order_headers, out,
+                             checkpoint_dir or os.path.join(out, "_checkpoints"))[0]
 
 
 ORDER_REVENUE_STREAM_SQL = """
