@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.modeling import dependency_breaks, lossless_check, normalize, rejoin
+from waybill.session import cut_lineage
 from waybill.sources.tables import Tables
 from waybill.sources.writes import write_output
 
@@ -75,12 +76,13 @@ def normalize_records(flat: DataFrame, entities: dict[str, list[str]], join_orde
     :class:`LossyDecomposition`. Returns the written paths by entity.
     """
     spark = flat.sparkSession
+    cols = sorted(set(c for cs in entities.values() for c in cs))
+    flat = cut_lineage(flat.select(*cols))
     paths = {}
     for name, df in normalize(flat, entities).items():
         paths[name] = os.path.join(out_dir, name)
         write_output(df, paths[name])
     stored = [(spark.read.parquet(paths[name]), on) for name, on in join_order]
-    cols = sorted(set(c for cs in entities.values() for c in cs))
     back = rejoin(stored).select(*cols)
     original = flat.select(*cols).distinct()
     if back.subtract(original).limit(1).count() or original.subtract(back).limit(1).count():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import money_sum, order_line_total
 from waybill.operators.ranking import rank_desc, running_max_before
 from waybill.plans.sales import LINE_TOTAL_SQL, order_totals
+from waybill.session import cut_lineage
 from waybill.sources.tables import Tables
 
 
@@ -80,7 +81,7 @@ GROUP BY 1, 2
 def employee_yearly_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees ranked within each year by revenue of their orders (rank with gaps, NULL last).
 
-    Revenue is aggregated to one row per (year, employee) first; the rank is
+    Revenue is aggregated to one stored row per (year, employee) first; the rank is
     then computed by :func:`waybill.operators.ranking.rank_desc`, which never
     gathers a whole year in one task.
     """
@@ -89,7 +90,8 @@ def employee_yearly_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
         t.employees.select("empid"), "empid")
     revenue = (order_totals(t.order_details).join(oh, "orderid")
                .groupBy("year", "empid").agg(money_sum("total").alias("revenue")))
-    return rank_desc(revenue, ["year"], "revenue", "sales_rank").select("year", "empid", "revenue", "sales_rank")
+    return rank_desc(cut_lineage(revenue), ["year"], "revenue", "sales_rank").select(
+        "year", "empid", "revenue", "sales_rank")
 
 
 EMPLOYEE_YEARLY_RANKING_SQL = f"""
@@ -134,16 +136,17 @@ SELECT categoryid, productid, revenue, CAST(position AS INTEGER) AS position FRO
 """
 
 
-def approx_yearly_customers(spark: SparkSession, base_dir: str, relative_error: float = 0.01) -> DataFrame:
+def approx_yearly_customers(spark: SparkSession, base_dir: str, log2_buckets: int = 14) -> DataFrame:
     """Exact orders and approximate distinct customers per year.
 
-    HyperLogLog++ sketches are merged across partitions, so the cost is one
+    HyperLogLog sketches of ``2 ** log2_buckets`` buckets (an error of about 1%
+    with 14) are merged across partitions, so the cost is one
     pass and a few kilobytes of state per year however many customers exist.
     """
     oh = Tables(spark, base_dir).order_headers
     return oh.groupBy(F.year("orderdate").alias("year")).agg(
         F.count(F.lit(1)).alias("count_orders"),
-        F.approx_count_distinct("custid", relative_error).cast("double").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("custid", log2_buckets)).cast("double").alias("approx_customers"))
 
 
 def approx_order_total_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:

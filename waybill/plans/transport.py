@@ -64,8 +64,9 @@ def upcoming_manifest(spark: SparkSession, base_dir: str, as_of: str = "2026-06-
     """Passenger manifest of trips departing from ``as_of`` on.
 
     A departure day counts from its midnight, so the filter is a plain date
-    comparison that reaches the Parquet scan; it is applied to trips before
-    any join, and the ticket fact table is joined first, dimensions after.
+    comparison that reaches the Parquet scan. The trips left get their route,
+    vehicle and driver before tickets are joined, so the many tickets are
+    shuffled for trips and passengers only.
     """
     t = Tables(spark, base_dir)
     trips = (t.trips.where(F.col("date_depart") >= F.lit(first_day_not_before(as_of)))
@@ -74,9 +75,9 @@ def upcoming_manifest(spark: SparkSession, base_dir: str, as_of: str = "2026-06-
     routes = t.routes.select("route_id", "depart", "arrive")
     vehicles = t.vehicles.select("vin", "model", "number_plate")
     drivers = t.drivers.select("driver_id", full_name("lastname", "firstname", "patronymic").alias("driver_name"))
+    described = trips.join(routes, "route_id").join(vehicles, "vin").join(drivers, "driver_id")
     return (t.tickets.select("ticket_id", "schedule_id", "pass_id", "place_number")
-            .join(trips, "schedule_id").join(pax, "pass_id").join(routes, "route_id")
-            .join(vehicles, "vin").join(drivers, "driver_id")
+            .join(described, "schedule_id").join(pax, "pass_id")
             .select("ticket_id", "depart", "arrive", "model", "number_plate", "driver_name", "passenger_name",
                     "place_number"))
 
@@ -259,10 +260,9 @@ def passport_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     cols = ["passport", "lastname", "firstname", "birthday"]
     people = t.passengers.select(*cols).unionByName(t.drivers.select(*cols)).where(F.col("passport").isNotNull())
-    holders = people.groupBy("passport").agg(F.count(F.lit(1)).alias("holders"))
-    identities = people.distinct().groupBy("passport").agg(F.count(F.lit(1)).alias("identities"))
-    return identities.where(F.col("identities") > 1).join(holders, "passport").select(
-        "passport", "holders", "identities")
+    return (people.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("passport").agg(F.sum("rows").alias("holders"), F.count(F.lit(1)).alias("identities"))
+            .where(F.col("identities") > 1))
 
 
 PASSPORT_CONFLICTS_SQL = """
