@@ -122,6 +122,57 @@ SELECT * FROM tickets
 WHERE schedule_id NOT IN (SELECT schedule_id FROM trips WHERE date_depart < DATE '2024-07-01')
 """
 
+
+def _delete_unused(parents: DataFrame, retired: str, key: str, trips: DataFrame, name: str, out_dir: str) -> DataFrame:
+    """Write ``parents`` without the ``retired`` rows that no trip names; one report row per retired row."""
+    uses = trips.groupBy(key).agg(F.count(F.lit(1)).alias("_uses"))
+    counted = parents.join(uses, key, "left").withColumn("_uses", F.coalesce("_uses", F.lit(0)))
+    write_output(delete_where(counted, F.expr(retired) & (F.col("_uses") == 0)).select(*parents.columns),
+                 os.path.join(out_dir, name))
+    return counted.where(retired).select(
+        F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+        F.col("_uses").alias("remaining_trips"), (F.col("_uses") == 0).alias("deleted"))
+
+
+def clear_out_retired_fleet(spark: SparkSession, base_dir: str, cutoff: str = "2027-07-01") -> DataFrame:
+    """Remove trips before ``cutoff`` with their tickets, then inactive routes and decommissioned vehicles.
+
+    Routes and vehicles that a remaining trip names stay. Writes the four
+    changed tables; returns each route and vehicle to be deleted, the trips that
+    still use it and whether it went.
+    """
+    t = Tables(spark, base_dir)
+    out = output_dir(spark, "clear-out-fleet")
+    trips = spark.read.parquet(purge_trips_before(t.trips, t.tickets, cutoff, out)[0])
+    return _delete_unused(t.routes, "active = false", "route_id", trips, "routes", out).union(
+        _delete_unused(t.vehicles, "decommissioned", "vin", trips, "vehicles", out))
+
+
+CLEAR_OUT_RETIRED_FLEET_SQL = """
+WITH s AS (SELECT * FROM trips WHERE date_depart >= DATE '2027-07-01' OR date_depart IS NULL),
+gone AS (
+  SELECT 'routes' AS table_name, CAST(route_id AS VARCHAR) AS row_key,
+         (SELECT count(*) FROM s WHERE s.route_id = r.route_id) AS remaining_trips
+  FROM routes r WHERE NOT active
+  UNION ALL
+  SELECT 'vehicles', vin, (SELECT count(*) FROM s WHERE s.vin = v.vin) FROM vehicles v WHERE decommissioned)
+SELECT *, remaining_trips = 0 AS deleted FROM gone
+"""
+
+
+def rekey_fleet(vehicles: DataFrame, drivers: DataFrame, trips: DataFrame, new_vins: DataFrame,
+                new_driver_ids: DataFrame, out_dir: str) -> DataFrame:
+    """Carry changed VINs and driver ids (``old_key``, ``new_key``) into the trips.
+
+    Writes ``vehicles``, ``drivers`` and ``trips`` with the new keys below
+    ``out_dir``; returns the trips, read back.
+    """
+    write_output(rekey(vehicles, new_vins, "vin"), os.path.join(out_dir, "vehicles"))
+    write_output(rekey(drivers, new_driver_ids, "driver_id"), os.path.join(out_dir, "drivers"))
+    changed = cascade_key_update(cascade_key_update(trips, new_vins, "vin"), new_driver_ids, "driver_id")
+    return trips.sparkSession.read.parquet(write_output(changed, os.path.join(out_dir, "trips")))
+
+
 PASSENGER_IDENTITY = ["lastname", "firstname", "passport", "birthday"]
 
 

@@ -1,4 +1,4 @@
-"""Declared column types of the twelve tables.
+"""Declared column types of the tables.
 
 Money is ``decimal(19,2)``, discounts ``decimal(4,3)``, calendar days ``date``.
 Durations and departure times stay text: they arrive in free formats that are
@@ -57,7 +57,15 @@ TRANSPORT_DDL = {
     "tickets": f"ticket_id bigint, schedule_id bigint, pass_id bigint, cost {MONEY}, place_number int",
 }
 
-ALL_DDL = {**SALES_DDL, **TRANSPORT_DDL}
+OFFICE_DDL = {
+    "office_requests": (
+        "request_id bigint, kind string, ticket_id bigint, schedule_id bigint, depart string, arrive string, "
+        "distance int, number_plate string, date_depart date, time_depart string, lastname string, firstname string, "
+        f"passport string, drivers_license_category string, cost {MONEY}, place_number int"
+    ),
+}
+
+ALL_DDL = {**SALES_DDL, **TRANSPORT_DDL, **OFFICE_DDL}
 
 SALES_TABLES = tuple(SALES_DDL)
 TRANSPORT_TABLES = tuple(TRANSPORT_DDL)
