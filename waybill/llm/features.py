@@ -69,8 +69,7 @@ def fetch(rows: DataFrame, count: int) -> pa.Table:
     return rows.repartition(1 + count // 200).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int, *columns: str) -> pa.Table:
+def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int, *columns: str) -> DataFrame:
     """The texts and labels of :func:`labelled` documents; those without a text don't count."""
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    chosen = F.broadcast(labelled(labels, limit, *columns))
-    return fetch(texts.join(chosen, "doc_id"), limit)
+    return texts.join(F.broadcast(labelled(labels, limit, *columns)), "doc_id")

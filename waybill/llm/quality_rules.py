@@ -65,13 +65,32 @@ def _fit(rows: list[np.ndarray], positive: np.ndarray) -> Verdict:
     return Verdict(weights, bias, *linear.calibrate(scores, positive[held]))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[Verdict, Verdict]:
-    """Classifiers of bad and of toxic documents, from ``labels`` (doc_id, quality 0 or 1, toxic 0 or 1)."""
-    sample = labelled_sample(documents, labels, max_labelled, "quality", "toxic")
-    rows = rows_of(sample["text"].combine_chunks(), BITS) if len(sample) else []
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The verdicts on bad and on toxic documents, one row each, from all labelled documents."""
+    parts = list(batches)
+    if not parts:
+        return
+    sample = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = rows_of(sample["text"].combine_chunks(), BITS)
     bad = np.array([q == 0 for q in sample["quality"].to_pylist()], bool)
     toxic = np.array([t == 1 for t in sample["toxic"].to_pylist()], bool)
-    return _fit(rows, bad), _fit(rows, toxic)
+    for v in (_fit(rows, bad), _fit(rows, toxic)):
+        yield pa.RecordBatch.from_pylist(
+            [{"weights": v.weights.tobytes(), "bias": v.bias, "slope": v.slope, "offset": v.offset}])
+
+
+def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[Verdict, Verdict]:
+    """Classifiers of bad and of toxic documents, from ``labels`` (doc_id, quality 0 or 1, toxic 0 or 1).
+
+    One task trains on the at most ``max_labelled`` documents; only the weights
+    reach the driver.
+    """
+    fitted = (labelled_sample(documents, labels, max_labelled, "quality", "toxic").repartition(1)
+              .mapInArrow(_train, "weights binary, bias double, slope double, offset double").collect())
+    if not fitted:
+        return _fit([], np.zeros(0, bool)), _fit([], np.zeros(0, bool))
+    bad, toxic = (Verdict(np.frombuffer(bytes(r.weights), np.float32), r.bias, r.slope, r.offset) for r in fitted)
+    return bad, toxic
 
 
 def text_measures(texts: Texts) -> dict[str, np.ndarray]:
