@@ -70,6 +70,11 @@ def test_quality_measures(documents, labels):
     assert kept.columns == documents.columns and kept.count() <= sum(r.kept for r in rows.values())
 
 
+def test_quality_rules_without_labels_reject_by_limits_alone(documents, labels):
+    verdicts = quality_rules.train(documents, labels.where("false"))
+    assert all(r.kept != r.base_failed for r in quality_rules.measure(documents, verdicts).collect())
+
+
 def test_trained_verdicts_hold_for_unseen_documents(spark):
     good = [(i, made_up(i, 80), 1, 0) for i in range(200)]
     bad = [(1000 + i, made_up(i, 80).replace(" ", "### "), 0, 0) for i in range(100)]
