@@ -113,7 +113,7 @@ FROM k WHERE k.schedule_id IN (SELECT schedule_id FROM trips) GROUP BY k.schedul
 
 
 def load_tickets_incrementally(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                               max_files_per_trigger: int = 64) -> None:
+                               max_files_per_trigger: int | None = None) -> None:
     """Load the ticket files that have arrived in ``source_dir`` into a deduplicated table.
 
     One row per ticket id ends in ``table_dir``: the state store remembers
