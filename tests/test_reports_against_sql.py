@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir, duckdb_rows
-from waybill.plans import audits, hierarchy, ingest, maintenance, modeling, requests, revenue, sales, transport
+from waybill.plans import (audits, hierarchy, ingest, maintenance, modeling, requests, revenue, sales, timetable,
+                           transport)
 from waybill.streaming import jobs as streams
 
 
@@ -40,8 +41,10 @@ CASES = (
                       "audit_transport_tables"])
     + _pairs(maintenance, ["activate_routes", "vehicle_defaults", "refresh_trip_capacity",
                            "retire_vehicle_type_set_default", "delete_tickets_where", "purge_departed_trips",
-                           "merge_duplicate_passengers", "rename_trip_key_column", "clear_out_retired_fleet"])
-    + _pairs(requests, ["set_drivers_by_plate", "schedule_trips_by_natural_keys"])
+                           "merge_duplicate_passengers", "rename_trip_key_column", "clear_out_retired_fleet",
+                           "repair_double_bookings"])
+    + _pairs(requests, ["set_drivers_by_plate", "schedule_trips_by_natural_keys", "match_misspelt_people"])
+    + _pairs(timetable, ["overlapping_trips", "earliest_arrivals"])
     + _pairs(modeling, ["check_functional_dependencies", "check_lossless_split"])
     + _pairs(hierarchy, ["employee_reporting_chain", "route_network_reach"])
     + _pairs(ingest, ["load_sales_tables", "load_transport_tables"])

@@ -17,11 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from waybill.plans import audits, hierarchy, ingest, maintenance, modeling, revenue, sales, transport
+from waybill.plans import (audits, hierarchy, ingest, maintenance, modeling, requests, revenue, sales, timetable,
+                           transport)
 from waybill.streaming import jobs as streams
 from waybill.sources.writes import write_output
 
-MODULES = (sales, revenue, transport, audits, maintenance, modeling, hierarchy, ingest, streams)
+MODULES = (sales, revenue, transport, timetable, audits, maintenance, requests, modeling, hierarchy, ingest, streams)
 
 
 def find_job(name: str):

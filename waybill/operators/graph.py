@@ -20,41 +20,34 @@ def hierarchy_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``(node, top, depth)``: the root of each node's parent chain and the steps to it.
 
     A node whose parent is NULL or names no node is a root (depth 0). Pointer
-    jumping: every unresolved node points at an ancestor and a distance;
-    each round replaces the pointer by the pointer's own pointer and adds the
+    jumping: every waiting node points at an ancestor and a distance; each
+    round replaces the pointer by the pointer's own pointer and adds the
     distances, so a chain of length ``d`` resolves in about ``log2(d)``
-    rounds. Nodes on a cycle, or below one, never reach a root and get NULL
-    top and depth. Rounds stop when one resolves nothing.
+    rounds. A node that has reached its root is put aside and only looked up
+    by its own id, so nodes that share a root never gather on it. Nodes on a
+    cycle, or below one, never reach a root and get NULL top and depth. Rounds
+    stop when one resolves nothing.
     """
     n = nodes.select(F.col(node).alias("id"), F.col(parent).alias("up"))
     known = n.select(F.col("id").alias("up")).distinct().withColumn("_exists", F.lit(True))
-    linked = n.join(known, "up", "left")
-    is_root = F.col("up").isNull() | F.col("_exists").isNull()
-    state = linked.select(
-        "id",
-        F.when(is_root, F.col("id")).otherwise(F.col("up")).alias("ptr"),
-        F.when(is_root, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        is_root.alias("root"))
-    state = cut_lineage(state)
-    roots = state.where("root").select(F.col("id").alias("ptr"), F.lit(True).alias("ptr_is_root"))
-    state = cut_lineage(state.join(roots, "ptr", "left")
-                        .select("id", "ptr", "dist", "root", F.coalesce("ptr_is_root", F.lit(False)).alias("done")))
-    pending = state.where(~F.col("done")).count()
-    while pending:
-        hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next_ptr"),
-                           F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))
-        stepped = state.join(hop, "ptr", "left").select(
-            "id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("next_ptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("next_dist")).alias("dist"),
-            "root",
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("next_done")).alias("done"))
-        state = cut_lineage(stepped)
-        still = state.where(~F.col("done")).count()
-        if still == pending:
+    is_root = F.col("_exists").isNull()
+    state = cut_lineage(n.join(known, "up", "left").select(
+        "id", F.when(is_root, F.col("id")).otherwise(F.col("up")).alias("ptr"),
+        F.when(is_root, F.lit(0)).otherwise(F.lit(1)).alias("dist"), is_root.alias("done")))
+    resolved, waiting = state.where("done"), state.where("NOT done")
+    left = waiting.count()
+    while left:
+        hop = resolved.union(waiting).select(F.col("id").alias("ptr"), F.col("ptr").alias("next_ptr"),
+                                             F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))
+        state = cut_lineage(waiting.join(hop, "ptr").select(
+            "id", F.col("next_ptr").alias("ptr"), (F.col("dist") + F.col("next_dist")).alias("dist"),
+            F.col("next_done").alias("done")))
+        resolved, waiting = resolved.union(state.where("done")), state.where("NOT done")
+        still = waiting.count()
+        if still == left:
             break
-        pending = still
-    return state.select(
+        left = still
+    return resolved.union(waiting).select(
         F.col("id").alias(node),
         F.when(F.col("done"), F.col("ptr")).alias("top"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.changes import delete_where, fill_defaults, rename_column, update_where
@@ -281,3 +281,70 @@ def retire_drivers(drivers: DataFrame, trips: DataFrame, removed: DataFrame, out
     write_output(drivers.join(gone, "driver_id", "left_anti").select(*drivers.columns),
                  os.path.join(out_dir, "drivers"))
     return spark.read.parquet(os.path.join(out_dir, "trips"))
+
+
+#: Seats are numbered from 1 to this.
+MOST_SEATS = 100
+
+
+def reseat(tickets: DataFrame, trips: DataFrame, out_dir: str) -> DataFrame:
+    """Move tickets off seats that are sold twice or don't exist.
+
+    A seat belongs to the smallest ticket id that holds it. The other tickets
+    take the trip's free seats in order of their ids, lowest seat first, and lose
+    their seat when none is left or the trip doesn't exist. Only as many tickets
+    of a trip are ranked as it can have seats, so a trip with very many
+    misplaced tickets isn't gathered whole.
+
+    Writes ``out_dir/moves`` and ``out_dir/tickets``, the repaired table with one
+    row per ticket. Returns the moves (ticket_id, schedule_id, old_place, new_place).
+    """
+    spark = tickets.sparkSession
+    single = tickets.dropDuplicates(["ticket_id"])
+    held = (tickets.where(F.col("place_number").between(1, MOST_SEATS)).groupBy("schedule_id", "place_number")
+            .agg(F.min("ticket_id").alias("ticket_id")))
+    misplaced = (single.where("place_number IS NOT NULL").join(held.select("ticket_id"), "ticket_id", "left_anti")
+                 .select("ticket_id", "schedule_id", F.col("place_number").alias("old_place")))
+    misplaced = spark.read.parquet(write_output(misplaced, os.path.join(out_dir, "misplaced")))
+
+    capacity = F.least("tickets_available", F.lit(MOST_SEATS))
+    taken = held.groupBy("schedule_id").agg(F.collect_set("place_number").alias("taken"))
+    affected = misplaced.select("schedule_id").distinct()
+    free = (trips.where("tickets_available > 0").join(affected, "schedule_id", "left_semi")
+            .join(taken, "schedule_id", "left")
+            .select("schedule_id", F.posexplode(F.array_except(
+                F.sequence(F.lit(1), capacity), F.coalesce("taken", F.array().cast("array<int>"))))
+                .alias("place", "new_place"))
+            .select("schedule_id", (F.col("place") + 1).alias("turn"), "new_place"))
+    turn = F.row_number().over(Window.partitionBy("schedule_id").orderBy("ticket_id"))
+    seated = (misplaced.withColumn("turn", turn).where(F.col("turn") <= MOST_SEATS)
+              .join(free, ["schedule_id", "turn"]).select("ticket_id", "new_place"))
+    moves = spark.read.parquet(write_output(
+        misplaced.join(seated, "ticket_id", "left").select("ticket_id", "schedule_id", "old_place", "new_place"),
+        os.path.join(out_dir, "moves")))
+
+    place = F.when(F.col("old_place").isNull(), F.col("place_number")).otherwise(F.col("new_place"))
+    write_output(single.join(moves.drop("schedule_id"), "ticket_id", "left").withColumn("place_number", place)
+                 .select(*tickets.columns), os.path.join(out_dir, "tickets"))
+    return moves
+
+
+def repair_double_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tickets that had to move to another seat, with the old and the new one."""
+    t = Tables(spark, base_dir)
+    return reseat(t.tickets, t.trips, out_dir or output_dir(spark, "repair-double-bookings"))
+
+
+REPAIR_DOUBLE_BOOKINGS_SQL = """
+WITH k AS (SELECT DISTINCT * FROM tickets),
+held AS (SELECT schedule_id, place_number, min(ticket_id) AS ticket_id FROM k WHERE place_number BETWEEN 1 AND 100
+         GROUP BY ALL),
+movers AS (SELECT *, row_number() OVER (PARTITION BY schedule_id ORDER BY ticket_id) AS turn FROM k
+           WHERE place_number IS NOT NULL AND ticket_id NOT IN (SELECT ticket_id FROM held)),
+free AS (
+  SELECT schedule_id, seat, row_number() OVER (PARTITION BY schedule_id ORDER BY seat) AS turn
+  FROM trips JOIN range(1, 101) AS seats(seat) ON seat <= tickets_available
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.schedule_id = trips.schedule_id AND h.place_number = seat))
+SELECT m.ticket_id, m.schedule_id, m.place_number AS old_place, CAST(f.seat AS INTEGER) AS new_place
+FROM movers m LEFT JOIN free f USING (schedule_id, turn)
+"""

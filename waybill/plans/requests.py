@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.changes import assign_ids, lookup_unique, upsert
@@ -18,6 +18,7 @@ from waybill.sources.tables import Tables
 from waybill.sources.writes import write_output
 
 DRIVER = ["lastname", "firstname", "passport", "drivers_license_category"]
+PASSENGER = ["lastname", "firstname", "passport"]
 ROUTE = ["depart", "arrive", "distance"]
 DEPARTURE = ["vin", "date_depart", "time_depart"]
 
@@ -144,3 +145,49 @@ SELECT request_id,
        route_id, vin, driver_id, tickets_available, status
 FROM f
 """
+
+
+def _plain(column: str) -> Column:
+    """A name or document as it reads without spaces, in lower case and with ё as е."""
+    return F.translate(F.lower(column), "ё ", "е")
+
+
+def _spelt_like(requests: DataFrame, people: DataFrame, key: list[str], person_id: str) -> DataFrame:
+    """Requests whose ``key`` no person has exactly, with the people who have it once spelling is evened out."""
+    named = requests.select("request_id", "kind", *key).dropna(subset=key)
+    unknown = named.join(people.select(*key).distinct(), key, "left_anti")
+    plain = [_plain(c).alias(c) for c in key]
+    alike = people.select(person_id, *plain).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min(person_id).alias("person_id"))
+    return unknown.select("request_id", "kind", *plain).join(alike, key, "left").select(
+        "request_id", "kind", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("person_id")).alias("person_id"))
+
+
+def match_misspelt_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The passenger or driver meant by each request whose spelling matches nobody, if there is exactly one."""
+    t = Tables(spark, base_dir)
+    sales, trips = F.col("kind") == "sell_ticket", F.col("kind").isin("save_trip", "set_driver")
+    return (_spelt_like(t.office_requests.where(sales), t.passengers, PASSENGER, "pass_id")
+            .union(_spelt_like(t.office_requests.where(trips), t.drivers, DRIVER, "driver_id")))
+
+
+MATCH_MISSPELT_PEOPLE_SQL = """
+WITH people AS (
+  SELECT 'passenger' AS role, pass_id AS id, lastname, firstname, passport, '' AS category FROM passengers
+  UNION ALL SELECT 'driver', driver_id, lastname, firstname, passport, drivers_license_category FROM drivers),
+asked AS (
+  SELECT request_id, kind, CASE kind WHEN 'sell_ticket' THEN 'passenger' ELSE 'driver' END AS role, lastname, firstname,
+         passport, CASE kind WHEN 'sell_ticket' THEN '' ELSE drivers_license_category END AS category
+  FROM office_requests WHERE kind IN ('sell_ticket', 'save_trip', 'set_driver')),
+unknown AS (
+  SELECT * FROM asked a ANTI JOIN people p USING (role, lastname, firstname, passport, category)
+  WHERE lastname IS NOT NULL AND firstname IS NOT NULL AND passport IS NOT NULL AND category IS NOT NULL)
+SELECT u.request_id, u.kind, count(p.id) AS candidates, CASE WHEN count(p.id) = 1 THEN min(p.id) END AS person_id
+FROM unknown u LEFT JOIN people p ON p.role = u.role
+  AND replace(replace(lower(p.lastname), ' ', ''), 'ё', 'е') = replace(replace(lower(u.lastname), ' ', ''), 'ё', 'е')
+  AND replace(replace(lower(p.firstname), ' ', ''), 'ё', 'е') = replace(replace(lower(u.firstname), ' ', ''), 'ё', 'е')
+  AND replace(p.passport, ' ', '') = replace(u.passport, ' ', '')
+  AND replace(lower(p.category), ' ', '') = replace(lower(u.category), ' ', '')
+GROUP BY u.request_id, u.kind
+"""

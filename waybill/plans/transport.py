@@ -23,7 +23,7 @@ def route_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.select("route_id", "trip_time", duration_minutes("trip_time").alias("trip_minutes"))
 
 
-_DURATION_SQL = r"""
+DURATION_SQL = r"""
 CASE
   WHEN regexp_full_match(trip_time, '([0-9]+) days?') THEN
     CAST(regexp_extract(trip_time, '^([0-9]+)', 1) AS BIGINT) * 1440
@@ -37,7 +37,7 @@ CASE
 END
 """
 
-ROUTE_DURATIONS_SQL = f"SELECT route_id, trip_time, {_DURATION_SQL} AS trip_minutes FROM routes"
+ROUTE_DURATIONS_SQL = f"SELECT route_id, trip_time, {DURATION_SQL} AS trip_minutes FROM routes"
 
 
 def long_routes(spark: SparkSession, base_dir: str, min_minutes: int = MINUTES_PER_DAY) -> DataFrame:
@@ -49,7 +49,7 @@ def long_routes(spark: SparkSession, base_dir: str, min_minutes: int = MINUTES_P
 
 LONG_ROUTES_SQL = f"""
 SELECT route_id, depart, arrive, trip_time FROM routes
-WHERE active IS TRUE AND ({_DURATION_SQL}) >= 1440
+WHERE active IS TRUE AND ({DURATION_SQL}) >= 1440
 """
 
 
@@ -292,7 +292,7 @@ def implausible_route_speeds(spark: SparkSession, base_dir: str, min_kmh: float
 
 
 IMPLAUSIBLE_ROUTE_SPEEDS_SQL = f"""
-WITH j AS (SELECT route_id, depart, arrive, distance, trip_time, ({_DURATION_SQL}) AS trip_minutes FROM routes)
+WITH j AS (SELECT route_id, depart, arrive, distance, trip_time, ({DURATION_SQL}) AS trip_minutes FROM routes)
 SELECT *, CAST(distance AS DOUBLE) * 60 / trip_minutes AS speed_kmh FROM j
 WHERE distance > 0 AND trip_minutes > 0
   AND (CAST(distance AS DOUBLE) * 60 / trip_minutes < 5.0 OR CAST(distance AS DOUBLE) * 60 / trip_minutes > 120.0)
