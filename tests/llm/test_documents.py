@@ -131,6 +131,17 @@ def test_large_groups_split_and_blocks_meet(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 29)}
 
 
+def test_large_groups_keep_links_at_the_least_similarity(spark, monkeypatch):
+    # Each text is linked to the next one alone, at a similarity of 0.80 to 0.81, so one lost link makes two classes.
+    sequence = [f"word{k}" for k in range(300 + 32 * 400)]
+    rows = [(i, " ".join(sequence[32 * i:32 * i + 300])) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    monkeypatch.setattr(jaccard_join, "GROUP", 2)
+    found = jaccard_join.similar(table).collect()
+    assert {r.class_id for r in found} == {0}
+    assert sorted(r.n_links for r in found) == [1, 1] + [2] * 398
+
+
 def test_benchmark_overlaps_equal_a_plain_search(spark):
     items = [(1, made_up(50, 30)), (2, made_up(51, 13)), (10, "Short Item!"), (3, None), (4, "..."), (5, made_up(50, 30))]
     passage = items[0][1]

@@ -6,12 +6,13 @@ compared once, through the one with the smallest id.
 
 Candidates come from chosen paths. Every set has 128 sampled tokens, the
 minima of its shingles under as many hash functions. A run splits all sets by
-one of these tokens; a group that stays too large is split again by further
-ones, and small groups are compared outright. A pair that shares most of its
-shingles shares most tokens, so each run finds it with a probability of at
-least its similarity, and runs are repeated until the target recall. All
-documents that candidates connect are then compared exactly, in blocks of
-bounded size, so the links reported are those of the full texts.
+one of these tokens; a group that is too large is split again, in a few ways by
+one further token each, and small groups are compared outright. A pair meets in
+a split with a probability of its similarity. Every run splits by tokens of its
+own, so that all runs together find a pair with the target recall, also if all
+its groups are large. What is still large after the last split is connected as
+a whole. All documents that candidates connect are then compared exactly, in
+blocks of bounded size, so the links reported are those of the full texts.
 
 Within a family of many different but similar texts every pair is a link, and
 counting these takes time in proportion to the square of the family's size; its
@@ -46,9 +47,11 @@ GROUP, BLOCK = 4096, 512
 #: How often a group that is too large is split again, and in how many ways each time.
 SPLITS, BRANCHES = 2, 3
 #: Share of equal tokens that makes a candidate, and that makes two sets interchangeable for finding others.
-CANDIDATE, SAME = 0.65, 0.9
-#: Runs after which a pair at the least similarity has shared a token with the target recall.
-RUNS = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - SIMILARITY))
+CANDIDATE, SAME = 0.6, 0.9
+#: Probability that a pair at the least similarity meets in a run if its groups are large at every split.
+MEETS = SIMILARITY * (1 - (1 - SIMILARITY) ** BRANCHES) ** SPLITS
+#: Runs after which such a pair has met with the target recall.
+RUNS = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - MEETS))
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 62, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -144,7 +147,7 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def candidates(sets: DataFrame) -> DataFrame:
     """Edges between the sets of ``sets`` (rep, tokens, nodes) that may be similar."""
     edges = []
-    rows = sets.select(F.explode("nodes").alias("node"), "rep")
+    rows = sets.select(F.posexplode("nodes").alias("run", "node"), "rep")
     depth = 0
     while True:
         sizes = rows.groupBy("node").count().where("count > 1")
@@ -152,19 +155,20 @@ def candidates(sets: DataFrame) -> DataFrame:
         small = rows.where(F.col("count") <= GROUP).select("node", "rep").join(sets.select("rep", "tokens"), "rep")
         edges.append(small.select("node", "rep", "tokens").repartition("node").sortWithinPartitions("node", "rep")
                      .mapInArrow(_compare_groups, "a bigint, b bigint"))
-        large = rows.where(F.col("count") > GROUP).select("node", "rep")
+        large = rows.where(F.col("count") > GROUP).select("run", "node", "rep")
         if large.isEmpty():
             break
         if depth == SPLITS:
-            # What still agrees on so many tokens is one family: its sets are compared exactly, whatever joins them here.
+            # Whatever joins them here, these sets are compared exactly.
             first = large.groupBy("node").agg(F.min("rep").alias("first"))
             edges.append(large.join(first, "node").select(F.col("rep").alias("a"), F.col("first").alias("b")))
             break
+        # The first tokens made the nodes; each run, split and branch has one of the others.
+        tokens = [RUNS + (F.col("run") * SPLITS + depth) * BRANCHES + k for k in range(BRANCHES)]
+        branches = F.array(*[F.xxhash64("node", F.lit(k), F.col("tokens").substr(2 * t + 1, F.lit(2)))
+                             for k, t in enumerate(tokens)])
+        rows = large.join(sets.select("rep", "tokens"), "rep").select("run", F.explode(branches).alias("node"), "rep")
         depth += 1
-        tokens = [[F.substring("tokens", 1 + 2 * (RUNS + 12 * (3 * depth + k) + j), 2) for j in range(6 * depth)]
-                  for k in range(BRANCHES)]
-        branches = F.array(*[F.xxhash64("node", F.lit(k), *t) for k, t in enumerate(tokens)])
-        rows = large.join(sets.select("rep", "tokens"), "rep").select(F.explode(branches).alias("node"), "rep")
     out = edges[0]
     for more in edges[1:]:
         out = out.union(more)
