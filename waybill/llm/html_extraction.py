@@ -12,7 +12,9 @@ Defined results: the text of each block has character references decoded and
 white space turned into single spaces; blocks are joined by line feeds in page
 order. Scripts, styles, controls and markup are never text. A page that is
 NULL, empty or without main text gives an empty text. Damaged markup is read as
-far as possible: what is never closed ends with the element around it. Columns
+far as possible: what is never closed ends with the element around it, and a
+control or other silent element already where the next block begins. Only an
+unclosed script, style, textarea or title lasts to the end of the page. Columns
 other than those named are ignored.
 """
 
@@ -34,13 +36,14 @@ from waybill.llm.labelled_pages import PAGES
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
-#: Elements whose content isn't text of the page.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|button|head|title"
+#: Elements whose content isn't text of the page: those that hold no markup, and others.
+RAW = "script|style|textarea|title"
+SILENT = frozenset("noscript template svg math iframe object canvas audio video select button".split())
 #: Elements that end when one of these begins right inside them; ``p`` ends with any block.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 _ATTRIBUTES = r"""(?>"[^"]*"|'[^']*'|[^>])*+"""
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
                      rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _MARK = re.compile(r'data-main="([01])"')
@@ -96,6 +99,32 @@ def traits(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *sorted({f".{p}" for p in map(_purpose, words[:50]) if p}))
 
 
+def _silent_ends(tags: list[re.Match], size: int) -> dict[int, tuple[int, int]]:
+    """For each start of a silent element, by its place in ``tags``, the tag and the character where reading goes on.
+
+    That is behind its end tag or, without one, at the next block's tag or the end of the page, which has ``size``.
+    """
+    waiting: dict[str, list[int]] = {}
+    ends: dict[int, tuple[int, int]] = {}
+    for k, found in enumerate(tags):
+        tag = found[3] and found[3].lower()
+        if tag in SILENT:
+            if found[2]:
+                if waiting.get(tag):
+                    ends[waiting[tag].pop()] = k + 1, found.end()
+            elif tag not in ("svg", "math") or not found[4].endswith("/"):
+                waiting.setdefault(tag, []).append(k)
+    unclosed = {k for places in waiting.values() for k in places}
+    if unclosed:
+        block = len(tags), size
+        for k in range(len(tags) - 1, -1, -1):
+            if k in unclosed:
+                ends[k] = block
+            elif tags[k][3] and tags[k][3].lower() in BLOCKS:
+                block = k, tags[k].start()
+    return ends
+
+
 def parse(page: int, html: str, forest: Forest) -> None:
     """Add the block elements and texts of a page to the forest."""
     open_ = [("", forest.add(-1, "", ""))]
@@ -117,9 +146,16 @@ def parse(page: int, html: str, forest: Forest) -> None:
                 forest.texts.append((page, open_[-1][1], text))
             pieces.clear()
 
-    for found in _MARKUP.finditer(html):
+    tags = list(_MARKUP.finditer(html))
+    silent, resume = _silent_ends(tags, len(html)), 0
+    for place, found in enumerate(tags):
+        if place < resume:
+            continue
         say(html[at:found.start()])
         at = found.end()
+        if place in silent:
+            resume, at = silent[place]
+            continue
         if not found[3]:
             continue
         tag = found[3].lower()
