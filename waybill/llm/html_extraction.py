@@ -96,7 +96,7 @@ def _purpose(word: str) -> str | None:
 def traits(tag: str, attributes: str) -> tuple[str, ...]:
     """The tag of an element and the purposes that its names tell."""
     words = re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    return (tag, *sorted({f".{p}" for p in map(_purpose, words[:50]) if p}))
+    return (tag, *sorted({f".{p}" for p in map(_purpose, words) if p}))
 
 
 def _silent_ends(tags: list[re.Match], size: int) -> dict[int, tuple[int, int]]:
