@@ -93,6 +93,17 @@ def test_sampling_keeps_documents_like_the_target(spark):
     assert kept == {i for i, *_ in good} | {2000, 2001}
 
 
+def test_sampling_keeps_long_clean_documents_on_rarer_topics(spark):
+    def on_engines(i: int, count: int) -> str:
+        return " ".join(random.Random(i).choices("engine oil wheel brake gear piston valve pump".split(), k=count))
+
+    good = [(i, made_up(i, 800), 1) for i in range(200)] + [(200 + i, on_engines(i, 800), 1) for i in range(60)]
+    long = [(1000 + i, on_engines(100 + i, 8000), None) for i in range(20)]
+    rows = spark.createDataFrame(good + long, "doc_id bigint, text string, quality int")
+    kept = importance_sampling.keep_sampled(rows, rows.where("quality = 1"))
+    assert {r.doc_id for r in kept.collect()} == {i for i, *_ in good + long}
+
+
 def test_highest_finds_exact_order_statistics(spark):
     values = [random.Random(3).gauss(0, 1) for _ in range(500)] + [5.0] * 50
     table = spark.createDataFrame([(v,) for v in values], "v double")

@@ -11,6 +11,11 @@ its weight reaches ``e ** -slack``, and in proportion below that. So documents
 like the target stay, and the sample holds as many others as their weights
 allow.
 
+New words make any document a little less like the target, and in a long one
+that adds up. So a document with more than a certain number of words and pairs
+weighs as much as that many of its average ones. The number is the one at which
+target documents that the model wasn't trained on keep their place.
+
 Defined results: a NULL or empty text has weight 1. Equal rows are drawn or
 rejected together. Without target documents all weights are 1 and everything
 stays.
@@ -19,6 +24,7 @@ stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +40,10 @@ BITS = 14
 MAX_TARGET = 50_000
 #: How far below 0 the logarithm of a weight may be before a document counts for less than one.
 SLACK = 5.0
+#: One in so many target documents is held out of the target model.
+HELD_OUT = 5
+#: Share of held-out documents that may be worse than half the slack, as labels can be wrong.
+MISLABELLED = 0.02
 #: Words per bucket that the prior of the target model counts for.
 PRIOR = 100
 SEED = 20
@@ -42,6 +52,20 @@ SEED = 20
 KINDS = ALPHANUMERIC.astype(np.int8) + NOT_SPACE
 
 
+@dataclass
+class Model:
+    """Per bucket, the logarithm of its share in good documents over that in all; and the length from which averages count."""
+
+    ratios: np.ndarray
+    length: float = np.inf
+
+    def weigh(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each text's weight, and its number of words and pairs."""
+        found, owner = buckets(texts)
+        sizes = texts.counts(owner)
+        return texts.counts(owner, self.ratios[found]) * np.minimum(1, self.length / np.maximum(sizes, 1)), sizes
+
+
 def buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words, marks and pairs of neighbours, and the text of each."""
     kind = KINDS[texts.buffer]
@@ -67,9 +91,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      names=["bucket", "every", "target"])
 
 
-def train(documents: DataFrame, labels: DataFrame, max_target: int = MAX_TARGET) -> np.ndarray:
-    """Per bucket, the logarithm of its share in good documents over its share in all documents."""
-    good = labelled(labels, max_target, "quality").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+def train(documents: DataFrame, labels: DataFrame, max_target: int = MAX_TARGET) -> Model:
+    """The model that tells good documents from all documents."""
+    good = labelled(labels, max_target, "quality").where("quality = 1").select(
+        "doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) != 0).alias("good"))
     rows = documents.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
     counts = (rows.select("text", F.coalesce("good", F.lit(False)).alias("good"))
               .mapInArrow(_count, "bucket bigint, every bigint, target bigint")
@@ -77,17 +102,36 @@ def train(documents: DataFrame, labels: DataFrame, max_target: int = MAX_TARGET)
     total = np.zeros((2, 1 << BITS))
     total[:, counts["bucket"].to_numpy()] = [counts["every"].to_numpy(), counts["target"].to_numpy()]
     if not total[1].any():
-        return np.zeros(1 << BITS)
+        return Model(np.zeros(1 << BITS))
     every = (total[0] + 1) / (total[0] + 1).sum()
     # The share in all documents serves as the prior, so that a bucket without evidence weighs nothing.
     prior = PRIOR << BITS
     target = (total[1] + every * prior) / (total[1].sum() + prior)
-    return np.log(target / every)
+    model = Model(np.log(target / every))
+    held = documents.select("doc_id", "text").join(F.broadcast(good.where("not good")), "doc_id")
+    model.length = longest(held.select("text"), model)
+    return model
+
+
+def longest(held: DataFrame, model: Model) -> float:
+    """The length at which the texts of ``held`` weigh at least half the slack, but for mislabelled ones."""
+
+    def limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch.column(0), lower=True):
+                weights, sizes = model.weigh(texts)
+                low = weights < -SLACK / 2
+                out = np.full(len(texts), np.inf)
+                out[low] = -SLACK / 2 * sizes[low] / weights[low]
+                yield pa.RecordBatch.from_arrays([pa.array(out)], names=["length"])
+
+    found = np.sort(held.mapInArrow(limits, "length double").toArrow()["length"].to_numpy())
+    return float(found[int(MISLABELLED * len(found))]) if len(found) else np.inf
 
 
-def weigh(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
+def weigh(documents: DataFrame, model: Model) -> DataFrame:
     """The documents with ``log_weight`` and the noisy ``draw`` in a struct ``sampling`` beside their columns' struct."""
-    shared = documents.sparkSession.sparkContext.broadcast(ratios)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"),
                             F.lit(0.0).alias("log_weight"))
     at = documents.columns.index("text")
@@ -96,8 +140,7 @@ def weigh(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
         for batch in batches:
             out = [np.empty(0)]
             for _, texts in slices(batch.column(0).field(at), lower=True):
-                found, owner = buckets(texts)
-                out.append(texts.counts(owner, shared.value[found]))
+                out.append(shared.value.weigh(texts)[0])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(out))],
                                              names=["document", "log_weight"])
 
@@ -130,10 +173,10 @@ def highest(values: DataFrame, k: int, bins: int = 4096, few: int = 10_000) -> f
         low, high = inside.agg(F.min(column), F.max(column)).first()
 
 
-def resample(documents: DataFrame, ratios: np.ndarray, slack: float = SLACK) -> DataFrame:
+def resample(documents: DataFrame, model: Model, slack: float = SLACK) -> DataFrame:
     """Every document as a struct with its ``log_weight``, its ``draw`` and whether it is in the sample (``kept``)."""
-    weighed = weigh(documents, ratios)
-    draws = cut_lineage(weigh(documents.select("doc_id", "text"), ratios).select("draw", "log_weight"))
+    weighed = weigh(documents, model)
+    draws = cut_lineage(weigh(documents.select("doc_id", "text"), model).select("draw", "log_weight"))
     size = draws.agg(F.sum(F.exp(F.least(F.col("log_weight") + slack, F.lit(0.0))))).first()[0] or 0
     limit = highest(draws.select("draw"), max(1, round(size))) if size else 0.0
     return weighed.withColumn("kept", F.col("draw") >= limit)
