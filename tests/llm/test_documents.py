@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from waybill.llm import (decontamination, importance_sampling, jaccard_join, language_id, lm_scoring, quality_rules,
                          sentencepiece_codec, token_files)
 
@@ -85,6 +86,17 @@ def test_trained_verdicts_hold_for_unseen_documents(spark):
     assert {r.doc_id for r in unseen.collect()} == {i for i, *_ in good if i % 2}
 
 
+def test_rules_learn_from_documents_that_were_rejected_before(spark, scratch):
+    good = [(i, made_up(i, 80), 1, 0) for i in range(200)]
+    bad = [(1000 + i, made_up(i, 80).replace(" ", "### "), 0, 0) for i in range(100)]
+    rows = spark.createDataFrame(good + bad, "doc_id bigint, text string, quality int, toxic int")
+    rows.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    rows.where("doc_id % 2 = 0").select("doc_id", "quality", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    left = rows.where("doc_id < 1000 or doc_id = 1001").select("doc_id", "text")
+    kept = {r.doc_id for r in corpus_pipeline.apply_rules(spark, left, scratch).collect()}
+    assert kept == {i for i, *_ in good}
+
+
 def test_sampling_keeps_documents_like_the_target(spark):
     good = [(i, made_up(i, 80), 1) for i in range(300)]
     bad = [(1000 + i, made_up(i, 80).replace(" ", "### "), 0) for i in range(60)] + [(2000, None, None), (2001, "", None)]
