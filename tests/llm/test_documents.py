@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from waybill.llm import (decontamination, importance_sampling, jaccard_join, language_id, lm_scoring, quality_rules,
                          sentencepiece_codec, token_files)
+from waybill.llm.textarrays import NOT_SPACE, pack, span_hashes
 
 SCHEMA = "doc_id bigint, text string, n_words string"
 WORDS = "the of river bridge water stone house Größe été niño market, bread. salt road farmer; night A1 über".split()
@@ -237,6 +238,19 @@ def test_scores_follow_the_definition(spark, documents):
         assert r.base_score == pytest.approx(sum(root)) and (score is None or r.score == pytest.approx(score, rel=1e-4))
 
 
+def test_new_words_with_similar_hashes_get_no_arc(spark):
+    some = [f"w{k}" for k in range(3000)]
+    texts = pack([w.encode() for w in some], lower=True)
+    hashes = span_hashes(texts.buffer, *texts.spans(NOT_SPACE)) >> np.uint64(48)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(np.diff(hashes[order]) == 0)[0]
+    known, new = some[order[same]], some[order[same + 1]]
+    rows = [(0, f"x y {known}", True), (1, f"x y {known}", True), (2, f"x y {new}", False), (3, "x y unheard", False)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, trains boolean")
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(table).collect()}
+    assert found[2] == pytest.approx(found[3]) and found[1] > found[2]
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the river and the house with this water", "de": "der Fluss und das Haus mit diesem Wasser",
             "fr": "la rivière et la maison avec cette eau", "es": "el río y la casa con esta agua"}

@@ -41,8 +41,8 @@ LEAST = 2
 END, START = np.uint64(1), np.uint64(2)
 #: Stands for a missing id inside a block.
 NO_ID = -(1 << 63)
-#: Bits of an n-gram's key that tell its pair; 16 more tell the word after it.
-PAIR_BITS = 40
+#: Bits of an n-gram's key that tell its pair, and those that tell the word after it.
+PAIR_BITS, WORD_BITS = 40, 24
 
 BLOCKS = "block bigint, doc_id binary, trains binary, sizes binary, text binary, raw_size bigint"
 REQUESTS = "bucket int, block bigint, n_words bigint, n_triples bigint, words binary, triples binary"
@@ -124,7 +124,8 @@ class Tokens:
         pair = mix(mix(earlier) + before) >> np.uint64(64 - PAIR_BITS)
         self.owner = np.repeat(np.arange(len(counts)), counts)
         self.words, self.word_of = np.unique(hashes, return_inverse=True)
-        self.triples, self.triple_of = np.unique(pair << np.uint64(16) | hashes >> np.uint64(48), return_inverse=True)
+        self.triples, self.triple_of = np.unique(pair << np.uint64(WORD_BITS) | hashes >> np.uint64(64 - WORD_BITS),
+                                                    return_inverse=True)
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -144,7 +145,7 @@ def _ask(buckets: int):
                 learned = tokens.trains[tokens.owner]
                 words = np.bincount(tokens.word_of[learned], minlength=len(tokens.words))
                 triples = np.bincount(tokens.triple_of[learned], minlength=len(tokens.triples))
-                a, b = _cuts(tokens.words, buckets, 64, 0), _cuts(tokens.triples, buckets, PAIR_BITS + 16, 16)
+                a, b = _cuts(tokens.words, buckets, 64, 0), _cuts(tokens.triples, buckets, PAIR_BITS + WORD_BITS, WORD_BITS)
                 yield pa.RecordBatch.from_pylist([
                     {"bucket": k, "block": row["block"], "n_words": a[k + 1] - a[k], "n_triples": b[k + 1] - b[k],
                      "words": _pack_keys(tokens.words[a[k]:a[k + 1]], words[a[k]:a[k + 1]]),
@@ -172,7 +173,7 @@ def weigh_arcs(triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     if not len(triples):
         return np.empty(0, np.float32)
-    new = np.append(True, np.diff(triples >> np.uint64(16)) != 0)
+    new = np.append(True, np.diff(triples >> np.uint64(WORD_BITS)) != 0)
     pair, heads = np.cumsum(new) - 1, np.flatnonzero(new)
     seen = np.maximum(np.add.reduceat(counts, heads), 1)
     arcs = np.where(counts >= LEAST, counts - DISCOUNT, 0) / seen[pair]
