@@ -73,3 +73,9 @@ def write_output(df: DataFrame, path: str, partition_by: list[str] | None = None
 def _rename(fs, source, target) -> None:
     if not fs.rename(source, target):
         raise OSError(f"cannot rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that the calling job has written in this run and no longer reads."""
+    fs, p, _ = _fs_path(spark, path)
+    fs.delete(p, True)
