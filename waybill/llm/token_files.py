@@ -32,36 +32,58 @@ from waybill.session import output_dir, shuffle_partitions
 END_ID = 2
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-#: Distinct words whose ids a process remembers at most.
-REMEMBERED = 1_300_000
+#: Words that a process keeps in each of its two generations, about 60 MB altogether.
+REMEMBERED = 250_000
 
 FILE_SCHEMA = "doc_id bigint, shard int, before bigint, n_tokens int, ids array<int>"
 #: A run of white space belongs to the next word only by its last space; byte-level tokenizers never join across that.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+#: Byte-level vocabularies spell a printable byte as its Latin-1 character and number the others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SPELLING = {byte: chr(0x100 + i) for i, byte in enumerate(sorted(set(range(256)).difference(PRINTABLE)))}
 
 
 class Words:
-    """A tokenizer with the ids of the words it has met, as bytes."""
+    """A byte-level tokenizer with the ids of the words it has met lately, as bytes."""
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
+        self.merge = self.tokenizer.model.tokenize
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of letters, which the tokenizer would not split before merging."""
+        found = self.ids.get(word) or self.older.get(word)
+        if found is None:
+            plain = word if word.isascii() else word.encode().decode("latin-1")
+            spelt = plain.replace(" ", SPELLING[0x20]) if plain is word else plain.translate(SPELLING)
+            found = array("i", [token.id for token in self.merge(spelt)]).tobytes()
+        return found
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces that aren't known yet, all at once."""
-        if len(self.ids) + len(pieces) > REMEMBERED:
-            self.ids.clear()
-        new = pieces.difference(self.ids)
-        # A mark after a Latin letter is a token of its own, so the word is shared with its other uses.
-        marked = {p for p in new if p[-1] in ",." and p[-2:-1].isalpha() and p[-2] < "\u0250"}
-        plain = list((new - marked).union([p[:-1] for p in marked], ",.").difference(self.ids))
-        for piece, coded in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+        """Make sure that ``ids`` has all pieces; words that no recent text used are forgotten."""
+        if len(self.ids) > REMEMBERED:
+            self.ids, self.older = {}, self.ids
+        rest = []
+        for piece in pieces.difference(self.ids):
+            known = self.older.get(piece)
+            if known is None:
+                # A mark after a letter is a token of its own, so the word is shared with its other uses.
+                word, mark = (piece[:-1], piece[-1]) if piece[-1] in ",." else (piece, "")
+                if word.lstrip(" ").isalpha() and (word.isascii() or max(word) < "\u0250"):
+                    known = self.ids[word] = self._word(word)
+                    if mark:
+                        known += self._word(mark)
+                else:
+                    rest.append(piece)
+                    continue
+            self.ids[piece] = known
+        for piece, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.ids[piece] = array("i", coded.ids).tobytes()
-        for piece in marked:
-            self.ids[piece] = self.ids[piece[:-1]] + self.ids[piece[-1]]
 
 
 @cache
