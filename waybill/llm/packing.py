@@ -146,7 +146,7 @@ class Packer:
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID, capacity: int = SEQUENCE_TOKENS,
-                   batch_rows: int = 500) -> DataFrame:
+                   batch_rows: int = 1000) -> DataFrame:
     """Encode all documents and pack them into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: the document and where in its ids the piece

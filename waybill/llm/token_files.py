@@ -32,8 +32,8 @@ from waybill.session import output_dir, shuffle_partitions
 END_ID = 2
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-#: Words that a process keeps in each of its two generations, about 60 MB altogether.
-REMEMBERED = 250_000
+#: Words that a process keeps in each of its two generations, at most some 150 MB altogether.
+REMEMBERED = 500_000
 
 FILE_SCHEMA = "doc_id bigint, shard int, before bigint, n_tokens int, ids array<int>"
 #: A run of white space belongs to the next word only by its last space; byte-level tokenizers never join across that.
@@ -54,34 +54,33 @@ class Words:
         self.special = re.compile("|".join(special) or r"(?!)")
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks = {mark: self._merged(mark) for mark in ",."}
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word of letters, which the tokenizer would not split before merging."""
-        found = self.ids.get(word) or self.older.get(word)
-        if found is None:
-            plain = word if word.isascii() else word.encode().decode("latin-1")
-            spelt = plain.replace(" ", SPELLING[0x20]) if plain is word else plain.translate(SPELLING)
-            found = array("i", [token.id for token in self.merge(spelt)]).tobytes()
-        return found
+    def _merged(self, word: str) -> bytes:
+        """The ids of a word of letters or of a mark, which the tokenizer would not split before merging."""
+        plain = word if word.isascii() else word.encode().decode("latin-1")
+        spelt = plain.replace(" ", SPELLING[0x20]) if plain is word else plain.translate(SPELLING)
+        return array("i", [token.id for token in self.merge(spelt)]).tobytes()
 
     def learn(self, pieces: set[str]) -> None:
         """Make sure that ``ids`` has all pieces; words that no recent text used are forgotten."""
         if len(self.ids) > REMEMBERED:
             self.ids, self.older = {}, self.ids
-        rest = []
-        for piece in pieces.difference(self.ids):
-            known = self.older.get(piece)
+        ids, older, rest = self.ids, self.older, []
+        for piece in pieces.difference(ids):
+            known = older.get(piece)
             if known is None:
                 # A mark after a letter is a token of its own, so the word is shared with its other uses.
-                word, mark = (piece[:-1], piece[-1]) if piece[-1] in ",." else (piece, "")
-                if word.lstrip(" ").isalpha() and (word.isascii() or max(word) < "\u0250"):
-                    known = self.ids[word] = self._word(word)
-                    if mark:
-                        known += self._word(mark)
-                else:
+                mark = piece[-1] if piece[-1] in ",." else ""
+                word = piece[:-1] if mark else piece
+                if not word.lstrip(" ").isalpha() or not word.isascii() and max(word) >= "\u0250":
                     rest.append(piece)
                     continue
-            self.ids[piece] = known
+                known = ids.get(word) or older.get(word) or self._merged(word)
+                if mark:
+                    ids[word] = known
+                    known += self.marks[mark]
+            ids[piece] = known
         for piece, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.ids[piece] = array("i", coded.ids).tobytes()
 
@@ -118,8 +117,8 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
 
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
+            for begin in range(0, batch.num_rows, 1000):
+                part = batch.slice(begin, 1000)
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 ids = [x + end for x in encode_texts(texts, content.value)]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
