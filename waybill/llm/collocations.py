@@ -48,7 +48,7 @@ MARK = byte_class(b".,;:!?\n\v\f\r")
 STREAM = ("shard int, lang string, n_words bigint, tokens array<bigint>, "
           "vocabulary array<struct<key:bigint,word:string,count:bigint>>")
 COUNTS = "key bigint, n int, head bigint, tail bigint, count bigint"
-STATE = f"{COUNTS}, word string, lang string, since int"
+STATE = f"{COUNTS}, since int"
 
 
 def _streams(documents: DataFrame, shards: int) -> DataFrame:
@@ -141,11 +141,11 @@ def _bitmap(state: DataFrame, min_count: int, longest: int, bits: int) -> tuple[
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS
-                     ) -> tuple[DataFrame, DataFrame]:
-    """All phrases with at least ``min_count`` occurrences, words included, and the number of words per language.
+                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All words and all longer phrases with at least ``min_count`` occurrences, and the number of words per language.
 
-    A phrase has its ``key`` and, from two words on, the keys of all its words but the last (``head``) and but the
-    first (``tail``); a single word has its text and language.
+    A word has its ``key``, text and language; a phrase has its ``key`` and the keys of all its words but the last
+    (``head``) and but the first (``tail``).
     """
     spark = documents.sparkSession
     sc = spark.sparkContext
@@ -163,20 +163,17 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
         parts = []
         if visit:
             done = bitmaps[visit - 1 - shards] if visit > shards else None
-            parts.append(_scan(shard, bitmaps[visit - 1], done).selectExpr(
-                "*", "cast(null as string) as word", "cast(null as string) as lang", f"{visit} as since"))
+            parts.append(_scan(shard, bitmaps[visit - 1], done).selectExpr("*", f"{visit} as since"))
         if visit < shards:
-            parts.append(shard.select("lang", F.inline("vocabulary")).selectExpr(
-                "key", "1 as n", "cast(null as bigint) as head", "cast(null as bigint) as tail", "count", "word", "lang",
-                "0 as since"))
+            parts.append(shard.select(F.inline("vocabulary")).selectExpr(
+                "key", "1 as n", "cast(null as bigint) as head", "cast(null as bigint) as tail", "count", "0 as since"))
         if state is not None:
             parts.append(state)
         counts = parts[0]
         for part in parts[1:]:
             counts = counts.unionByName(part)
         counts = counts.groupBy("key").agg(
-            *[F.min(c).alias(c) for c in ("n", "head", "tail")], F.sum("count").alias("count"),
-            *[F.min(c).alias(c) for c in ("word", "lang", "since")])
+            *[F.min(c).alias(c) for c in ("n", "head", "tail")], F.sum("count").alias("count"), F.min("since").alias("since"))
         # After a full cycle a count is final, and what is below the threshold then can go.
         counts = counts.where((F.col("count") >= min_count) | (F.col("since") + shards > visit + 1))
         counts.write.parquet(f"{folder}/counts-{visit}")
@@ -186,17 +183,22 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
         phrases, bitmap = _bitmap(state, min_count, longest, bits)
         reached.append(phrases)
         bitmaps.append(sc.broadcast(bitmap))
-    return state.where(F.col("count") >= min_count).drop("since"), totals
+    # Stored by length, so that Spark knows how small the tables are that it joins below.
+    state.where(F.col("count") >= min_count).drop("since").write.partitionBy("n").parquet(f"{folder}/phrases")
+    phrases = spark.read.schema(COUNTS).parquet(f"{folder}/phrases")
+    words = (streams.select("lang", F.inline("vocabulary")).drop("count").join(phrases.where("n = 1"), "key")
+             .groupBy("key", "count").agg(F.min("lang").alias("lang"), F.min("word").alias("word")))
+    return words, phrases.where("n > 1"), totals
 
 
-def score_phrases(phrases: DataFrame, longest: int = LONGEST) -> DataFrame:
+def score_phrases(words: DataFrame, phrases: DataFrame, longest: int = LONGEST) -> DataFrame:
     """Text and score of all phrases of two words or more.
 
     Cutting a phrase in two gives the score 2,000,000 a / (l + r), with the
     occurrences of the phrase and of both parts; the lowest-scoring cut counts.
     """
     counts = F.array("count")
-    level = phrases.where("n = 1").select("key", "lang", F.col("word").alias("phrase"), counts.alias("heads"),
+    level = words.select("key", "lang", F.col("word").alias("phrase"), counts.alias("heads"),
                                           counts.alias("tails"))
     levels = []
     for n in range(2, longest + 1):
@@ -221,11 +223,11 @@ def score_phrases(phrases: DataFrame, longest: int = LONGEST) -> DataFrame:
 def collocations(documents: DataFrame, top: int = TOP, min_count: int = MIN_COUNT,
                  contained_percent: int = CONTAINED_PERCENT, shards: int = SHARDS) -> DataFrame:
     """The ``top`` phrases of each language by score, without those that mostly occur inside a longer one."""
-    phrases, totals = frequent_phrases(documents, min_count, shards=shards)
+    words, phrases, totals = frequent_phrases(documents, min_count, shards=shards)
     # A phrase that makes up most of a part of a part makes up most of the part in between, too.
     longer = phrases.where("n > 2").select(F.explode(F.array("head", "tail")).alias("key"), "count")
     longer = longer.groupBy("key").agg(F.max("count").alias("longer"))
-    kept = score_phrases(phrases).join(longer, "key", "left").where(
+    kept = score_phrases(words, phrases).join(longer, "key", "left").where(
         f"longer is null or cast(100 as decimal(3, 0)) * longer < {contained_percent} * cast(a as decimal(19, 0))")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
