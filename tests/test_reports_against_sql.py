@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir, duckdb_rows
-from waybill.plans import (audits, hierarchy, ingest, maintenance, modeling, requests, revenue, sales, timetable,
-                           transport)
+from waybill.plans import (audits, deletions, hierarchy, ingest, maintenance, modeling, requests, revenue, sales,
+                           spelling, timetable, transport)
 from waybill.streaming import jobs as streams
 
 
@@ -31,7 +31,7 @@ CASES = (
         "priciest_per_category"])
     + _pairs(revenue, ["orders_without_lines", "customer_order_summary", "monthly_sales_by_country",
                        "employee_yearly_ranking", "top_products_per_category", "shipper_yearly_freight",
-                       "late_booked_orders"])
+                       "late_booked_orders", "customer_cohorts"])
     + _pairs(transport, ["route_durations", "long_routes", "upcoming_manifest", "routes_without_trips",
                          "trip_occupancy", "passenger_travel_history", "driver_monthly_workload",
                          "route_revenue", "vehicle_utilisation", "seat_double_bookings", "passport_conflicts",
@@ -44,9 +44,11 @@ CASES = (
                            "merge_duplicate_passengers", "rename_trip_key_column", "clear_out_retired_fleet",
                            "repair_double_bookings"])
     + _pairs(requests, ["set_drivers_by_plate", "schedule_trips_by_natural_keys", "match_misspelt_people"])
-    + _pairs(timetable, ["overlapping_trips", "earliest_arrivals"])
+    + _pairs(timetable, ["overlapping_trips", "earliest_arrivals", "repeat_timetable", "peak_fleet_demand"])
     + _pairs(modeling, ["check_functional_dependencies", "check_lossless_split"])
-    + _pairs(hierarchy, ["employee_reporting_chain", "route_network_reach"])
+    + _pairs(hierarchy, ["employee_reporting_chain", "route_network_reach", "team_revenue"])
+    + _pairs(deletions, ["delete_across_tables"])
+    + _pairs(spelling, ["similar_spellings"])
     + _pairs(ingest, ["load_sales_tables", "load_transport_tables"])
     + _pairs(streams, ["ticket_sales_stream", "order_revenue_stream"])
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tables import frame, write_tables
 from waybill.functions.durations import duration_minutes
 from waybill.functions.money import raise_percent
-from waybill.operators.changes import DuplicateKeys
+from waybill.operators.changes import DuplicateKeys, fill_defaults
 from waybill.operators.referential import cascade_key_update
 from waybill.operators.versioning import resolve_concurrent
 from waybill.plans.audits import run_transport_audit
@@ -76,3 +76,20 @@ def test_every_file_of_a_table_has_the_declared_types(spark, scratch):
     good.withColumn("shipperid", F.col("shipperid").cast("int")).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "shippers", strict=True)
+
+
+def test_a_given_null_is_no_omitted_value(spark):
+    rows = spark.createDataFrame([(1, None, ["type"]), (2, None, []), (3, None, None), (4, "bus", ["type"])],
+                                 "id int, type string, given array<string>")
+    found = fill_defaults(rows, {"type": "not set", "seats": 0}, given="given")
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [
+        (1, None, 0), (2, "not set", 0), (3, "not set", 0), (4, "bus", 0)]
+
+
+def test_a_file_with_narrower_decimals_is_refused(spark, scratch):
+    path = f"{scratch}/order_details.parquet"
+    for money in ("decimal(19,2)", "decimal(9,2)"):
+        spark.range(3).selectExpr("id AS orderid", "id AS productid", f"cast(1 AS {money}) AS unitprice", "1 AS qty",
+                                  "cast(0 AS decimal(4,3)) AS discount").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match=r"decimal\(9,2\)"):
+        read_table(spark, scratch, "order_details", strict=True)

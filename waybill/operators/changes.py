@@ -38,15 +38,24 @@ def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     return target.unionByName(_conform(rows, target))
 
 
-def fill_defaults(rows: DataFrame, defaults: dict[str, object], types: dict[str, str] | None = None) -> DataFrame:
-    """Replace NULL in each defaulted column by its default; add absent defaulted columns.
-
-    Used where a NULL in a raw file means the value was omitted. A defaulted
-    column missing from ``rows`` is added holding its default, typed by
-    ``types`` (a Spark type name) or by the default value itself.
+def fill_defaults(rows: DataFrame, defaults: dict[str, object], types: dict[str, str] | None = None,
+                  given: str | None = None) -> DataFrame:
+    """Replace omitted values of each defaulted column by its default; add absent defaulted columns.
+
+    A NULL means that the value was omitted, unless the row says otherwise:
+    ``given`` names an array column with the columns that the row does supply,
+    whose NULLs then stay. That column is dropped. A defaulted column missing
+    from ``rows`` is added holding its default, typed by ``types`` (a Spark
+    type name) or by the default value itself.
     """
-    out = [F.coalesce(F.col(c), F.lit(defaults[c]).cast(rows.schema[c].dataType)).alias(c) if c in defaults
-           else F.col(c) for c in rows.columns]
+    def filled(c: str) -> Column:
+        default = F.lit(defaults[c]).cast(rows.schema[c].dataType)
+        if given:
+            supplied = F.coalesce(F.array_contains(given, c), F.lit(False))
+            return F.when(F.col(c).isNull() & ~supplied, default).otherwise(F.col(c)).alias(c)
+        return F.coalesce(F.col(c), default).alias(c)
+
+    out = [filled(c) if c in defaults else F.col(c) for c in rows.columns if c != given]
     for c, value in defaults.items():
         if c not in rows.columns:
             lit = F.lit(value)

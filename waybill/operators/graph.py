@@ -1,6 +1,6 @@
-"""Iterative graph jobs on tables: hierarchy roots and shortest reach.
+"""Iterative graph jobs on tables: hierarchy roots, sums over whole teams, and shortest reach.
 
-Both run as a loop of joins over whole tables. Each round is stored in the
+All run as a loop of joins over whole tables. Each round is stored in the
 shared checkpoint folder, so the plan stays one round deep and a lost
 executor recomputes at most one round. The number of rounds grows with the
 logarithm of the hierarchy depth (pointer jumping) or with the graph's
@@ -53,6 +53,47 @@ def hierarchy_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
 
 
+def team_sums(nodes: DataFrame, node: str, parent: str, values: list[str]) -> DataFrame:
+    """``(node, *values)``, each value summed over the node and everybody below it, each counted once.
+
+    In round ``k`` every node hands its sums to its ancestor ``2^k`` steps up,
+    which then covers twice as many levels, so a chain of length ``d`` takes
+    about ``log2(d)`` rounds and no list of all pairs is made. Members of a
+    cycle are all below each other: they share the sum of the whole cycle.
+    """
+    n = nodes.select(F.col(node).alias("id"), F.col(parent).alias("up"), *values)
+    edges = n.join(n.select(F.col("id").alias("up")).distinct(), "up", "left_semi").select("id", "up")
+    rings = _rings(hierarchy_roots(nodes, node, parent).where("top IS NULL").select(F.col(node).alias("id")).join(edges, "id"))
+    ups = cut_lineage(edges.join(rings.select("id"), "id", "left_anti"))
+    sums = cut_lineage(n.select("id", *values))
+    while not ups.isEmpty():
+        handed = ups.join(sums, "id").groupBy("up").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+        sums = cut_lineage(sums.join(handed.withColumnRenamed("up", "id"), "id", "left").select(
+            "id", *[(F.col(v) + F.coalesce(F.col(f"_{v}"), F.lit(0))).cast(n.schema[v].dataType).alias(v) for v in values]))
+        ups = cut_lineage(ups.join(ups.select(F.col("id").alias("up"), F.col("up").alias("next")), "up")
+                          .select("id", F.col("next").alias("up")))
+    whole = rings.join(sums, "id").groupBy("ring").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    shared = rings.join(whole, "ring").drop("ring")
+    return sums.join(shared, "id", "left").select(
+        F.col("id").alias(node), *[F.coalesce(F.col(f"_{v}").cast(n.schema[v].dataType), F.col(v)).alias(v) for v in values])
+
+
+def _rings(edges: DataFrame) -> DataFrame:
+    """``(id, ring)``: the members of cycles with the smallest id of their cycle.
+
+    Every node of ``edges`` (id, up) leads into a cycle. After as many steps as
+    there are nodes, each stands on its cycle, and together they cover it.
+    """
+    state = cut_lineage(edges.select("id", "up", F.least("id", "up").alias("ring")))
+    steps, count = 1, state.count()
+    while steps < count:
+        ahead = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("ring").alias("least"))
+        state = cut_lineage(state.join(ahead, "up").select(
+            "id", F.col("next").alias("up"), F.least("ring", "least").alias("ring")))
+        steps *= 2
+    return state.join(state.select(F.col("up").alias("id")).distinct(), "id", "left_semi").select("id", "ring")
+
+
 def reachable(edges: DataFrame, src: str, dst: str, origin: str) -> DataFrame:
     """``(node, hops)``: nodes reachable from ``origin`` over directed edges, with the fewest hops.
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_money, raise_percent
 from waybill.operators.changes import require_unique
-from waybill.operators.changes import require_unique
 from waybill.operators.integrity import RowRule, row_violations
 from waybill.session import cut_lineage
 
@@ -100,6 +99,25 @@ def prices_after(with_changes: DataFrame, key: str, price: str, batches: list[in
         _last_batch(F.col("_changes"), batches).cast("int").alias(stamp))
 
 
+def price_intervals(with_changes: DataFrame, key: str, price: str, batches: list[int]) -> DataFrame:
+    """Every price a row has had: ``(key, valid_from, valid_to, price)``, by the ``batches`` that touched it.
+
+    A price holds from batch ``valid_from`` (0 for the stored price) until
+    before ``valid_to`` (NULL for the latest one), so any past state of the
+    whole table is a filter on its history.
+    """
+    state = "array<struct<batch_id:int,price:decimal(19,2)>>"
+    chosen = F.filter("_changes", lambda c: c["batch_id"].isin(batches)) if batches else F.filter(
+        "_changes", lambda c: F.lit(False))
+    first = F.array(F.struct(F.lit(0).alias("batch_id"), F.col(price).alias("price"))).cast(state)
+    states = F.aggregate(chosen, first, lambda held, c: F.concat(held, F.array(F.struct(
+        c["batch_id"].alias("batch_id"), _apply_change(F.element_at(held, -1)["price"], c).alias("price")))).cast(state))
+    listed = with_changes.select(key, states.alias("states"))
+    return listed.select(key, "states", F.posexplode("states").alias("at", "state")).select(
+        key, F.col("state.batch_id").alias("valid_from"),
+        F.get("states", F.col("at") + 1)["batch_id"].alias("valid_to"), F.col("state.price").alias(price))
+
+
 def diff_tables(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     """``(key..., change)`` for keys added, removed or changed between two snapshots.
 

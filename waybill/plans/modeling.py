@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.operators.dependencies import minimal_dependencies
 from waybill.operators.modeling import dependency_breaks, lossless_check, normalize, rejoin
 from waybill.session import cut_lineage
 from waybill.sources.tables import Tables
@@ -88,3 +89,13 @@ def normalize_records(flat: DataFrame, entities: dict[str, list[str]], join_orde
     if back.subtract(original).limit(1).count() or original.subtract(back).limit(1).count():
         raise LossyDecomposition("rejoined entities differ from the flat records")
     return paths
+
+
+def find_functional_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the flat trip records determine which others, in their smallest form."""
+    t = Tables(spark, base_dir)
+    flat = (t.trips.join(t.routes, "route_id").join(t.vehicles, "vin")
+            .select("schedule_id", "route_id", "depart", "arrive", "distance", "vin", "model", "number_plate",
+                    "number_of_seats", "date_depart", "time_depart"))
+    found = minimal_dependencies(cut_lineage(flat.distinct()))
+    return spark.createDataFrame([(",".join(lhs), rhs) for lhs, rhs in found], "determinant string, dependent string")

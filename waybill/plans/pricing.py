@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.versioning import attach_changes, decide_batches, prices_after, resolve_concurrent
+from waybill.operators.versioning import (attach_changes, decide_batches, price_intervals, prices_after,
+                                          resolve_concurrent)
 from waybill.sources.writes import write_output
 
 
@@ -56,6 +57,18 @@ def price_state_as_of(products: DataFrame, changes: DataFrame, as_of_batch: int)
     return prices_after(staged, "productid", "unitprice", decision.accepted, stamp="batch_id")
 
 
+def price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every price of every product with the accepted batches between which it held."""
+    staged = attach_changes(products, changes, "productid")
+    return price_intervals(staged, "productid", "unitprice",
+                           decide_batches(staged, "unitprice", _batch_ids(changes)).accepted)
+
+
+def prices_at(history: DataFrame, batch: int) -> DataFrame:
+    """The prices after ``batch``, read from the history without replaying any batch."""
+    return history.where((F.col("valid_from") <= batch) & (F.col("valid_to").isNull() | (F.col("valid_to") > batch)))
+
+
 def apply_concurrent_product_changes(products: DataFrame, earlier: DataFrame, later: DataFrame,
                                      out_dir: str) -> DataFrame:
     """Apply two concurrent change sets to products; the earlier wins on products both touch.

@@ -205,3 +205,25 @@ SELECT orderid, custid, orderdate, latest_earlier_date,
        CAST(datediff('day', orderdate, latest_earlier_date) AS INTEGER) AS days_behind
 FROM m WHERE orderdate < latest_earlier_date
 """
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in the months after it."""
+    months = Tables(spark, base_dir).order_headers.where("custid IS NOT NULL AND orderdate IS NOT NULL").groupBy(
+        "custid").agg(F.collect_set(F.trunc("orderdate", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("share", F.col("customers") / size)
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH active AS (SELECT DISTINCT custid, CAST(date_trunc('month', orderdate) AS DATE) AS month FROM order_headers
+                WHERE custid IS NOT NULL AND orderdate IS NOT NULL),
+cohorts AS (SELECT custid, min(month) AS cohort_month FROM active GROUP BY custid),
+sizes AS (SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, count(*) AS customers,
+       count(*) / any_value(size) AS share
+FROM active JOIN cohorts USING (custid) JOIN sizes USING (cohort_month) GROUP BY ALL
+"""

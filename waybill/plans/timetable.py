@@ -1,4 +1,4 @@
-"""Reports on when trips are under way: clashing bookings of vehicles and drivers, and earliest arrivals.
+"""Trips in time: clashing bookings, earliest arrivals, how many are under way at once, and repeated timetables.
 
 A trip is under way from its departure until its route's duration has passed.
 Trips whose departure time or duration is unreadable, or whose route does not
@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.durations import duration_minutes
+from waybill.operators.changes import assign_ids
 from waybill.plans.transport import DURATION_SQL
-from waybill.session import cut_lineage
+from waybill.session import cut_lineage, output_dir
+from waybill.sources.published import TableFolder, publish_tables
 from waybill.sources.tables import Tables
 
 DAY = 86_400
@@ -127,3 +129,97 @@ journeys(town, arrival) AS (
 SELECT town, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(min(arrival)) AS arrival
 FROM journeys WHERE town <> 'Верхнедольск' GROUP BY town
 """
+
+
+def repeat_trips(folder: TableFolder, month: str = "2027-12", shift: int = 28) -> DataFrame:
+    """Schedule the trips of a month again ``shift`` days later and add them to the trips table.
+
+    Trips are left out if their route is not active, their vehicle is retired, or
+    the vehicle has a trip at that time already; of several for one vehicle and
+    time the one with the smallest id is repeated. The capacity is the vehicle's
+    seat count, and new ids follow the largest one in use. Only new files are
+    written. Returns the new trips.
+    """
+    slot = ["vin", "date_depart", "time_depart"]
+    with folder.change() as change:
+        routes, vehicles, trips = (change.read(name) for name in ("routes", "vehicles", "trips"))
+        first = F.to_date(F.lit(f"{month}-01"))
+        running = vehicles.where(~F.coalesce("decommissioned", F.lit(False))).groupBy("vin").agg(
+            F.max("number_of_seats").alias("tickets_available"))
+        again = (trips.where((F.col("date_depart") >= first) & (F.col("date_depart") < F.add_months(first, 1)))
+                 .drop("tickets_available").withColumn("date_depart", F.date_add("date_depart", shift))
+                 .join(routes.where("active").select("route_id"), "route_id", "left_semi").join(running, "vin")
+                 .join(trips.select(*slot), slot, "left_anti")
+                 .groupBy(*slot).agg(F.min_by(F.struct("schedule_id", "route_id", "driver_id", "tickets_available"),
+                                              "schedule_id").alias("trip")).select(*slot, "trip.*"))
+        taken = trips.select("schedule_id").union(change.read("tickets").select("schedule_id"))
+        new = assign_ids(again.withColumnRenamed("schedule_id", "old_id"), [F.col("old_id")], "schedule_id",
+                         taken.agg(F.max("schedule_id"))).select(*trips.columns)
+        change.add("trips", new)
+    return new
+
+
+def repeat_timetable(spark: SparkSession, base_dir: str, month: str = "2027-12", shift: int = 28) -> DataFrame:
+    """The trips that repeating a month's timetable adds to the trips table."""
+    names = ["trips", "routes", "vehicles", "tickets"]
+    return repeat_trips(publish_tables(spark, base_dir, output_dir(spark, "repeat-timetable"), names), month, shift)
+
+
+REPEAT_TIMETABLE_SQL = """
+WITH again AS (
+  SELECT s.schedule_id AS old_id, s.route_id, s.vin, s.date_depart + 28 AS date_depart, s.time_depart, s.driver_id,
+         v.number_of_seats AS tickets_available
+  FROM trips s JOIN vehicles v ON v.vin = s.vin AND NOT coalesce(v.decommissioned, false)
+  WHERE s.date_depart BETWEEN DATE '2027-12-01' AND DATE '2027-12-31'
+    AND s.route_id IN (SELECT route_id FROM routes WHERE active)),
+kept AS (
+  SELECT * FROM again a
+  WHERE NOT EXISTS (SELECT 1 FROM trips t WHERE t.vin = a.vin AND t.date_depart = a.date_depart
+                    AND t.time_depart = a.time_depart)
+  QUALIFY row_number() OVER (PARTITION BY vin, date_depart, time_depart ORDER BY old_id) = 1)
+SELECT (SELECT max(schedule_id) FROM (SELECT schedule_id FROM trips UNION ALL SELECT schedule_id FROM tickets))
+       + row_number() OVER (ORDER BY old_id) AS schedule_id,
+       route_id, vin, CAST(date_depart AS DATE) AS date_depart, time_depart, driver_id, tickets_available
+FROM kept
+"""
+
+
+def peak_fleet_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most trips under way at one time on each day on which trips start, and when that is first so.
+
+    Each trip counts from its start on every day it touches: departures and
+    arrivals are summed per moment, so a day is a running sum over its moments,
+    whatever the number of trips.
+    """
+    t = Tables(spark, base_dir)
+    trips = under_way(t.trips, t.routes).where("ends > starts")
+    steps = trips.select(F.explode(F.array(
+        F.struct(F.col("starts").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("ends").alias("at"), F.lit(-1).alias("step")))).alias("s")).select("s.*")
+    moments = steps.groupBy("at").agg(F.sum("step").alias("step")).withColumn("day", F.floor(F.col("at") / DAY))
+    # What each day begins with: the sum of all days before it, over one row per day.
+    days = moments.groupBy("day").agg(F.sum("step").alias("change"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    starting = trips.select(F.floor(F.col("starts") / DAY).alias("day")).distinct()
+    midnight = days.join(starting, "day").select("day", (F.col("day") * DAY).alias("at"), F.col("carried").alias("step"))
+    within = Window.partitionBy("day").orderBy("at")
+    running = (moments.join(starting, "day", "left_semi").select("day", "at", "step").union(midnight)
+               .groupBy("day", "at").agg(F.sum("step").alias("step")).withColumn("trips", F.sum("step").over(within)))
+    peak = running.groupBy("day").agg(F.max(F.struct("trips", (-F.col("at")).alias("early"))).alias("top"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return peak.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"),
+                       F.col("top.trips").alias("peak_trips"),
+                       F.timestamp_add("SECOND", -F.col("top.early"), epoch).alias("peak_start"))
+
+
+PEAK_FLEET_DEMAND_SQL = f"""
+WITH {_UNDER_WAY_SQL},
+run AS (SELECT starts, ends FROM under_way WHERE ends > starts),
+days AS (SELECT DISTINCT starts // 86400 AS day FROM run),
+moments AS (SELECT day, day * 86400 AS moment FROM days UNION SELECT starts // 86400, starts FROM run),
+counted AS (SELECT m.day, m.moment, count(*) AS n FROM moments m JOIN run r ON r.starts <= m.moment AND r.ends > m.moment GROUP BY ALL)
+SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS day, max(n) AS peak_trips,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(min(moment) FILTER (WHERE n = top)) AS peak_start
+FROM (SELECT *, max(n) OVER (PARTITION BY day) AS top FROM counted) GROUP BY day
+"""

@@ -9,9 +9,10 @@ upstream type into an error instead of silently widened or NULL values.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from waybill.sources.schemas import schema_of
 
@@ -31,8 +32,9 @@ def _types(schema: StructType) -> list[tuple[str, str]]:
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Raise :class:`SchemaMismatch` if the schema of any file in ``path`` differs from ``declared``.
 
-    Only Parquet footers are read, in a distributed job. Decimals that differ
-    in precision alone count as equal if the widest is the declared one.
+    Only Parquet footers are read, in a distributed job. Merging takes decimals
+    of different precision for the widest, so tables with decimals are also
+    compared file by file.
     """
     try:
         found = spark.read.option("mergeSchema", "true").parquet(path).schema
@@ -42,6 +44,13 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
         raise SchemaMismatch(f"{path}: its files disagree on the column types") from error
     if _types(found) != _types(declared):
         raise SchemaMismatch(f"{path}: declared {_types(declared)}, found {_types(found)}")
+    if any(isinstance(f.dataType, DecimalType) for f in declared):
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+        if len(files) > 1:
+            with ThreadPoolExecutor(16) as pool:
+                for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                    if _types(schema) != _types(declared):
+                        raise SchemaMismatch(f"{file}: declared {_types(declared)}, found {_types(schema)}")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = False) -> DataFrame:
@@ -100,14 +109,3 @@ def register_views(spark: SparkSession, base_dir: str, names=None) -> list[str]:
             registered.append(name)
     return registered
 
-
-def create_table(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Create ``name`` as an empty table with its declared schema unless it already exists.
-
-    An existing table is left as it is (write mode ``ignore``); returns its path.
-    """
-    from waybill.sources.schemas import schema_of
-
-    path = table_path(base_dir, name)
-    spark.createDataFrame([], schema_of(name)).write.mode("ignore").parquet(path)
-    return path
