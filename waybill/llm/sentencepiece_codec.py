@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: No piece continues past a character into the next space, so text between such places is encoded on its own.
-SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]*")
-#: Segments up to this length are remembered, and so many of them at most.
+#: Marks that most vocabularies never join to the letter before them.
+MARKS = ".,;:!?"
+LETTER = r"[^\W\d_]"
+#: Segments up to this length are remembered, so many of them in each of two generations, and as many pairs of pieces.
 SHORT = 48
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 SCHEMA = "doc_id bigint, n_ids bigint, ids array<int>, ids_crc32 bigint, restored boolean"
 
@@ -55,9 +56,21 @@ class Codec:
         self.raw = {i: piece.replace(SPACE, " ").encode() for piece, i in self.pieces.items()}
         self.raw |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.longest = max(map(len, self.pieces))
+        # By their last three characters, the lengths that pieces can have, longest first.
+        tails: dict[str, set[int]] = {}
+        for piece in self.pieces:
+            if len(piece) > 2:
+                tails.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self.lengths = {tail: sorted(sizes, reverse=True) for tail, sizes in tails.items()}
+        # No piece goes on past a character into the next space, nor past a letter into these marks, so the text
+        # between such places is encoded on its own.
+        marks = "".join(m for m in MARKS if not re.search(LETTER + re.escape(m), "\n".join(self.pieces))) or SPACE
+        rest = f"[^{SPACE}{marks}]*(?:(?<!{LETTER})[{marks}][^{SPACE}{marks}]*)*"
+        self.segments = re.compile(f"{SPACE}+{rest}|[{marks}]{rest}" if marks != SPACE else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self.halves: dict[str, tuple[str, str]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def last_merge(self, piece: str) -> tuple[str, str]:
         """The two parts whose merging made a piece, last of all merges in it."""
@@ -95,11 +108,14 @@ class Codec:
 
     def stream(self, segment: str) -> Iterator[str]:
         """The pieces of a segment, each given out as soon as no later character can change it."""
-        pieces, follows, last, done = self.pieces, self.follows, {0: ""}, 0
+        pieces, follows, lengths, last, done = self.pieces, self.follows, self.lengths, {0: ""}, 0
         for end in range(1, len(segment) + 1):
-            for begin in range(max(done, end - self.longest), end):
+            for size in lengths.get(segment[end - 3:end], (2, 1)) if end > 2 else (2, 1):
+                begin = end - size
+                if begin < done:
+                    continue
                 piece = segment[begin:end]
-                if piece in pieces or end - begin == 1:
+                if size == 1 or piece in pieces:
                     fits = not begin or follows.get((last[begin], piece))
                     if fits or fits is None and self.may_follow(last[begin], piece):
                         last[end] = piece
@@ -130,17 +146,16 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        out = []
-        for segment in SEGMENT.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = self.known.get(segment)
-            if ids is None:
-                ids = self._ids(segment)
-                if len(segment) <= SHORT:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[segment] = ids
-            out.append(ids)
-        return b"".join(out)
+        if not text:
+            return b""
+        known, segments = self.known, self.segments(SPACE + text.replace(" ", SPACE))
+        for segment in set(segments).difference(known):
+            ids = self.older.get(segment)
+            known[segment] = self._ids(segment) if ids is None else ids
+        out = b"".join(map(known.__getitem__, segments))
+        if len(known) > REMEMBERED:
+            self.known, self.older = {}, known
+        return out
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; the space that encoding puts first is taken off."""
