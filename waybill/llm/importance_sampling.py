@@ -12,9 +12,10 @@ like the target stay, and the sample holds as many others as their weights
 allow.
 
 New words make any document a little less like the target, and in a long one
-that adds up. So a document with more than a certain number of words and pairs
-weighs as much as that many of its average ones. The number is the one at which
-target documents that the model wasn't trained on keep their place.
+that adds up. So the sum over a document's n words and pairs is scaled by
+L / (L + n): it grows with the length at first, and approaches that of L average
+ones. L is the number at which target documents that the model wasn't trained on
+keep their place.
 
 Defined results: a NULL or empty text has weight 1. Equal rows are drawn or
 rejected together. Without target documents all weights are 1 and everything
@@ -44,8 +45,8 @@ SLACK = 5.0
 HELD_OUT = 5
 #: Share of held-out documents that may be worse than half the slack, as labels can be wrong.
 MISLABELLED = 0.02
-#: Words per bucket that the prior of the target model counts for.
-PRIOR = 100
+#: Share of the target's words that the prior of its model counts for, so a corpus of any size is judged alike.
+PRIOR = 0.4
 SEED = 20
 
 #: Letters and digits, other visible characters, and white space fall into classes of their own.
@@ -54,7 +55,7 @@ KINDS = ALPHANUMERIC.astype(np.int8) + NOT_SPACE
 
 @dataclass
 class Model:
-    """Per bucket, the logarithm of its share in good documents over that in all; and the length from which averages count."""
+    """Per bucket, the logarithm of its share in good documents over that in all; and the length L of the scaling."""
 
     ratios: np.ndarray
     length: float = np.inf
@@ -63,7 +64,7 @@ class Model:
         """The logarithm of each text's weight, and its number of words and pairs."""
         found, owner = buckets(texts)
         sizes = texts.counts(owner)
-        return texts.counts(owner, self.ratios[found]) * np.minimum(1, self.length / np.maximum(sizes, 1)), sizes
+        return texts.counts(owner, self.ratios[found]) / (1 + sizes / self.length), sizes
 
 
 def buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +106,7 @@ def train(documents: DataFrame, labels: DataFrame, max_target: int = MAX_TARGET)
         return Model(np.zeros(1 << BITS))
     every = (total[0] + 1) / (total[0] + 1).sum()
     # The share in all documents serves as the prior, so that a bucket without evidence weighs nothing.
-    prior = PRIOR << BITS
+    prior = PRIOR * total[1].sum()
     target = (total[1] + every * prior) / (total[1].sum() + prior)
     model = Model(np.log(target / every))
     held = documents.select("doc_id", "text").join(F.broadcast(good.where("not good")), "doc_id")
@@ -122,7 +123,7 @@ def longest(held: DataFrame, model: Model) -> float:
                 weights, sizes = model.weigh(texts)
                 low = weights < -SLACK / 2
                 out = np.full(len(texts), np.inf)
-                out[low] = -SLACK / 2 * sizes[low] / weights[low]
+                out[low] = SLACK / 2 * sizes[low] / (-weights[low] - SLACK / 2)
                 yield pa.RecordBatch.from_arrays([pa.array(out)], names=["length"])
 
     found = np.sort(held.mapInArrow(limits, "length double").toArrow()["length"].to_numpy())
