@@ -10,7 +10,7 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -222,20 +222,36 @@ def test_scores_follow_the_definition(spark, documents):
     pairs = Counter()
     for (a, b, _), n in triples.items():
         pairs[a, b] += n
+    arcs = defaultdict(dict)
+    for (a, b, x), n in triples.items():
+        if n >= 2:
+            arcs[a, b][x] = n - 0.75
     total, size = sum(counts.values()), len(counts)
     for r in lm_scoring.score_documents(rows).collect():
         t = tokens[r.doc_id]
         root = [np.log10((counts[x] + 0.5) / (total + 0.5 * (size + 1))) for x in t]
         score = 0.0
         for a, b, x, low in zip([0, 0, *t], [0, *t], t, root):
-            arcs = {k[2]: n - 0.75 for k, n in triples.items() if k[:2] == (a, b) and n >= 2} if len(t) < 100 else None
-            if arcs is None:
-                score = None
-                break
-            mass = pairs[a, b] or 1
-            score += np.log10(arcs[x] / mass) if x in arcs else np.log10(1 - sum(arcs.values()) / mass) + low
+            known, mass = arcs.get((a, b), {}), pairs[a, b] or 1
+            score += np.log10(known.get(x, 0) / mass + (1 - sum(known.values()) / mass) * 10 ** low)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(counts[x] > 0 for x in t), total)
-        assert r.base_score == pytest.approx(sum(root)) and (score is None or r.score == pytest.approx(score, rel=1e-4))
+        assert r.base_score == pytest.approx(sum(root)) and r.score == pytest.approx(score, rel=1e-4)
+
+
+def test_probabilities_after_a_pair_sum_to_one(spark):
+    learned = ["x y a", "x y a", "x y b", "x y b", "x y b", "x y c", "d"]
+    after = ["a", "b", "c", "d", "x", "y", "", "unseen"]  # the end of the text and one new word complete the vocabulary
+    rows = [(i, t, True) for i, t in enumerate(learned)] + [(100 + i, f"x y {w}", False) for i, w in enumerate(after)]
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(
+        spark.createDataFrame(rows, "doc_id bigint, text string, trains boolean")).collect()}
+    # P(x y w end) = P(x) P(y | x) P(w | x y) P(end | y w); the last factor is that of a state or of the root.
+    counts = Counter(w for t in learned for w in [*t.split(), None])
+    total, size = sum(counts.values()), len(counts)
+    share = lambda w: (counts[w] + 0.5) / (total + 0.5 * (size + 1))
+    begin = (5.25 / 7 + (1 - 5.25 / 7) * share("x")) * (5.25 / 6 + 0.75 / 6 * share("y"))
+    last = {"a": 1.25 / 2 + 0.75 / 2 * share(None), "b": 2.25 / 3 + 0.75 / 3 * share(None)}
+    each = [10 ** found[100 + i] / begin / (last.get(w, share(None)) if w else 1) for i, w in enumerate(after)]
+    assert sum(each) == pytest.approx(1, rel=1e-4)
 
 
 def test_new_words_with_similar_hashes_get_no_arc(spark):

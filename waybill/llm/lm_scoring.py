@@ -1,12 +1,13 @@
 """Language-model scores of documents.
 
 The model is a backoff automaton. Its states are the root and every pair of
-words after which some word was seen at least twice. From a pair, an arc leads
-on for each such word, with its discounted probability; for all other words a
-failure arc leads to the root, with the probability mass that is left. At the
-root every word has its smoothed frequency. A text is read once from left to
-right: the state follows from the last two words, and each step adds the
-logarithm of its arcs.
+words after which some word was seen at least twice. From a pair, a failure arc
+with the probability mass that discounting leaves leads to the root, where every
+word has its smoothed frequency; the words seen after the pair have arcs of
+their own, which add their discounted frequency to that. So the probabilities of
+all words sum to 1 in every state. A text is read once from left to right: the
+state follows from the last two words, and each step adds the logarithm of its
+probability.
 
 Both the counts and the arcs grow with the corpus, so no task holds them all.
 Documents are packed into blocks of bounded size. Each block asks for the
@@ -33,7 +34,9 @@ from waybill.llm.textarrays import NOT_SPACE, mix, pack, span_hashes
 from waybill.session import cut_lineage
 
 #: Text in one block; a longer document forms a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: N-grams are summed up by bucket; there is one bucket for so many blocks.
+BLOCKS_PER_BUCKET = 2
 #: Added to every count at the root, and taken from every count on an arc.
 ADDED, DISCOUNT = 0.5, 0.75
 #: Times a word must follow a pair to get an arc.
@@ -101,6 +104,12 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending distinct keys, and the place of every key among them."""
+    found, place = np.unique(keys, return_inverse=True)
+    return found, place.astype(np.int32)
+
+
 class Tokens:
     """The tokens of a block: their documents, their distinct words, and their distinct triples of words."""
 
@@ -110,22 +119,26 @@ class Tokens:
         raw = pa.decompress(row["text"], decompressed_size=row["raw_size"], codec="zstd", asbytes=True)
         ends = np.cumsum(np.frombuffer(row["sizes"], np.int64))
         texts = pack([raw[a:b] for a, b in zip(np.append(0, ends[:-1]), ends)], lower=True)
+        del raw
         starts, stops = texts.spans(NOT_SPACE)
         owner = texts.owner(starts)
         counts = texts.counts(owner) + 1
         last = np.cumsum(counts) - 1
         hashes = np.full(int(counts.sum()), END)
         hashes[np.arange(len(starts)) + owner] = span_hashes(texts.buffer, starts, stops)
+        del texts, starts, stops, owner
         first = last - counts + 1
         before = np.append(START, hashes[:-1])
         before[first] = START
         earlier = np.append(START, before[:-1])
         earlier[first] = START
-        pair = mix(mix(earlier) + before) >> np.uint64(64 - PAIR_BITS)
-        self.owner = np.repeat(np.arange(len(counts)), counts)
-        self.words, self.word_of = np.unique(hashes, return_inverse=True)
-        self.triples, self.triple_of = np.unique(pair << np.uint64(WORD_BITS) | hashes >> np.uint64(64 - WORD_BITS),
-                                                    return_inverse=True)
+        triples = mix(mix(earlier) + before) >> np.uint64(64 - PAIR_BITS) << np.uint64(WORD_BITS)
+        triples |= hashes >> np.uint64(64 - WORD_BITS)
+        del earlier, before
+        self.owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        self.words, self.word_of = _distinct(hashes)
+        del hashes
+        self.triples, self.triple_of = _distinct(triples)
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -167,30 +180,29 @@ def _sum_up(requests: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 
 
 def weigh_arcs(triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each triple, the logarithm of its arc, or the negated logarithm of its pair's failure arc.
+    """For each triple, the probability that its own arc adds, and the weight of its pair's failure arc.
 
-    A pair without arcs is no state: its triples get 0, as the step begins at the root.
+    A pair without arcs is no state: its triples get 0 and 1, as the step begins at the root.
     """
     if not len(triples):
-        return np.empty(0, np.float32)
+        return np.empty((2, 0), np.float32)
     new = np.append(True, np.diff(triples >> np.uint64(WORD_BITS)) != 0)
     pair, heads = np.cumsum(new) - 1, np.flatnonzero(new)
     seen = np.maximum(np.add.reduceat(counts, heads), 1)
     arcs = np.where(counts >= LEAST, counts - DISCOUNT, 0) / seen[pair]
-    left = 1 - np.add.reduceat(arcs, heads)
-    return np.where(arcs > 0, np.log10(np.where(arcs > 0, arcs, 1)), -np.log10(left)[pair]).astype(np.float32)
+    return np.stack([arcs, (1 - np.add.reduceat(arcs, heads))[pair]]).astype(np.float32)
 
 
 def _answer(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     _, counts, place = _sum_up([_unpack_keys(r["words"], r["n_words"]) for r in rows])
     triples, seen, triple_place = _sum_up([_unpack_keys(r["triples"], r["n_triples"]) for r in rows])
-    words, arcs = counts[place].astype(np.uint32), weigh_arcs(triples, seen)[triple_place]
+    words, arcs = counts[place].astype(np.uint32), weigh_arcs(triples, seen)[:, triple_place]
     out, a, b = [], 0, 0
     for k, r in enumerate(rows):
         out.append({"bucket": r["bucket"], "block": r["block"], "tokens": 0 if k else int(counts.sum()),
                     "vocabulary": 0 if k else int((counts > 0).sum()), "words": _squeeze(words[a:a + r["n_words"]]),
-                    "triples": _squeeze(arcs[b:b + r["n_triples"]])})
+                    "triples": _squeeze(np.ascontiguousarray(arcs[:, b:b + r["n_triples"]]))})
         a, b = a + r["n_words"], b + r["n_triples"]
     return pa.Table.from_pylist(out, schema=_arrow(REPLIES))
 
@@ -204,9 +216,10 @@ def _score(total: int, vocabulary: int):
         for row in blocks.to_pylist():
             tokens = Tokens(row)
             counts = np.concatenate([np.frombuffer(_open(r["words"]), np.uint32) for r in answers])[tokens.word_of]
-            arcs = np.concatenate([np.frombuffer(_open(r["triples"]), np.float32) for r in answers])[tokens.triple_of]
-            root = np.log10((counts + ADDED) / (total + ADDED * (vocabulary + 1)))
-            steps = np.where(arcs < 0, arcs, root - arcs)
+            arcs = np.concatenate([np.frombuffer(_open(r["triples"]), np.float32).reshape(2, -1) for r in answers], 1)
+            own, left = arcs[:, tokens.triple_of]
+            share = (counts + ADDED) / (total + ADDED * (vocabulary + 1))
+            root, steps = np.log10(share), np.log10(own + left * share)
             per_text = lambda values=None: np.bincount(tokens.owner, values, len(tokens))
             parts.append(pa.table({
                 "doc_id": pa.array(tokens.ids, mask=tokens.ids == NO_ID), "held_out": ~tokens.trains, "n_tokens": per_text(),
@@ -231,7 +244,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("trains", F.lit(False)), "text")
     blocks = cut_lineage(rows.mapInArrow(_to_blocks, BLOCKS))
-    buckets = max(1, blocks.count())
+    buckets = max(1, -(-blocks.count() // BLOCKS_PER_BUCKET))
     requests = blocks.mapInArrow(_ask(buckets), REQUESTS)
     replies = cut_lineage(requests.groupBy("bucket").applyInArrow(_answer, REPLIES))
     total, vocabulary = replies.agg(F.sum("tokens"), F.sum("vocabulary")).first()
