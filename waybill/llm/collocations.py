@@ -25,12 +25,14 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from waybill.llm.textarrays import byte_class, mix, slices, span_hashes
-from waybill.session import output_dir
+from waybill.session import cut_lineage, output_dir
 from waybill.sources.writes import remove_own
 
 MIN_COUNT = 30
@@ -47,7 +49,8 @@ WORD = ~byte_class(b" \t.,;:!?\n\v\f\r")
 MARK = byte_class(b".,;:!?\n\v\f\r")
 STREAM = ("shard int, lang string, n_words bigint, tokens array<bigint>, "
           "vocabulary array<struct<key:bigint,word:string,count:bigint>>")
-COUNTS = "key bigint, n int, head bigint, tail bigint, count bigint"
+#: A phrase is told by all its words but the last (``head``) and its ``last`` word; a single word is its own head.
+COUNTS = "n int, head bigint, last bigint, count bigint"
 STATE = f"{COUNTS}, since int"
 
 
@@ -88,16 +91,27 @@ def _stream(shard: int, lang: str, buffer: np.ndarray, starts: np.ndarray, ends:
                                       names=["shard", "lang", "n_words", "tokens", "vocabulary"])
 
 
+def join_key(head: np.ndarray, last: np.ndarray, n: int | np.ndarray) -> np.ndarray:
+    """The key of the phrase of ``n`` words that a word makes with the phrase before it."""
+    return mix(mix(head + np.asarray(n, np.uint64)) + last)
+
+
+@F.pandas_udf(LongType())
+def phrase_key(head: pd.Series, last: pd.Series, n: pd.Series) -> pd.Series:
+    key = join_key(head.to_numpy(np.int64).view(np.uint64), last.to_numpy(np.int64).view(np.uint64), n.to_numpy(np.uint64))
+    return pd.Series(key.view(np.int64)).where(n.to_numpy() > 1, head.to_numpy())
+
+
 def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bit = keys >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def count_phrases(tokens: np.ndarray, reached: np.ndarray, done: np.ndarray | None, longest: int = LONGEST
-                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Count the active phrases of one row: those with both parts in ``reached``, but not both in ``done``.
 
-    Yields for each length the phrases' keys, the keys of their two parts, and counts.
+    Yields for each length the phrases' heads, their last words, and counts.
     """
     at, keys = np.flatnonzero(tokens), tokens[tokens != 0]
     for n in range(2, longest + 1):
@@ -105,10 +119,10 @@ def count_phrases(tokens: np.ndarray, reached: np.ndarray, done: np.ndarray | No
         # Parts side by side, both frequent; a part that begins at a gap has no neighbour.
         first = np.flatnonzero(in_reached[:-1] & in_reached[1:] & (at[1:] == at[:-1] + 1))
         heads, tails, last = keys[first], keys[first + 1], tokens[at[first] + n - 1]
-        whole = mix(mix(heads + np.uint64(n)) + last)
+        whole = join_key(heads, last, n)
         active = slice(None) if done is None else ~(_has(done, heads) & _has(done, tails))
-        found, where, counts = np.unique(whole[active], return_index=True, return_counts=True)
-        yield n, found, heads[active][where], tails[active][where], counts
+        _, where, counts = np.unique(whole[active], return_index=True, return_counts=True)
+        yield n, heads[active][where], last[active][where], counts
         at, keys = at[first], whole
 
 
@@ -119,10 +133,10 @@ def _scan(stream: DataFrame, reached, done) -> DataFrame:
         for batch in batches:
             for row in batch.column(0):
                 tokens = row.values.to_numpy().view(np.uint64)
-                for n, *keys, counts in count_phrases(tokens, reached.value, done and done.value):
-                    key, head, tail = (pa.array(k.view(np.int64)) for k in keys)
-                    yield pa.RecordBatch.from_arrays([key, pa.array(np.full(len(key), n, np.int32)), head, tail,
-                                                      pa.array(counts)], names=["key", "n", "head", "tail", "count"])
+                for n, head, last, counts in count_phrases(tokens, reached.value, done and done.value):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(head), n, np.int32)), pa.array(head.view(np.int64)),
+                         pa.array(last.view(np.int64)), pa.array(counts)], names=["n", "head", "last", "count"])
 
     return stream.select("tokens").mapInArrow(count, COUNTS)
 
@@ -131,7 +145,7 @@ def _bitmap(state: DataFrame, min_count: int, longest: int, bits: int) -> tuple[
     """How many phrases have reached the threshold and can be parts of longer ones, and their bitmap."""
     bit = F.shiftrightunsigned("key", 64 - bits) + 1
     parts = (state.where((F.col("count") >= min_count) & (F.col("n") < longest))
-             .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+             .select(phrase_key("head", "last", "n").alias("key")).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
              .agg(F.count("*").alias("phrases"), F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
     bitmap, phrases = np.zeros((1 << bits) // 8, np.uint8), 0
     for row in parts.toLocalIterator():
@@ -144,8 +158,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All words and all longer phrases with at least ``min_count`` occurrences, and the number of words per language.
 
-    A word has its ``key``, text and language; a phrase has its ``key`` and the keys of all its words but the last
-    (``head``) and but the first (``tail``).
+    A word has its ``key``, text and language; a phrase has the keys of all its words but the last (``head``) and of
+    its ``last`` word.
     """
     spark = documents.sparkSession
     sc = spark.sparkContext
@@ -166,14 +180,13 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
             parts.append(_scan(shard, bitmaps[visit - 1], done).selectExpr("*", f"{visit} as since"))
         if visit < shards:
             parts.append(shard.select(F.inline("vocabulary")).selectExpr(
-                "key", "1 as n", "cast(null as bigint) as head", "cast(null as bigint) as tail", "count", "0 as since"))
+                "1 as n", "key as head", "0L as last", "count", "0 as since"))
         if state is not None:
             parts.append(state)
         counts = parts[0]
         for part in parts[1:]:
             counts = counts.unionByName(part)
-        counts = counts.groupBy("key").agg(
-            *[F.min(c).alias(c) for c in ("n", "head", "tail")], F.sum("count").alias("count"), F.min("since").alias("since"))
+        counts = counts.groupBy("n", "head", "last").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
         # After a full cycle a count is final, and what is below the threshold then can go.
         counts = counts.where((F.col("count") >= min_count) | (F.col("since") + shards > visit + 1))
         counts.write.parquet(f"{folder}/counts-{visit}")
@@ -186,9 +199,10 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
     # Stored by length, so that Spark knows how small the tables are that it joins below.
     state.where(F.col("count") >= min_count).drop("since").write.partitionBy("n").parquet(f"{folder}/phrases")
     phrases = spark.read.schema(COUNTS).parquet(f"{folder}/phrases")
-    words = (streams.select("lang", F.inline("vocabulary")).drop("count").join(phrases.where("n = 1"), "key")
+    frequent = phrases.where("n = 1").select(F.col("head").alias("key"), "count")
+    words = (streams.select("lang", F.inline("vocabulary")).drop("count").join(frequent, "key")
              .groupBy("key", "count").agg(F.min("lang").alias("lang"), F.min("word").alias("word")))
-    return words, phrases.where("n > 1"), totals
+    return cut_lineage(words), phrases.where("n > 1"), totals
 
 
 def score_phrases(words: DataFrame, phrases: DataFrame, longest: int = LONGEST) -> DataFrame:
@@ -198,16 +212,20 @@ def score_phrases(words: DataFrame, phrases: DataFrame, longest: int = LONGEST)
     occurrences of the phrase and of both parts; the lowest-scoring cut counts.
     """
     counts = F.array("count")
-    level = words.select("key", "lang", F.col("word").alias("phrase"), counts.alias("heads"),
-                                          counts.alias("tails"))
+    level = words.select("key", "key", "lang", F.col("word").alias("phrase"), counts.alias("heads"),
+                         counts.alias("tails")).toDF("key", "tail", "lang", "phrase", "heads", "tails")
     levels = []
     for n in range(2, longest + 1):
-        head = level.select(F.col("key").alias("head"), "lang", "phrase", "heads")
-        tail = level.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"), "tails")
-        level = phrases.where(F.col("n") == n).select("key", "n", "head", "tail", "count").join(head, "head").join(
-            tail, "tail").select("key", "lang", "n", F.concat_ws(" ", "phrase", "last").alias("phrase"),
-                                 F.concat("heads", counts).alias("heads"), F.concat("tails", counts).alias("tails"),
-                                 F.col("count").alias("a"))
+        # The tail of a phrase, all words but the first, is the tail of its head with the last word.
+        before = level.select(F.col("key").alias("head"), F.col("tail").alias("middle"), "lang", "phrase", "heads")
+        tail = F.col("last") if n == 2 else phrase_key("middle", "last", F.lit(n - 1))
+        joined = phrases.where(F.col("n") == n).join(before, "head").withColumn("tail", tail)
+        behind = level.select(F.col("key").alias("tail"), F.substring_index("phrase", " ", -1).alias("word"), "tails")
+        level = joined.join(behind, "tail").select(
+            phrase_key("head", "last", "n").alias("key"), "tail", "head", "lang", "n",
+            F.concat_ws(" ", "phrase", "word").alias("phrase"), F.concat("heads", counts).alias("heads"),
+            F.concat("tails", counts).alias("tails"), F.col("count").alias("a"))
+        level = cut_lineage(level)  # the next level reads it twice
         levels.append(level)
     every = levels[0]
     for level in levels[1:]:
@@ -217,17 +235,19 @@ def score_phrases(words: DataFrame, phrases: DataFrame, longest: int = LONGEST)
         'score', cast(2000000 as decimal(7, 0)) * cast(a as decimal(19, 0))
                  div cast(heads[k - 1] + tails[n - k - 1] as decimal(19, 0)),
         'k', k, 'l', heads[k - 1], 'r', tails[n - k - 1])))""")
-    return every.withColumn("cut", cut).select("key", "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    return every.withColumn("cut", cut).select(
+        "key", "head", "tail", "n", "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def collocations(documents: DataFrame, top: int = TOP, min_count: int = MIN_COUNT,
                  contained_percent: int = CONTAINED_PERCENT, shards: int = SHARDS) -> DataFrame:
     """The ``top`` phrases of each language by score, without those that mostly occur inside a longer one."""
     words, phrases, totals = frequent_phrases(documents, min_count, shards=shards)
+    scored = score_phrases(words, phrases)
     # A phrase that makes up most of a part of a part makes up most of the part in between, too.
-    longer = phrases.where("n > 2").select(F.explode(F.array("head", "tail")).alias("key"), "count")
-    longer = longer.groupBy("key").agg(F.max("count").alias("longer"))
-    kept = score_phrases(words, phrases).join(longer, "key", "left").where(
+    longer = (scored.where("n > 2").select(F.explode(F.array("head", "tail")).alias("key"), "a")
+              .groupBy("key").agg(F.max("a").alias("longer")))
+    kept = scored.drop("n").join(longer, "key", "left").where(
         f"longer is null or cast(100 as decimal(3, 0)) * longer < {contained_percent} * cast(a as decimal(19, 0))")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
