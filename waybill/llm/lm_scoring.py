@@ -34,7 +34,7 @@ from waybill.llm.textarrays import NOT_SPACE, mix, pack, span_hashes
 from waybill.session import cut_lineage
 
 #: Text in one block; a longer document forms a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 #: N-grams are summed up by bucket; there is one bucket for so many blocks.
 BLOCKS_PER_BUCKET = 2
 #: Added to every count at the root, and taken from every count on an arc.
