@@ -9,7 +9,8 @@ reported.
 Defined results: turns are in order of ``turn``, those with equal or NULL
 numbers in order of number, role and text. Repeated rows are repeated turns. A
 NULL text or role counts as empty. Conversations are formatted whole, so a
-task needs memory for its longest conversation. Other columns are ignored.
+task needs memory for its longest conversation, and time that grows with its
+length times its number of turns. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ Template = Callable[[list[Turn]], str]
 
 #: Stands for a turn's text while its place is looked for.
 PROBE = "\ue000\ue001"
-#: Conversations with more turns are rendered with short histories, and checked against one full rendering.
-LONG = 32
 
 SCHEMA = ("conv_id bigint, formatted string, rewrites_history boolean, "
           "texts array<struct<role: string, begin: int, end: int>>")
@@ -61,36 +60,21 @@ def read_turns(formatted: str) -> list[Turn]:
             for role, text in _TURN.findall(formatted)]
 
 
-def _next_turn(history: list[Turn], before: str, turn: Turn, template: Template) -> tuple[str, int, int] | None:
-    """What a turn adds to the output and where its text lies in that; None if it changes earlier output."""
-    after, probed = template([*history, turn]), template([*history, (turn[0], PROBE)])
-    if not after.startswith(before) or not probed.startswith(before):
-        return None
-    added, header = after[len(before):], probed.find(PROBE, len(before)) - len(before)
-    if header < 0:
-        return added, len(added), len(added)
-    return added, header, len(added) - (len(probed) - len(before) - header - len(PROBE))
-
-
 def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int]] | None]:
-    """The formatted conversation and the span of each turn's text, or None if the template rewrites history."""
-    whole = template(turns)
-    # Most templates look back a turn or so: if short histories give the same output, they give the spans too.
-    for short in ([True, False] if len(turns) > LONG else [False]):
-        out, spans = [template([])], []
-        at = len(out[0])
-        for k, turn in enumerate(turns):
-            history = [turns[0], turns[k - 1]] if short and k > 1 else turns[:k]
-            before = template(history) if short else "".join(out) if k < 2 else before + out[-1]
-            step = _next_turn(history, before, turn, template)
-            if step is None:
-                break
-            out.append(step[0])
-            spans.append((at + step[1], at + step[2]))
-            at += len(step[0])
-        if len(spans) == len(turns) and "".join(out) == whole:
-            return whole, spans
-    return whole, None
+    """The formatted conversation and the span of each turn's text, or None if the template rewrites history.
+
+    Each turn is rendered behind all turns before it: with its own text, which must only add to the output so far,
+    and with a probe, which shows where in the addition the text lies.
+    """
+    before, spans = template([]), []
+    for k, (role, _) in enumerate(turns):
+        after, probed = template(turns[:k + 1]), template([*turns[:k], (role, PROBE)])
+        if not after.startswith(before) or not probed.startswith(before):
+            return template(turns), None
+        begin = probed.rfind(PROBE, len(before))
+        spans.append((begin, len(after) - (len(probed) - begin - len(PROBE))) if begin >= 0 else (len(after), len(after)))
+        before = after
+    return before, spans
 
 
 def format_conversations(rows: DataFrame, template: Template = marked_turns) -> DataFrame:
