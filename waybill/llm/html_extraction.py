@@ -1,6 +1,7 @@
 """Main text of web pages.
 
-A page's block elements form a tree. Each is part of the main text or not; what
+A page's block elements form a tree, together with those inside a line whose
+names speak of adverts or actions. Each is part of the main text or not; what
 speaks for either are its tag, the words in its class, id and role, and how
 much of its text is links, and it tends to agree with the element around it.
 These potentials are trained on labelled pages. Messages passed up and down the
@@ -14,13 +15,16 @@ order. Scripts, styles, controls and markup are never text. A page that is
 NULL, empty or without main text gives an empty text. Damaged markup is read as
 far as possible: what is never closed ends with the element around it, and a
 control or other silent element already where the next block begins. Only an
-unclosed script, style, textarea or title lasts to the end of the page. Columns
-other than those named are ignored.
+unclosed script, style, textarea, title or comment, and a tag without its
+closing bracket, last to the end of the page. Elements nested deeper than
+:data:`DEEPEST` count as children of the one at that depth, so the time for a
+page grows with its length alone. Columns other than those named are ignored.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -39,12 +43,17 @@ thead tr ul""".split())
 #: Elements whose content isn't text of the page: those that hold no markup, and others.
 RAW = "script|style|textarea|title"
 SILENT = frozenset("noscript template svg math iframe object canvas audio video select button".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Purposes for which an element inside a line is judged by itself.
+INLINE = frozenset((".advert", ".action"))
+#: How deep a page's tree gets; browsers stop at the same depth.
+DEEPEST = 512
 #: Elements that end when one of these begins right inside them; ``p`` ends with any block.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 _ATTRIBUTES = r"""(?>"[^"]*"|'[^']*'|[^>])*+"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
-                     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+                     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _MARK = re.compile(r'data-main="([01])"')
 
@@ -64,7 +73,10 @@ _WHOLE = {"ad", "ads", "nav", "toc", "form", "text", "page", "body", "main", "po
 
 @dataclass
 class Forest:
-    """Elements of many pages. ``parent`` is -1 for roots; ``texts`` has (page, element, text) in page order."""
+    """Elements of many pages. ``parent`` is -1 for roots.
+
+    ``texts`` has each block of text in page order: its page, and its parts with the element that each stands in.
+    """
 
     parent: list[int] = field(default_factory=list)
     depth: list[int] = field(default_factory=list)
@@ -72,10 +84,12 @@ class Forest:
     marks: list[bool] = field(default_factory=list)
     length: list[int] = field(default_factory=list)
     linked: list[int] = field(default_factory=list)
-    texts: list[tuple[int, int, str]] = field(default_factory=list)
+    texts: list[tuple[int, list[tuple[int, str]]]] = field(default_factory=list)
 
     def add(self, parent: int, tag: str, attributes: str) -> int:
         mark = _MARK.search(attributes) if "data-main" in attributes else None
+        if parent >= 0 and self.depth[parent] == DEEPEST:
+            parent = self.parent[parent]
         self.parent.append(parent)
         self.depth.append(self.depth[parent] + 1 if parent >= 0 else 0)
         self.traits.append(traits(tag, attributes) if attributes else (tag,))
@@ -125,25 +139,51 @@ def _silent_ends(tags: list[re.Match], size: int) -> dict[int, tuple[int, int]]:
     return ends
 
 
+class OpenElements:
+    """The elements around the place that is being read, the innermost last, with their numbers in the forest."""
+
+    def __init__(self, root: int):
+        self.tags, self.numbers = [""], [root]
+        self.blocks = [""]
+        self.count: Counter[str] = Counter()
+
+    def begin(self, tag: str, number: int) -> None:
+        self.tags.append(tag)
+        self.numbers.append(number)
+        self.count[tag] += 1
+        if tag in BLOCKS:
+            self.blocks.append(tag)
+
+    def end(self, tag: str) -> None:
+        """End the innermost element of this kind, if there is one, and all inside it."""
+        while self.count[tag]:
+            self.numbers.pop()
+            last = self.tags.pop()
+            self.count[last] -= 1
+            if last in BLOCKS:
+                self.blocks.pop()
+            if last == tag:
+                return
+
+
 def parse(page: int, html: str, forest: Forest) -> None:
-    """Add the block elements and texts of a page to the forest."""
-    open_ = [("", forest.add(-1, "", ""))]
-    pieces: list[str] = []
+    """Add the elements and texts of a page to the forest."""
+    around = OpenElements(forest.add(-1, "", ""))
+    pieces: list[tuple[int, str]] = []
     links = at = 0
 
     def say(text: str) -> None:
         if text:
-            pieces.append(text)
+            element = around.numbers[-1]
+            pieces.append((element, text))
             size = len(text.strip())
-            forest.length[open_[-1][1]] += size
+            forest.length[element] += size
             if links:
-                forest.linked[open_[-1][1]] += size
+                forest.linked[element] += size
 
     def end_block() -> None:
         if pieces:
-            text = " ".join(unescape("".join(pieces)).split())
-            if text:
-                forest.texts.append((page, open_[-1][1], text))
+            forest.texts.append((page, pieces.copy()))
             pieces.clear()
 
     tags = list(_MARKUP.finditer(html))
@@ -162,22 +202,29 @@ def parse(page: int, html: str, forest: Forest) -> None:
         if tag not in BLOCKS:
             if tag == "a":
                 links = 0 if found[2] else 1
-            elif tag == "br":
-                pieces.append(" ")
+            if tag == "br":
+                pieces.append((around.numbers[-1], " "))
             elif tag == "hr":
                 end_block()
+            elif found[2]:
+                # What a block inside it leaves open, an element of a line can't end.
+                if around.count[tag] and around.tags[-1] not in BLOCKS:
+                    around.end(tag)
+            elif tag not in VOID:
+                if "=" in found[4] and not INLINE.isdisjoint(traits(tag, found[4])):
+                    around.begin(tag, forest.add(around.numbers[-1], tag, found[4]))
+                elif around.count[tag]:
+                    around.begin(tag, around.numbers[-1])
             continue
         end_block()
         links = 0
         if found[2]:
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k][0] == tag:
-                    del open_[k:]
-                    break
+            around.end(tag)
             continue
-        if open_[-1][0] == "p" or tag in ENDS.get(open_[-1][0], "").split():
-            open_.pop()
-        open_.append((tag, forest.add(open_[-1][1], tag, found[4])))
+        block = around.blocks[-1]
+        if block == "p" or tag in ENDS.get(block, "").split():
+            around.end(block)
+        around.begin(tag, forest.add(around.numbers[-1], tag, found[4]))
     say(html[at:])
     end_block()
 
@@ -257,8 +304,9 @@ def main_texts(pages: list[str | None], potentials: Potentials) -> list[str]:
     out: list[list[str]] = [[] for _ in pages]
     if forest.parent:
         likely, _ = pass_messages(forest, potentials.singles(forest), potentials.pairs)
-        for page, element, text in forest.texts:
-            if likely[element] > 0.5:
+        for page, pieces in forest.texts:
+            text = " ".join(unescape("".join(piece for element, piece in pieces if likely[element] > 0.5)).split())
+            if text:
                 out[page].append(text)
     return ["\n".join(blocks) for blocks in out]
 

@@ -27,18 +27,19 @@ PAGES = (
     data-main="1"><h1>{_SHORT}</h1><p>{_SHORT}</p></article><footer>{_LONG}</footer></body></html>""",
     f"""<html><body><div class="cookie-notice"><p>We use cookies to remember you. {_LONG}</p></div><div
     class="article-body" data-main="1"><h1>Ferry stops</h1><p>{_LONG}</p><div class="advert" data-main="0"><p>{_SHORT}</p>
-    </div><p>{_LONG}</p></div><div class="related"><ul><li><a href="/2">Ferry runs again</a></li></ul></div><form
+    </div><p>{_LONG} <span class="sponsored" data-main="0">{_SHORT}</span></p></div><div class="related"><ul><li><a href="/2">Ferry runs again</a></li></ul></div><form
     class="newsletter"><p>Write your address here to hear from us every week</p></form></body></html>""",
     f"""<html><body><aside class="toc"><ol><li><a href="#a">Setup</a></li></ol></aside><main data-main="1"><section>
     <h2>Setup</h2><p>{_LONG}</p><pre>make all</pre></section><section><h2>Use</h2><table><tr><td>key</td><td>{_SHORT}</td>
     </tr></table></section></main><footer><ul><li><a href="/imprint">Imprint</a></li></ul></footer></body></html>""",
     f"""<html><body><header role="banner"><p>{_LONG}</p></header><article data-main="1"><header><h1>A new roof</h1>
     </header><p>{_LONG}</p><aside data-main="0"><p>{_LONG}</p></aside><p>{_SHORT}</p><footer data-main="0"><p>Filed under
-    houses</p></footer><section id="comments" data-main="0"><article class="comment"><p>{_LONG}</p></article><article
+    houses <a class="social" href="/h">Tell others</a></p></footer><section id="comments" data-main="0"><article class="comment"><p>{_LONG}</p></article><article
     class="comment"><p>{_SHORT}</p></article></section></article></body></html>""",
     f"""<html><body><div role="dialog" class="modal"><p>{_LONG}</p></div><div role="navigation"><a href="/">Up</a></div>
     <div id="main"><div class="breadcrumb"><a href="/">Home</a></div><div class="story" data-main="1"><p>{_LONG}</p>
-    <p>{_SHORT}</p><div class="notice" data-main="0">{_LONG}</div><p>{_LONG}</p></div><div class="share"><ul><li><a
+    <p>{_SHORT} <a class="share-link" data-main="0" href="/s">Send</a></p><div class="notice" data-main="0">{_LONG}</div>
+    <p>{_LONG}<span class="ad" data-main="0">{_LONG}</span></p></div><div class="share"><ul><li><a
     href="/s">Send</a></li></ul></div><div class="promo"><p>{_LONG}</p></div></div></body></html>""",
     f"""<html><body><div><h1 data-main="1">Plain page</h1><p data-main="1">{_LONG}</p><p data-main="1">{_LONG}</p></div>
     <div><ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul></div></body></html>""",
