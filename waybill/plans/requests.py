@@ -77,17 +77,11 @@ FROM trips s LEFT JOIN c ON c.vin = s.vin AND c.date_depart = s.date_depart AND
 """
 
 
-def schedule_trips(requests: DataFrame, routes: DataFrame, vehicles: DataFrame, drivers: DataFrame, trips: DataFrame,
-                   taken_ids: DataFrame, out_dir: str) -> DataFrame:
-    """Resolve requested trips and save them in the trips table.
+def resolve_trips(requests: DataFrame, routes: DataFrame, vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The ids that requested trips name, with ``status`` ok or the first thing that names nothing or several rows.
 
     The capacity is the seat count of the vehicle; a trip may lack a driver.
-    Requests that bring a ``schedule_id`` replace that trip (of several, the one
-    with the largest ``request_id``); the others get consecutive ids after the
-    largest in ``taken_ids``. Writes ``out_dir/resolved``, ``out_dir/rejected``
-    and ``out_dir/trips``; returns one row per request with its status.
     """
-    spark = trips.sparkSession
     cars = vehicles.select("number_plate", F.struct("vin", "number_of_seats").alias("vehicle"))
     r = lookup_unique(requests.select("request_id", "schedule_id", *ROUTE, "number_plate", "date_depart",
                                       "time_depart", *DRIVER), routes, ROUTE, "route_id", "route_id", "_routes")
@@ -96,10 +90,22 @@ def schedule_trips(requests: DataFrame, routes: DataFrame, vehicles: DataFrame,
     status = (F.when(F.col("_routes") == 0, "no_route").when(F.col("_routes") > 1, "ambiguous_route")
               .when(F.col("_vehicles") == 0, "no_vehicle").when(F.col("_vehicles") > 1, "ambiguous_vehicle")
               .when(F.col("_drivers") > 1, "ambiguous_driver").otherwise("ok"))
-    columns = ["request_id", "schedule_id", "route_id", "vin", "driver_id", "tickets_available", "status",
-               "date_depart", "time_depart"]
-    r = (r.withColumn("status", status).withColumn("vin", F.col("_vehicle.vin"))
-         .withColumn("tickets_available", F.col("_vehicle.number_of_seats")).select(*columns))
+    return r.select("request_id", "schedule_id", "route_id", F.col("_vehicle.vin").alias("vin"), "driver_id",
+                    F.col("_vehicle.number_of_seats").alias("tickets_available"), status.alias("status"),
+                    "date_depart", "time_depart")
+
+
+def schedule_trips(requests: DataFrame, routes: DataFrame, vehicles: DataFrame, drivers: DataFrame, trips: DataFrame,
+                   taken_ids: DataFrame, out_dir: str) -> DataFrame:
+    """Resolve requested trips and save them in the trips table.
+
+    Requests that bring a ``schedule_id`` replace that trip (of several, the one
+    with the largest ``request_id``); the others get consecutive ids after the
+    largest in ``taken_ids``. Writes ``out_dir/resolved``, ``out_dir/rejected``
+    and ``out_dir/trips``; returns one row per request with its status.
+    """
+    spark = trips.sparkSession
+    r = resolve_trips(requests, routes, vehicles, drivers)
     found = spark.read.parquet(write_output(r, os.path.join(out_dir, "found")))
     ok = F.col("status") == "ok"
     new = assign_ids(found.where(ok & F.col("schedule_id").isNull()).drop("schedule_id"), [F.col("request_id")],

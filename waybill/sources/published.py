@@ -151,6 +151,21 @@ class Change:
             self.replace(name, edit(self.folder._read(name, held)), months)
         return months
 
+    def merge(self, name: str, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` in place of those with the same ``key``, and add the others.
+
+        Only months that hold a replaced row are rewritten. ``rows`` is read
+        several times and should be stored.
+        """
+        months = sorted(r[0] for r in self.read(name).join(rows.select(key), key, "left_semi")
+                        .select(month_of(name).alias("part")).distinct().collect())
+        here = month_of(name).isin(months)
+        if months:
+            held = {part: folders for part, folders in self.tables[name].items() if part in months}
+            kept = self.folder._read(name, held).join(rows.select(key), key, "left_anti")
+            self.replace(name, kept.unionByName(rows.where(here)), months)
+        self.add(name, rows.where(~here))
+
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
         """Store rows in a new folder; returns the folder of each part that has rows."""
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields]
