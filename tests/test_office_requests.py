@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from compare import data_dir
+from compare import assert_same_rows, data_dir
 from tables import frame
 from waybill.operators.claims import first_come
+from waybill.operators.versioning import diff_snapshots, diff_tables, differing_ranges
 from waybill.plans.audits import all_findings
 from waybill.plans.office_requests import carry_out, save_trips
 from waybill.sources.published import publish_tables
@@ -74,6 +75,9 @@ def test_a_day_breaks_no_rule_and_adds_up(spark, scratch, scale):
         return all_findings(now, 2027, ("trips", "tickets"))
 
     assert findings(2).subtract(findings(1)).collect() == []
+    for name, key in (("trips", "schedule_id"), ("tickets", "ticket_id")):
+        whole = diff_tables(folder.read(name, 1), folder.read(name, 2), [key])
+        assert_same_rows(folder.changed_rows(name, [key], 1).distinct().collect(), whole.distinct().collect())
     ok = done.where("status = 'ok'")
     before, after = folder.read("tickets", 1), folder.read("tickets", 2)
     sold, gone = (ok.where(F.col("kind") == kind).select("ticket_id") for kind in ("sell_ticket", "cancel_ticket"))
@@ -83,3 +87,14 @@ def test_a_day_breaks_no_rule_and_adds_up(spark, scratch, scale):
     saved = ok.where("kind = 'save_trip'").join(folder.read("trips", 1), "schedule_id", "left_anti")
     assert folder.read("trips", 2).count() == folder.read("trips", 1).count() + saved.count()
     assert any(folders == old_parts["trips"].get(part) for part, folders in folder.parts()["trips"].items())
+
+
+def test_snapshots_are_joined_only_where_they_differ(spark):
+    before = spark.range(20_000).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 50).alias("a"), F.lit("x").alias("b"))
+    after = (before.where("id <> 5").withColumn("a", F.when(F.col("id") == 14, 1).otherwise(F.col("a")))
+             .unionByName(spark.createDataFrame([(-1, None, None)], "id bigint, a bigint, b string")).select("b", "id", "a"))
+    assert {(r.id, r.change) for r in diff_snapshots(before, after, ["id"]).collect()} == {
+        (5, "removed"), (14, "changed"), (-1, "added")}
+    assert sum(rows.count() for rows in differing_ranges(before, after.select("id", "a", "b"), ["id"], 1000)) < 200
+    assert diff_snapshots(before, before, ["id"]).count() == 0
+    assert diff_snapshots(before.limit(0), before, ["id"]).count() == 20_000

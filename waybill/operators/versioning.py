@@ -136,6 +136,34 @@ def diff_tables(before: DataFrame, after: DataFrame, key: list[str]) -> DataFram
     return j.select(*key, change.alias("change")).where(F.col("change").isNotNull())
 
 
+def differing_ranges(before: DataFrame, after: DataFrame, key: list[str], ranges: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of both snapshots whose keys lie in a range of key hashes that isn't the same in both.
+
+    Each snapshot is summed up to a row count and two checksums per range; no
+    more than ``ranges`` rows of sums are compared, and only they are broadcast.
+    """
+    place = F.pmod(F.xxhash64(*key), F.lit(ranges)).alias("_range")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        row = F.xxhash64(*before.columns)
+        return rows.select(place, row.alias("_row")).groupBy("_range").agg(
+            F.count(F.lit(1)).alias("_rows"), F.bit_xor("_row").alias("_xor"), F.sum(F.shiftright("_row", 24)).alias("_sum"))
+
+    both = sums(before).unionByName(sums(after))
+    uneven = cut_lineage(both.groupBy("_range", "_rows", "_xor", "_sum").count().where("count = 1").select("_range").distinct())
+    pick = lambda rows: rows.select("*", place).join(F.broadcast(uneven), "_range", "left_semi").drop("_range")
+    return pick(before), pick(after)
+
+
+def diff_snapshots(before: DataFrame, after: DataFrame, key: list[str], ranges: int = 1 << 16) -> DataFrame:
+    """What :func:`diff_tables` returns, for large snapshots that differ little.
+
+    Only ranges of keys whose checksums differ are joined, so most rows are read
+    but not shuffled.
+    """
+    return diff_tables(*differing_ranges(before, after.select(*before.columns), key, ranges), key)
+
+
 def resolve_concurrent(target: DataFrame, earlier: DataFrame, later: DataFrame,
                        key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Apply two concurrent change sets; on a key both touch, the earlier set wins.

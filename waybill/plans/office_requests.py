@@ -177,3 +177,15 @@ def ticket_office_day(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "ticket-office-day")
     folder = publish_tables(spark, base_dir, f"{out}/tables", ["trips", "tickets"])
     return carry_out(folder, t, t.office_requests, f"{out}/outcomes")
+
+
+def office_day_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trips and tickets that the day added, removed or changed: ``table_name, row_id, change``."""
+    t = Tables(spark, base_dir)
+    out = output_dir(spark, "office-day-changes")
+    folder = publish_tables(spark, base_dir, f"{out}/tables", ["trips", "tickets"])
+    before = folder.version()
+    carry_out(folder, t, t.office_requests, f"{out}/outcomes")
+    trips, tickets = (folder.changed_rows(name, [key], before).select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "change")
+                      for name, key in (("trips", "schedule_id"), ("tickets", "ticket_id")))
+    return trips.unionByName(tickets.distinct())

@@ -22,6 +22,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.versioning import diff_snapshots
 from waybill.sources.schemas import schema_of
 
 #: The date whose month decides where a row is kept.
@@ -81,6 +82,16 @@ class TableFolder:
             return self.spark.createDataFrame([], schema_of(name))
         return self.spark.read.schema(schema_of(name)).parquet(*folders)
 
+    def changed_rows(self, name: str, key: list[str], since: int, until: int | None = None) -> DataFrame:
+        """``(key..., change)`` for rows added, removed or changed between two states of a table.
+
+        Months that both states keep in the same folders are not read.
+        """
+        old, new = self.parts(since).get(name, {}), self.parts(until).get(name, {})
+        moved = [part for part in old.keys() | new.keys() if old.get(part) != new.get(part)]
+        before, after = (self._read(name, {part: parts[part] for part in moved if part in parts}) for parts in (old, new))
+        return diff_snapshots(before, after, key)
+
     def change(self) -> Change:
         """Begin a change; leaving its ``with`` block publishes it, an error drops it."""
         return Change(self)
