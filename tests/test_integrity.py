@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from tables import frame, write_tables
 from waybill.operators.integrity import (
-    blocked_deletes, check, key_findings, key_violations, max_length, orphans, required, row_violations,
+    all_orphans, blocked_deletes, check, key_findings, key_violations, max_length, orphans, required, row_violations,
     text_format, unique_violations,
 )
 from waybill.plans import audits
@@ -54,6 +54,18 @@ def test_orphans_and_blocked_deletes(spark):
     assert sorted(tuple(r) for r in blocked_deletes(req, "fk", child, "fk").collect()) == [(1, 1), (3, 3)]
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_references_of_many_tables_equal_one_join_each(spark, monkeypatch, few):
+    monkeypatch.setattr("waybill.operators.integrity.FEW_VALUES", few)
+    rows = spark.createDataFrame([(k, k % 5 or None, f"v{k % 3}") for k in range(40)] + [(None, 77, None), (3, 3, "v0")],
+                                 "id int, number bigint, name string")
+    held = [(rows, "rows", "number", spark.range(3)), (rows, "rows", "name", spark.createDataFrame([("v1",), (None,)], "v string")),
+            (rows, "same", "id", rows.select("id")), (rows.limit(0), "none", "id", spark.range(0))]
+    one_by_one = [tuple(r) for reference in held for r in orphans(*reference).collect()]
+    assert len(one_by_one) > 30
+    assert sorted(map(str, one_by_one)) == sorted(str(tuple(r)) for r in all_orphans(held).collect())
+
+
 def test_clean_transport_rows_give_no_findings(spark, scratch):
     base = write_tables(
         spark, scratch,

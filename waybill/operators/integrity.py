@@ -20,6 +20,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.session import cut_lineage
+
+#: So many missing values, of a few dozen bytes each, are sent to every executor.
+FEW_VALUES = 500_000
+
+
 @dataclass(frozen=True)
 class RowRule:
     """A rule judged on each row alone: ``broken`` is true where the row violates it."""
@@ -116,6 +122,32 @@ def orphans(child: DataFrame, child_table: str, column: str, parent_keys: DataFr
             .distinct())
 
 
+def all_orphans(references: list[tuple[DataFrame, str, str, DataFrame]]) -> DataFrame:
+    """What :func:`orphans` returns for each of ``references`` (its arguments), over tables of any size.
+
+    The distinct values of each column are compared with the parent keys first,
+    so no common value gathers rows in one task. Then the rows that hold a missing
+    value are fetched; children aren't shuffled for that unless more than
+    :data:`FEW_VALUES` values are missing.
+    """
+    missing = []
+    for number, (child, _, column, parent_keys) in enumerate(references):
+        values = child.select(F.col(column).alias("value")).where("value IS NOT NULL").distinct()
+        keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("value"))
+        missing.append(values.join(keys, "value", "left_anti").select(
+            F.lit(number).alias("reference"), F.col("value").cast("string").alias("missing_value")))
+    stored = cut_lineage(reduce(DataFrame.unionByName, missing))
+    few = stored.count() <= FEW_VALUES
+    found = []
+    for number, (child, table, column, _) in enumerate(references):
+        absent = stored.where(F.col("reference") == number).select("missing_value")
+        rows = child.select(F.lit(table).alias("child_table"), F.lit(column).alias("child_column"),
+                            row_key(child).alias("row_key"), F.col(column).cast("string").alias("missing_value"))
+        found.append(rows.join(F.broadcast(absent) if few else absent, "missing_value", "left_semi")
+                     .select("child_table", "child_column", "row_key", "missing_value"))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def blocked_deletes(requested: DataFrame, key: str, child: DataFrame, child_column: str) -> DataFrame:
     """Requested parent keys that children still reference: ``(key, referencing rows)``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.formats import CATEGORY_PATTERN, DOCUMENT_PATTERN, DURATION_FORMAT_PATTERN, PLATE_PATTERN
 from waybill.operators.integrity import (
-    RowRule, check, key_findings, key_violations, max_length, orphans, required, row_violations, text_format,
+    RowRule, all_orphans, check, key_findings, key_violations, max_length, orphans, required, row_violations, text_format,
     unique_violations,
 )
 from waybill.session import output_dir
@@ -181,11 +181,16 @@ def _vehicle_type_keys(spark: SparkSession) -> DataFrame:
 def audit_references(spark: SparkSession, base_dir: str, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Rows whose foreign-key values name no parent; NULL references pass."""
     t = Tables(spark, base_dir)
-    found = [orphans(t[child], child, col, t[parent].select(key))
-             for child, col, parent, key in FOREIGN_KEYS if tables is None or child in tables]
+    return all_orphans(_references(t, tables))
+
+
+def _references(t: Tables, tables: tuple[str, ...] | None = None) -> list[tuple[DataFrame, str, str, DataFrame]]:
+    """Every reference that the given tables hold, or all tables: rows, table, column and parent keys."""
+    held = [(t[child], child, col, t[parent].select(key))
+            for child, col, parent, key in FOREIGN_KEYS if tables is None or child in tables]
     if tables is None or "vehicles" in tables:
-        found.append(orphans(t.vehicles, "vehicles", "type", F.broadcast(_vehicle_type_keys(spark))))
-    return _union(found)
+        held.append((t.vehicles, "vehicles", "type", _vehicle_type_keys(t.spark)))
+    return held
 
 
 # ------------------------------------------------------------ full report
@@ -204,17 +209,14 @@ def all_findings(t: Tables, current_year: int, tables: tuple[str, ...] = TRANSPO
     aggregation per table), and the references they hold (as children) are
     included.
     """
-    spark = t.spark
     rows = _union([row_violations(t[n], n, row_rules(n, current_year)) for n in tables]).select(
         "table_name", "rule", F.col("row_key").alias("item"))
     keys = _union([key_findings(t[n], n, PRIMARY_KEYS[n], [(name, cols) for tb, name, cols in UNIQUE_KEYS if tb == n])
                    for n in tables]).select("table_name", "rule", "item")
     found = [rows, keys]
-    refs = [orphans(t[c], c, col, t[p].select(k)) for c, col, p, k in FOREIGN_KEYS if c in tables]
-    if "vehicles" in tables:
-        refs.append(orphans(t.vehicles, "vehicles", "type", F.broadcast(_vehicle_type_keys(spark))))
-    if refs:
-        found.append(_union(refs).select(
+    references = _references(t, tables)
+    if references:
+        found.append(all_orphans(references).select(
             F.col("child_table").alias("table_name"), F.concat(F.lit("references:"), "child_column").alias("rule"),
             F.concat_ws("|", "row_key", "missing_value").alias("item")))
     return _union(found)
