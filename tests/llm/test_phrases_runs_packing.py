@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from waybill.llm.collocations import collocations
+from waybill.llm.collocations import collocations, count_phrases, join_key
 from waybill.llm.packing import SEQUENCE_TOKENS, level, pack_documents
 from waybill.llm.periodic_runs import periodic_runs
 
@@ -63,6 +63,23 @@ def test_collocations_equal_level_by_level_counting(spark, shards):
     assert sorted(map(tuple, found)) == plain_collocations(rows, 25, 30)
 
 
+def test_phrases_count_when_others_set_their_bits_first():
+    """The bit of a phrase may be set long before the phrase itself is looked for."""
+    word = np.uint64(12345)
+    pair = join_key(np.array([word]), np.array([word]), 2)
+    triple = join_key(pair, np.array([word]), 3)
+
+    def bitmap(*keys):
+        bits = np.zeros(1 << 16, np.uint8)
+        for key in keys:
+            np.bitwise_or.at(bits, (key >> np.uint64(48)).astype(int), np.uint8(1))
+        return np.packbits(bits, bitorder="little")
+
+    early, late = bitmap(np.array([word]), triple), bitmap(np.array([word]), pair, triple)
+    counts = {n: found.tolist() for n, _, _, found in count_phrases(np.full(10, word), late, early)}
+    assert counts == {2: [], 3: [8], 4: [7]}
+
+
 def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([(None, None, 1, "", 1)], SCHEMA)).count() == 0
 

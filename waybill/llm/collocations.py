@@ -11,7 +11,9 @@ after another, and phrases that cannot reach the threshold are never counted.
 Which phrases have reached the threshold travels to the tasks as a bitmap of
 hashes, whose size is bounded. A phrase begins when the bitmap holds both parts
 and ends a cycle later, which follows from the bitmaps alone; hashes that share a
-bit make some phrases be counted needlessly, but never change a count.
+bit make some phrases be counted needlessly, but never change a count. As the parts
+of a phrase are only looked for once their own parts are held, a bit counts for a
+part from then on, even if another phrase has set it before.
 
 Defined results: a NULL text has no words, a NULL language counts as ``und``.
 Repeated documents count each time. Phrases don't reach over punctuation marks or
@@ -109,18 +111,25 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def count_phrases(tokens: np.ndarray, reached: np.ndarray, done: np.ndarray | None, longest: int = LONGEST
                   ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Count the active phrases of one row: those with both parts in ``reached``, but not both in ``done``.
+    """Count the active phrases of one row: those found by ``reached``, but not yet by the earlier bitmap ``done``.
 
-    Yields for each length the phrases' heads, their last words, and counts.
+    A bitmap finds a phrase if it holds both parts and finds them, too. Yields
+    for each length the phrases' heads, their last words, and counts.
     """
     at, keys = np.flatnonzero(tokens), tokens[tokens != 0]
+    found_before = np.full(len(keys), done is not None)
     for n in range(2, longest + 1):
         in_reached = _has(reached, keys)
         # Parts side by side, both frequent; a part that begins at a gap has no neighbour.
         first = np.flatnonzero(in_reached[:-1] & in_reached[1:] & (at[1:] == at[:-1] + 1))
-        heads, tails, last = keys[first], keys[first + 1], tokens[at[first] + n - 1]
+        heads, last = keys[first], tokens[at[first] + n - 1]
         whole = join_key(heads, last, n)
-        active = slice(None) if done is None else ~(_has(done, heads) & _has(done, tails))
+        if done is None:
+            found_before = found_before[first]
+        else:
+            found_before &= _has(done, keys)
+            found_before = found_before[first] & found_before[first + 1]
+        active = ~found_before
         _, where, counts = np.unique(whole[active], return_index=True, return_counts=True)
         yield n, heads[active][where], last[active][where], counts
         at, keys = at[first], whole
