@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from waybill.operators import dependencies
 from waybill.operators.changes import delete_where, update_where
 from waybill.operators.dependencies import minimal_dependencies
 from waybill.operators.graph import team_sums
@@ -149,6 +150,22 @@ def test_dependencies_equal_trying_all_sets(spark):
         assert minimal_dependencies(table, sample) == sorted(expected)
 
 
+def test_columns_that_determine_each_other_are_tested_once(spark, monkeypatch):
+    tested, plain = [], dependencies._agreements
+
+    def recorded(table, sets, *args):
+        tested.extend(sets.values())
+        return plain(table, sets, *args)
+
+    monkeypatch.setattr(dependencies, "_agreements", recorded)
+    rows = [(f"plate {i % 6}", i % 6, i // 6, None if i % 6 == i // 6 else i) for i in range(36)]
+    found = minimal_dependencies(spark.createDataFrame(rows, "plate string, vin int, day int, trip int"))
+    assert found == [
+        (("day", "plate"), "trip"), (("day", "trip"), "plate"), (("day", "trip"), "vin"), (("day", "vin"), "trip"),
+        (("plate",), "vin"), (("plate", "trip"), "day"), (("trip", "vin"), "day"), (("vin",), "plate")]
+    assert len([s for s in tested if s in ({"day", "plate"}, {"day", "vin"})]) == 1
+
+
 def test_teams_with_cycles(spark):
     boss = {1: None, 2: 1, 3: 2, 4: 3, 5: 99, 6: 7, 7: 8, 8: 6, 9: 8, 10: 9, 11: 11, 12: 11}
     found = team_sums(spark.createDataFrame([(k, v, k) for k, v in boss.items()], "id int, up int, v bigint"), "id", "up", ["v"])

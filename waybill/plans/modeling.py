@@ -97,5 +97,5 @@ def find_functional_dependencies(spark: SparkSession, base_dir: str) -> DataFram
     flat = (t.trips.join(t.routes, "route_id").join(t.vehicles, "vin")
             .select("schedule_id", "route_id", "depart", "arrive", "distance", "vin", "model", "number_plate",
                     "number_of_seats", "date_depart", "time_depart"))
-    found = minimal_dependencies(cut_lineage(flat.distinct()))
+    found = minimal_dependencies(flat)
     return spark.createDataFrame([(",".join(lhs), rhs) for lhs, rhs in found], "determinant string, dependent string")
