@@ -179,6 +179,13 @@ def test_teams_with_cycles(spark):
     assert {r.id: r.v for r in found.collect()} == expected
 
 
+def test_index_of_names_is_not_broadcast(spark):
+    names = spark.createDataFrame([("k", "ab", 1), ("k", "ac", 2), ("k", "abc", 3)], "kind string, name string, uses int")
+    found = one_edit_apart(names)
+    assert sorted(map(tuple, found.collect())) == [("k", "ab", "ac", 1, 2), ("k", "abc", "ab", 3, 1), ("k", "abc", "ac", 3, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pairs_one_edit_apart(spark):
     names = ["", "a", "b", "ab", "aab", "aabb", "aaabb", "ёж", "еж", "ежи", "aabbc", "abab", "x" * 400, "x" * 401, "x" * 399 + "y"]
     found = one_edit_apart(spark.createDataFrame([("k", n) for n in names] + [("other", "a")], "kind string, name string"))

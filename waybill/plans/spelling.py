@@ -15,22 +15,29 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     one character left out at each position. A name with a character too many
     then equals the other name; names that differ in one character are equal
     with the same position left out. Both are equi-joins on hashes, checked on
-    the texts. Returns ``(kind, a, b)``, each pair once.
+    the texts. Returns ``(kind, a, b)``, each pair once, and further columns of
+    ``names`` for both names, with ``a_`` and ``b_`` before their own names.
+
+    The index is many times larger than the names it is made from, which its
+    estimated size doesn't show, so both joins are asked to sort and merge
+    instead of sending one side to every executor.
     """
+    more = [c for c in names.columns if c not in ("kind", "name")]
     rest = F.struct(F.expr("substring(name, 1, at - 1)"), F.expr("substring(name, at + 1)"))
-    gaps = (names.where("length(name) > 0").select("kind", "name", F.explode(F.expr("sequence(1, length(name))")).alias("at"))
-            .select("kind", "name", "at", F.xxhash64(F.concat(rest["col1"], rest["col2"])).alias("rest")))
+    gaps = (names.where("length(name) > 0").select("*", F.explode(F.expr("sequence(1, length(name))")).alias("at"))
+            .withColumn("rest", F.xxhash64(F.concat(rest["col1"], rest["col2"]))))
     # Leaving out any one of several equal characters in a row gives the same text, so the last of them stands for all.
-    longer = gaps.where("at = length(name) OR substring(name, at, 1) <> substring(name, at + 1, 1)").alias("l")
-    whole = names.select("kind", "name", F.xxhash64("name").alias("rest")).alias("w")
-    inserted = longer.join(whole, ["kind", "rest"]).where(
-        "concat(substring(l.name, 1, at - 1), substring(l.name, at + 1)) = w.name")
+    longer = gaps.where("at = length(name) OR substring(name, at, 1) <> substring(name, at + 1, 1)").alias("x")
+    whole = names.withColumn("rest", F.xxhash64("name")).alias("y")
+    inserted = longer.join(whole.hint("merge"), ["kind", "rest"]).where(
+        "concat(substring(x.name, 1, at - 1), substring(x.name, at + 1)) = y.name")
     x, y = gaps.alias("x"), gaps.alias("y")
-    replaced = x.join(y, ["kind", "at", "rest"]).where("""x.name < y.name AND length(x.name) = length(y.name)
+    replaced = x.join(y.hint("merge"), ["kind", "at", "rest"]).where("""x.name < y.name AND length(x.name) = length(y.name)
         AND substring(x.name, 1, at - 1) = substring(y.name, 1, at - 1)
         AND substring(x.name, at + 1) = substring(y.name, at + 1)""")
-    return (inserted.select("kind", F.col("l.name").alias("a"), F.col("w.name").alias("b"))
-            .union(replaced.select("kind", "x.name", "y.name")))
+    pair = ["kind", F.col("x.name").alias("a"), F.col("y.name").alias("b"),
+            *[F.col(f"{side}.{c}").alias(f"{to}_{c}") for side, to in (("x", "a"), ("y", "b")) for c in more]]
+    return inserted.select(*pair).union(replaced.select(*pair))
 
 
 def similar_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,10 +49,9 @@ def similar_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
              .union(t.routes.select(F.lit("town"), F.explode(F.array("depart", "arrive"))))
              .union(t.customers.select(F.lit("company"), "companyname")))
     uses = names.where("name IS NOT NULL").groupBy("kind", "name").agg(F.count(F.lit(1)).alias("uses"))
-    pairs = (one_edit_apart(uses.select("kind", "name"))
-             .join(uses.select("kind", F.col("name").alias("a"), F.struct("uses", "name").alias("x")), ["kind", "a"])
-             .join(uses.select("kind", F.col("name").alias("b"), F.struct("uses", "name").alias("y")), ["kind", "b"])
-             .select("kind", F.least("x", "y").alias("rare"), F.greatest("x", "y").alias("common")))
+    a, b = F.struct(F.col("a_uses").alias("uses"), F.col("a").alias("name")), F.struct(
+        F.col("b_uses").alias("uses"), F.col("b").alias("name"))
+    pairs = one_edit_apart(uses).select("kind", F.least(a, b).alias("rare"), F.greatest(a, b).alias("common"))
     return pairs.select("kind", F.col("rare.name").alias("rare_name"), F.col("common.name").alias("common_name"),
                         F.col("rare.uses").alias("rare_uses"), F.col("common.uses").alias("common_uses"))
 
