@@ -267,6 +267,17 @@ def test_new_words_with_similar_hashes_get_no_arc(spark):
     assert found[2] == pytest.approx(found[3]) and found[1] > found[2]
 
 
+def test_weights_of_arcs_are_sent_in_little_space():
+    """Most triples share a few pairs of weights, in no order; they come back unchanged, in under a byte each."""
+    rng = np.random.default_rng(5)
+    kinds = rng.random((200, 2), np.float32)
+    arcs = np.ascontiguousarray(kinds[np.minimum(rng.geometric(0.3, 50_000) - 1, 199)].T)
+    sent = lm_scoring._pack_arcs(arcs)
+    assert np.array_equal(lm_scoring._unpack_arcs(*sent), arcs.T)
+    assert sum(map(len, sent)) < arcs.shape[1]
+    assert lm_scoring._unpack_arcs(*lm_scoring._pack_arcs(np.empty((2, 0), np.float32))).shape == (0, 2)
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the river and the house with this water", "de": "der Fluss und das Haus mit diesem Wasser",
             "fr": "la rivière et la maison avec cette eau", "es": "el río y la casa con esta agua"}

@@ -42,6 +42,8 @@ ADDED, DISCOUNT = 0.5, 0.75
 #: Times a word must follow a pair to get an arc.
 LEAST = 2
 END, START = np.uint64(1), np.uint64(2)
+#: Texts and answers are stored and sent, so they are worth some more time to compress; keys hardly get smaller.
+LEVEL = 5
 #: Stands for a missing id inside a block.
 NO_ID = -(1 << 63)
 #: Bits of an n-gram's key that tell its pair, and those that tell the word after it.
@@ -49,13 +51,18 @@ PAIR_BITS, WORD_BITS = 40, 24
 
 BLOCKS = "block bigint, doc_id binary, trains binary, sizes binary, text binary, raw_size bigint"
 REQUESTS = "bucket int, block bigint, n_words bigint, n_triples bigint, words binary, triples binary"
-REPLIES = "bucket int, block bigint, tokens bigint, vocabulary bigint, words binary, triples binary"
+REPLIES = "bucket int, block bigint, tokens bigint, vocabulary bigint, words binary, kinds binary, triples binary"
 SCHEMA = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
 
-def _squeeze(array: np.ndarray) -> bytes:
-    return pa.compress(array.tobytes(), codec="zstd", asbytes=True)
+def _squeeze(data: bytes | np.ndarray, level: int = LEVEL) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(memoryview(data).cast("B"), asbytes=True)
+
+
+def _columns(array: np.ndarray) -> np.ndarray:
+    """The first bytes of all values, then their second bytes, and so on: alike bytes lie together."""
+    return array.view(np.uint8).reshape(-1, array.itemsize).T.ravel()
 
 
 def _spread(data: bytes, count: int, kind: type) -> np.ndarray:
@@ -65,8 +72,8 @@ def _spread(data: bytes, count: int, kind: type) -> np.ndarray:
 
 def _pack_keys(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Ascending keys as the steps between them, and their counts, by column of bytes."""
-    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-    return _squeeze(np.concatenate([steps.ravel(), counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.ravel()]))
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return _squeeze(np.concatenate([_columns(steps), _columns(counts.astype(np.uint32))]), level=1)
 
 
 def _unpack_keys(data: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +92,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = b"".join(texts)
         row = [number, np.array(ids, np.int64).tobytes(), np.array(trains, bool).tobytes(),
                np.fromiter(map(len, texts), np.int64, len(texts)).tobytes(),
-               pa.compress(raw, codec="zstd", asbytes=True), len(raw)]
+               _squeeze(raw), len(raw)]
         return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names=[x.split()[0] for x in BLOCKS.split(", ")])
 
     for batch in batches:
@@ -193,6 +200,21 @@ def weigh_arcs(triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([arcs, (1 - np.add.reduceat(arcs, heads))[pair]]).astype(np.float32)
 
 
+def _pack_arcs(arcs: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct pairs of weights, the most frequent first, and the number of each triple's pair among them."""
+    kinds, place, times = np.unique(np.ascontiguousarray(arcs.T).view(np.uint64).ravel(), return_inverse=True,
+                                    return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    number = np.empty(len(kinds), np.uint32)
+    number[order] = np.arange(len(kinds), dtype=np.uint32)
+    return _squeeze(kinds[order]), _squeeze(_columns(number[place]))
+
+
+def _unpack_arcs(kinds: bytes, triples: bytes) -> np.ndarray:
+    """Undo :func:`_pack_arcs`, with one row per triple."""
+    return np.frombuffer(_open(kinds), np.float32).reshape(-1, 2)[_numbers(triples)]
+
+
 def _answer(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     _, counts, place = _sum_up([_unpack_keys(r["words"], r["n_words"]) for r in rows])
@@ -200,9 +222,10 @@ def _answer(table: pa.Table) -> pa.Table:
     words, arcs = counts[place].astype(np.uint32), weigh_arcs(triples, seen)[:, triple_place]
     out, a, b = [], 0, 0
     for k, r in enumerate(rows):
+        kinds, numbers = _pack_arcs(arcs[:, b:b + r["n_triples"]])
         out.append({"bucket": r["bucket"], "block": r["block"], "tokens": 0 if k else int(counts.sum()),
-                    "vocabulary": 0 if k else int((counts > 0).sum()), "words": _squeeze(words[a:a + r["n_words"]]),
-                    "triples": _squeeze(np.ascontiguousarray(arcs[:, b:b + r["n_triples"]]))})
+                    "vocabulary": 0 if k else int((counts > 0).sum()), "kinds": kinds, "triples": numbers,
+                    "words": _squeeze(_columns(words[a:a + r["n_words"]]))})
         a, b = a + r["n_words"], b + r["n_triples"]
     return pa.Table.from_pylist(out, schema=_arrow(REPLIES))
 
@@ -215,9 +238,8 @@ def _score(total: int, vocabulary: int):
         answers = sorted(replies.to_pylist(), key=lambda r: r["bucket"])
         for row in blocks.to_pylist():
             tokens = Tokens(row)
-            counts = np.concatenate([np.frombuffer(_open(r["words"]), np.uint32) for r in answers])[tokens.word_of]
-            arcs = np.concatenate([np.frombuffer(_open(r["triples"]), np.float32).reshape(2, -1) for r in answers], 1)
-            own, left = arcs[:, tokens.triple_of]
+            counts = np.concatenate([_numbers(r["words"]) for r in answers])[tokens.word_of]
+            own, left = np.concatenate([_unpack_arcs(r["kinds"], r["triples"]) for r in answers])[tokens.triple_of].T
             share = (counts + ADDED) / (total + ADDED * (vocabulary + 1))
             root, steps = np.log10(share), np.log10(own + left * share)
             per_text = lambda values=None: np.bincount(tokens.owner, values, len(tokens))
@@ -236,6 +258,11 @@ def _open(data: bytes) -> bytes:
         return stream.read()
 
 
+def _numbers(data: bytes) -> np.ndarray:
+    """32-bit numbers that were stored by column of bytes."""
+    return np.ascontiguousarray(np.frombuffer(_open(data), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """Score ``documents`` (doc_id, text, trains) with a model of those that have ``trains`` true.
 
