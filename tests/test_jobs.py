@@ -65,6 +65,8 @@ def test_sell_tickets_by_natural_keys(spark, scratch):
     stored = spark.read.parquet(os.path.join(scratch, "tickets"))
     assert sorted((r.ticket_id, r.place_number) for r in stored.collect()) == [(100, None), (101, 3)]
     assert spark.read.parquet(os.path.join(scratch, "rejected")).count() == 4
+    resolved = spark.read.parquet(os.path.join(scratch, "resolved")).collect()
+    assert {r.request_id for r in resolved if r.firstname is None and r.depart is None} == {1}
     with pytest.raises(DuplicateKeys):
         sell_tickets(req.union(req), passengers, trips, routes, tickets, scratch + "/again")
 

@@ -96,11 +96,17 @@ def sell_tickets(requests: DataFrame, passengers: DataFrame, trips: DataFrame, r
     ``out_dir/tickets`` (existing tickets plus the sales) and
     ``out_dir/rejected`` (unresolved requests with their status). Returns
     ``(request_id, pass_id, schedule_id, status)``, read back from storage.
+
+    Requests are resolved once and stored in ``out_dir/resolved``, where those
+    that are ok no longer need their natural keys. If ids repeat there, the
+    sales are refused before tickets or rejected requests are written.
     """
-    require_unique(requests, ["request_id"], "ticket requests")
     resolved_path = os.path.join(out_dir, "resolved")
-    write_output(resolve_ticket_requests(requests, passengers, trips, routes), resolved_path)
+    found = resolve_ticket_requests(requests, passengers, trips, routes)
+    names = PASSENGER_NATURAL_KEY + TRIP_NATURAL_KEY
+    write_output(found.withColumns({c: F.when(F.col("status") != "ok", F.col(c)) for c in names}), resolved_path)
     resolved = requests.sparkSession.read.parquet(resolved_path)
+    require_unique(resolved.select("request_id"), ["request_id"], "ticket requests")
     write_output(resolved.where(F.col("status") != "ok"), os.path.join(out_dir, "rejected"))
     sales = resolved.where(F.col("status") == "ok").select("request_id", "schedule_id", "pass_id", "cost",
                                                           "place_number")
