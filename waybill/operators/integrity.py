@@ -20,10 +20,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.session import cut_lineage
+from waybill.session import cut_lineage, partitions_for
 
 #: So many missing values, of a few dozen bytes each, are sent to every executor.
 FEW_VALUES = 500_000
+#: Rows whose keys one task counts; a file of narrow rows can hold many times as many.
+ROWS_PER_COUNT = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -163,7 +165,9 @@ def key_findings(df: DataFrame, table: str, primary_key: str,
     """Primary-key and composite unique-key findings of one table from a single aggregation.
 
     The key and every unique column list are counted together as grouping
-    sets, so the table is read and shuffled once however many keys it has.
+    sets, so the table is read once however many keys it has. Nearly every key
+    is distinct, so a large table is dealt over more partitions before, and no
+    task holds more than the keys of about :data:`ROWS_PER_COUNT` rows.
     Output ``(table_name, rule, item, row_count)``: rule ``primary_key`` for
     key values that are NULL or repeated, the constraint name for unique-key
     values (no NULL part) held by two or more rows; item is the value as text,
@@ -176,6 +180,9 @@ def key_findings(df: DataFrame, table: str, primary_key: str,
     def gid(cols: list[str]) -> int:
         return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
 
+    rows = df.count()
+    if rows > ROWS_PER_COUNT:
+        df = df.select(*columns).repartition(partitions_for(df.sparkSession, rows, ROWS_PER_COUNT), *columns)
     counted = df.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("row_count"),
                                                   F.grouping_id().alias("_gid"))
     rule, item, keep = None, None, None

@@ -92,6 +92,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_each: int) -> int:
+    """How many partitions hold ``rows`` rows with at most about ``rows_each`` in each; at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_each))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a range-partitioned step should use: the session's shuffle
     partition setting, and at least one per core."""
