@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from waybill.operators import integrity
+from waybill.plans import sales
 
 
 def _plan(df) -> str:
@@ -16,3 +17,12 @@ def test_keys_of_large_tables_are_counted_in_more_partitions(spark, monkeypatch)
     assert "hashpartitioning(id" in _plan(found) and ", 103)" in _plan(found)
     assert {(r.rule, r.item, r.row_count) for r in found.collect()} == {
         ("primary_key", "7", 2), ("primary_key", None, 1), ("u", "5|1", 2)}
+
+
+def test_orders_are_paired_in_more_partitions(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sales, "ITEMS_PER_PARTITION", 1)
+    lines = spark.range(60).selectExpr("cast(id div 2 as int) orderid", "cast(id % 2 as int) productid")
+    lines.write.parquet(str(tmp_path / "order_details.parquet"))
+    pairs = sales.products_bought_together(spark, str(tmp_path))
+    assert ", 60)" in _plan(pairs)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1, 30, 1.0)]

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import money_sum, order_line_total
 from waybill.functions.text import before_first, e_mail, field, full_name, trim_spaces
-from waybill.session import cut_lineage
+from waybill.session import cut_lineage, partitions_for
 from waybill.sources.tables import Tables
 
 CUSTOMER_BRIEF = ["contactname", "city", "tag", "custid"]
 CUSTOMER_DETAILS = ["custid", "companyname", "contactname", "contacttitle", "address", "city", "region", "postalcode"]
 LOCATION = ["country", "region", "city"]
+#: Items of orders that one task pairs with each other.
+ITEMS_PER_PARTITION = 1_000_000
 
 # Line totals as SQL, shared by the check queries below.
 LINE_TOTAL_SQL = "CAST(round_even(d.unitprice * d.qty * (1 - d.discount), 2) AS DECIMAL(19,2))"
@@ -355,12 +357,15 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lines are first reduced to each order's distinct products; pairs then form
     within orders, so a best seller's lines are never matched with each other.
+    Orders are dealt over as many partitions as there are items for, so that the
+    pairs counted in one task stay few however large the table is.
     """
     items = cut_lineage(Tables(spark, base_dir).order_details.select("orderid", "productid").distinct())
     orders = items.select("orderid").distinct().count()
+    by_order = items.repartition(partitions_for(spark, items.count(), ITEMS_PER_PARTITION), "orderid")
     sold = items.groupBy("productid").count()
     first, second = sold.toDF("product_a", "orders_a"), sold.toDF("product_b", "orders_b")
-    pairs = (items.toDF("orderid", "product_a").join(items.toDF("orderid", "product_b"), "orderid")
+    pairs = (by_order.toDF("orderid", "product_a").join(by_order.toDF("orderid", "product_b"), "orderid")
              .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
     return pairs.join(first, "product_a").join(second, "product_b").select(
         "product_a", "product_b", "orders_together",
