@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from waybill.llm.collocations import collocations, count_phrases, join_key
+from waybill.llm.collocations import _streams, collocations, count_phrases, join_key
 from waybill.llm.packing import SEQUENCE_TOKENS, level, pack_documents
 from waybill.llm.periodic_runs import periodic_runs
 
@@ -80,6 +80,17 @@ def test_phrases_count_when_others_set_their_bits_first():
     assert counts == {2: [], 3: [8], 4: [7]}
 
 
+def test_stored_texts_take_four_bytes_a_word(spark):
+    """Tasks hold long rows of words in memory, several at a time."""
+    texts = [".Salt road,; salt  river.", "road\nsalt!"]
+    stored = _streams(spark.createDataFrame([(t, "en", 1, "clash", 1) for t in texts], SCHEMA).coalesce(1), 1)
+    assert dict(stored.dtypes)["tokens"] == "array<int>"
+    row, = stored.collect()
+    words = [None, *(entry.word for entry in row.vocabulary)]
+    assert [words[place] for place in row.tokens] == ["salt", "road", None, "salt", "river", None, "road", None, "salt"]
+    assert {entry.word: entry["count"] for entry in row.vocabulary} == {"salt": 3, "road": 2, "river": 1}
+
+
 def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([(None, None, 1, "", 1)], SCHEMA)).count() == 0
 

@@ -1,9 +1,9 @@
 """Phrases whose words occur together far more often than apart, per language.
 
 Phrases are counted by dynamic itemset counting. The texts are stored once as
-word hashes in a few shards, which are scanned in turn, over and over. Single
-words are counted from the first shard on. As soon as both parts of a longer
-phrase (all its words but the last, all but the first) have reached the
+numbers of their words in a few shards, which are scanned in turn, over and
+over. Single words are counted from the first shard on. As soon as both parts of
+a longer phrase (all its words but the last, all but the first) have reached the
 threshold, the phrase is counted too, from the next shard on and until it has
 seen every shard once. Lengths thus advance together instead of one full scan
 after another, and phrases that cannot reach the threshold are never counted.
@@ -49,7 +49,8 @@ SLICE_BYTES = 4 << 20
 
 WORD = ~byte_class(b" \t.,;:!?\n\v\f\r")
 MARK = byte_class(b".,;:!?\n\v\f\r")
-STREAM = ("shard int, lang string, n_words bigint, tokens array<bigint>, "
+#: ``tokens`` are places in the row's own vocabulary, counted from 1, which takes half the space of the keys themselves.
+STREAM = ("shard int, lang string, n_words bigint, tokens array<int>, "
           "vocabulary array<struct<key:bigint,word:string,count:bigint>>")
 #: A phrase is told by all its words but the last (``head``) and its ``last`` word; a single word is its own head.
 COUNTS = "n int, head bigint, last bigint, count bigint"
@@ -57,7 +58,7 @@ STATE = f"{COUNTS}, since int"
 
 
 def _streams(documents: DataFrame, shards: int) -> DataFrame:
-    """The words of all texts as hashes, in long rows of one language each; a 0 stands between pieces."""
+    """The words of all texts as numbers, in long rows of one language each; a 0 stands between pieces."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -80,10 +81,10 @@ def _streams(documents: DataFrame, shards: int) -> DataFrame:
 def _stream(shard: int, lang: str, buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray,
             salt: np.ndarray) -> pa.RecordBatch:
     keys = np.maximum(mix(span_hashes(buffer, starts, ends) ^ salt), np.uint64(1))
-    # A new piece begins at a word if there is a mark between it and the word before.
-    marks = np.cumsum(MARK[buffer])[starts]
-    tokens = np.insert(keys, np.flatnonzero(marks[1:] != marks[:-1]) + 1, 0).view(np.int64)
-    distinct, at, counts = np.unique(keys, return_index=True, return_counts=True)
+    distinct, at, places, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    # A new piece begins at each word that follows a mark.
+    begins = np.unique(np.searchsorted(starts, np.flatnonzero(MARK[buffer])))
+    tokens = np.insert(places.astype(np.int32) + 1, begins[(begins > 0) & (begins < len(starts))], 0)
     raw = buffer.tobytes()
     words = pa.array([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], pa.binary()).cast(pa.string())
     vocabulary = pa.StructArray.from_arrays([pa.array(distinct.view(np.int64)), words, pa.array(counts)],
@@ -140,14 +141,15 @@ def _scan(stream: DataFrame, reached, done) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.column(0):
-                tokens = row.values.to_numpy().view(np.uint64)
+            for places, vocabulary in zip(*batch.columns):
+                keys = np.append(0, vocabulary.values.to_numpy()).view(np.uint64)
+                tokens = keys[places.values.to_numpy()]
                 for n, head, last, counts in count_phrases(tokens, reached.value, done and done.value):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(head), n, np.int32)), pa.array(head.view(np.int64)),
                          pa.array(last.view(np.int64)), pa.array(counts)], names=["n", "head", "last", "count"])
 
-    return stream.select("tokens").mapInArrow(count, COUNTS)
+    return stream.select("tokens", "vocabulary.key").mapInArrow(count, COUNTS)
 
 
 def _bitmap(state: DataFrame, min_count: int, longest: int, bits: int) -> tuple[int, np.ndarray]:
